@@ -1,0 +1,3 @@
+"""placeholder"""
+def event_history_stream(spark, data_dir): raise NotImplementedError
+user_daily_totals_stream = account_state_stream = active_users_stream = quarantine_stream = event_history_stream
