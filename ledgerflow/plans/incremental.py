@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import dimension, staging
-from ledgerflow.sources.readers import RawTables, _ts
+from ledgerflow.sources.readers import RawTables
 from ledgerflow.sources.schemas import ACCOUNT_DIMENSION, EVENT_HISTORY, EVENT_TYPES, USER_TRANSACTIONS
 from ledgerflow.sources.store import TableStore, upsert_by_key
 
@@ -156,18 +156,17 @@ def refresh_event_history_lossless(
     return store.read_segment(table, segment, schema=EVENT_HISTORY)
 
 
-def touched_users(raw: RawTables, since: dt.datetime | str) -> DataFrame:
-    """Users whose daily totals can change through rows loaded at or after ``since``.
+def touched_users(created: DataFrame, new_transactions: DataFrame, new_created: DataFrame) -> DataFrame:
+    """Users whose daily totals can change through the new rows.
 
-    A new transaction touches every owner of its account; a new creation row
-    touches its own user.  The NULL user is kept as a value.
+    A new transaction touches every owner of its account (per the full
+    creation log ``created``); a new creation row touches its own user.  The
+    NULL user is kept as a value.
     """
-    cut = _ts(since)
-    new_tx_accounts = raw.transactions.where(F.col("loaded_ts") >= cut).select("account_id_hashed").distinct()
-    owners = raw.created.select("account_id_hashed", "user_id_hashed")
+    new_tx_accounts = new_transactions.select("account_id_hashed").distinct()
+    owners = created.select("account_id_hashed", "user_id_hashed")
     via_tx = owners.join(new_tx_accounts, "account_id_hashed", "left_semi").select("user_id_hashed")
-    via_created = raw.created.where(F.col("loaded_ts") >= cut).select("user_id_hashed")
-    return via_tx.unionByName(via_created).distinct()
+    return via_tx.unionByName(new_created.select("user_id_hashed")).distinct()
 
 
 def refresh_user_transactions_lossless(
@@ -177,19 +176,23 @@ def refresh_user_transactions_lossless(
     since: dt.datetime | str | None = None,
     namespace: str = "raw",
     load_ts=None,
+    new_rows: RawTables | None = None,
 ) -> DataFrame:
     """Replace or insert every user-day whose total differs from the rebuild.
 
-    With ``since``, only users touched by rows loaded from then on are
-    recomputed (the stored table must already reflect all earlier rows);
-    without it, every user-day is compared.  Keys match NULL-safely, so the
-    NULL user's days are updated in place.
+    ``raw`` holds all rows so far.  The rows new to the stored table are
+    either those loaded at or after ``since`` or the given ``new_rows``;
+    then only the users they touch are recomputed (the stored table must
+    reflect every other row).  With neither, every user-day is compared.
+    Keys match NULL-safely, so the NULL user's days are updated in place.
     """
-    if since is None:
+    if new_rows is None and since is not None:
+        new_rows = raw.loaded_from(since)
+    if new_rows is None:
         rebuilt = staging.user_daily_transactions(raw.transactions, raw.created, namespace, load_ts)
     else:
         # Only the touched users' accounts are read and summed.
-        users = touched_users(raw, since)
+        users = touched_users(raw.created, new_rows.transactions, new_rows.created)
         owners = raw.created.select("account_id_hashed", "user_id_hashed")
         accounts = owners.join(users, owners["user_id_hashed"].eqNullSafe(users["user_id_hashed"]), "left_semi").select(
             "account_id_hashed"
