@@ -110,6 +110,11 @@ def user_events(history: DataFrame, dim: DataFrame) -> DataFrame:
     ).select("user_id_hashed", "event_type", "event_timestamp")
 
 
+def _clip_start(day: F.Column, lo: dt.date) -> F.Column:
+    """``max(day, lo)``, but NULL stays NULL (``greatest`` would skip it)."""
+    return F.when(day.isNotNull(), F.greatest(day, F.lit(lo)))
+
+
 def open_users_as_written(events_with_users: DataFrame, lo, hi) -> DataFrame:
     """(date_key, open_users_count, any_opening, null_user_opening) for [lo, hi].
 
@@ -131,7 +136,7 @@ def open_users_as_written(events_with_users: DataFrame, lo, hi) -> DataFrame:
     )
     user_ranges = per_user.select(
         F.lit("open").alias("kind"),
-        F.greatest(ceil_day(F.col("first_open")), F.lit(lo_d)).alias("start_day"),
+        _clip_start(ceil_day(F.col("first_open")), lo_d).alias("start_day"),
         F.least(F.coalesce(floor_day(F.col("first_close")), F.lit(hi_d)), F.lit(hi_d)).alias("end_day"),
     )
     # A closure strictly before m(d) removes the user from day floor(close)+1
@@ -142,12 +147,12 @@ def open_users_as_written(events_with_users: DataFrame, lo, hi) -> DataFrame:
     )
     flag_ranges = firsts.select(
         F.lit("any_opening").alias("kind"),
-        F.greatest(ceil_day(F.col("any_first")), F.lit(lo_d)).alias("start_day"),
+        _clip_start(ceil_day(F.col("any_first")), lo_d).alias("start_day"),
         F.lit(hi_d).alias("end_day"),
     ).unionByName(
         firsts.select(
             F.lit("null_user_opening").alias("kind"),
-            F.greatest(ceil_day(F.col("null_first")), F.lit(lo_d)).alias("start_day"),
+            _clip_start(ceil_day(F.col("null_first")), lo_d).alias("start_day"),
             F.lit(hi_d).alias("end_day"),
         )
     )
