@@ -282,8 +282,40 @@ def load_days(raw: RawTables) -> list[dt.date]:
     return [r["d"] for r in rows]
 
 
-def replay_lossless(wh: Warehouse, raw: RawTables) -> DataFrame:
-    """Replay landing days in order through the lossless refreshes.
+def replay_lossless(wh: Warehouse, raw: RawTables, chunk_days: int = 30) -> DataFrame:
+    """Replay landing days in order as changelogs; return the final dimension.
+
+    Each chunk of ``chunk_days`` landing days computes, from the rows landed
+    by its last day, the changelog rows that take effect within it, appends
+    them to the history, user-total and dimension changelogs, and records
+    its last day.  A restarted replay continues after the recorded day.
+    The state of any day is ``replay.state_as_of`` of the changelogs; after
+    the last day it equals a full rebuild.
+    """
+    from ledgerflow.plans import replay
+
+    logs = {HISTORY: ["unique_event_id"], USER_TX: ["user_id_hashed", "transaction_date"], DIM: ["account_id_hashed"]}
+    done = wh.store.read_text(wh.name(PROGRESS))
+    last = dt.date.fromisoformat(done) if done else None
+    days = [d for d in load_days(raw) if last is None or d > last]
+    for i in range(0, len(days), chunk_days):
+        first, end = days[i], days[min(i + chunk_days, len(days)) - 1]
+        landed = raw.loaded_before(end + dt.timedelta(days=1))
+        history = replay.history_changelog(landed, wh.namespace, wh.load_ts)
+        in_chunk = F.col(replay.DAY).between(F.lit(first), F.lit(end))
+        changes = {
+            HISTORY: history,
+            USER_TX: replay.user_totals_changelog(landed, wh.namespace, wh.load_ts),
+            DIM: replay.dimension_changelog(history, landed.created, wh.load_ts),
+        }
+        for relation, log in changes.items():
+            wh.store.append(wh.name(f"{relation}_changelog"), log.where(in_chunk))
+        wh.store.write_text(wh.name(PROGRESS), end.isoformat())
+    return replay.state_as_of(wh.read(f"{DIM}_changelog"), logs[DIM])
+
+
+def replay_lossless_stepwise(wh: Warehouse, raw: RawTables) -> DataFrame:
+    """Replay landing days one at a time through the lossless refreshes.
 
     After each day the stored tables are committed and the day is recorded;
     a restarted replay continues after the last recorded day and ends in
