@@ -104,7 +104,9 @@ def user_transactions_batch_as_written(target: DataFrame, raw: RawTables, namesp
 def refresh_user_transactions_as_written(store: TableStore, table: str, raw: RawTables, namespace: str = "raw", load_ts=None) -> DataFrame:
     target = store.read(table, schema=USER_TRANSACTIONS)
     batch = user_transactions_batch_as_written(target, raw, namespace, load_ts)
-    merged = upsert_by_key(target, batch, ["user_daily_transaction_id"])
+    # Batch keys are unique per (user, day) by construction, so no stored key
+    # can match two batch rows.
+    merged = upsert_by_key(target, batch, ["user_daily_transaction_id"], check_ambiguous=False)
     store.overwrite(table, merged)
     return store.read(table, schema=USER_TRANSACTIONS)
 

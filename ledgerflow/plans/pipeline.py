@@ -338,29 +338,48 @@ def replay_as_written(wh: Warehouse, raw: RawTables) -> DataFrame:
     """Replay landing days in order through the as-written refreshes.
 
     The first day builds the tables in full; each later day runs the three
-    as-written refreshes over the rows landed so far.  A refresh whose
-    merge is ambiguous fails for that day and leaves its table unchanged,
-    as the as-written merge does; the failures are listed in a run log.
+    as-written refreshes over the rows landed so far.  The three refreshes
+    of one day read only the landed rows and their own stored table, so they
+    run as concurrent Spark jobs.  A refresh whose merge is ambiguous fails
+    for that day and leaves its table unchanged, as the as-written merge
+    does; failures are kept in a ``replay_failures`` table.  The last
+    completed day is recorded, so a stopped replay resumes after it.  The
+    merges depend on the order of days, so the days themselves run one
+    after another.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
+    progress = wh.name("_as_written_last_day")
+    done = wh.store.read_text(progress)
+    last = dt.date.fromisoformat(done) if done else None
     failures = []
-    started = False
-    for day in load_days(raw):
-        landed = raw.loaded_before(day + dt.timedelta(days=1))
-        if not started:
-            history = wh.overwrite(HISTORY, staging.event_history(landed, wh.namespace, wh.load_ts), EVENT_HISTORY)
-            wh.overwrite(USER_TX, staging.user_daily_transactions(landed.transactions, landed.created, wh.namespace, wh.load_ts))
-            wh.overwrite(DIM, dimension.account_dimension(history, staging.account_hub(landed.created), wh.load_ts))
-            started = True
-            continue
-        for relation, refresh in (
-            (HISTORY, incremental.refresh_event_history_as_written),
-            (USER_TX, incremental.refresh_user_transactions_as_written),
-            (DIM, incremental.refresh_dimension_as_written),
-        ):
-            try:
-                refresh(wh.store, wh.name(relation), landed, wh.namespace, wh.load_ts)
-            except MergeAmbiguityError:
-                failures.append((day, relation))
+    steps = (
+        (HISTORY, incremental.refresh_event_history_as_written),
+        (USER_TX, incremental.refresh_user_transactions_as_written),
+        (DIM, incremental.refresh_dimension_as_written),
+    )
+
+    def run(step, landed, day):
+        relation, refresh = step
+        try:
+            refresh(wh.store, wh.name(relation), landed, wh.namespace, wh.load_ts)
+        except MergeAmbiguityError:
+            return (day, relation)
+        return None
+
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        for day in load_days(raw):
+            if last is not None and day <= last:
+                continue
+            landed = raw.loaded_before(day + dt.timedelta(days=1))
+            if last is None:
+                history = wh.overwrite(HISTORY, staging.event_history(landed, wh.namespace, wh.load_ts), EVENT_HISTORY)
+                wh.overwrite(USER_TX, staging.user_daily_transactions(landed.transactions, landed.created, wh.namespace, wh.load_ts))
+                wh.overwrite(DIM, dimension.account_dimension(history, staging.account_hub(landed.created), wh.load_ts))
+            else:
+                failures += [f for f in pool.map(lambda st: run(st, landed, day), steps) if f]
+            wh.store.write_text(progress, day.isoformat())
+            last = day
     if failures:
-        wh.overwrite("replay_failures", wh.spark.createDataFrame(failures, "load_day date, relation string"))
+        wh.store.append(wh.name("replay_failures"), wh.spark.createDataFrame(failures, "load_day date, relation string"))
     return wh.read(DIM, ACCOUNT_DIMENSION)

@@ -86,8 +86,15 @@ class TableStore:
         return [v for v in self._children(self.table_path(name), VERSION_PREFIX) if 0 in self.segments(name, v)]
 
     def latest(self, name: str) -> int | None:
-        vs = self.versions(name)
-        return vs[-1] if vs else None
+        """The newest version whose first segment committed.
+
+        Versions are probed newest first, so the cost does not grow with the
+        number of versions a table has accumulated.
+        """
+        for v in reversed(self._children(self.table_path(name), VERSION_PREFIX)):
+            if self._committed(f"{self.version_path(name, v)}/{SEGMENT_PREFIX}{_fmt(0)}"):
+                return v
+        return None
 
     def exists(self, name: str) -> bool:
         return self.latest(name) is not None
