@@ -154,11 +154,15 @@ def count_by_day(
     """
     hi_d = as_date(hi)
     groups = list(group_cols)
-    plus = ranges.select(*groups, F.col("start_day").alias("day"), F.lit(1).alias("delta"))
-    minus = ranges.where(F.col("end_day") < F.lit(hi_d)).select(
-        *groups, F.date_add(F.col("end_day"), 1).alias("day"), F.lit(-1).alias("delta")
-    )
-    deltas = plus.unionByName(minus).groupBy(*groups, "day").agg(F.sum("delta").alias("delta"))
+    # Both deltas of a range come from one pass over it.
+    ends = F.explode(
+        F.array(
+            F.struct(F.col("start_day").alias("day"), F.lit(1).alias("delta")),
+            F.struct(F.date_add(F.col("end_day"), 1).alias("day"), F.lit(-1).alias("delta")),
+        )
+    ).alias("e")
+    edges = ranges.select(*groups, ends).select(*groups, "e.day", "e.delta").where(F.col("day") <= F.lit(hi_d))
+    deltas = edges.groupBy(*groups, "day").agg(F.sum("delta").alias("delta"))
     order = Window.partitionBy(*groups).orderBy("day") if groups else Window.orderBy("day")
     running = deltas.select(
         *groups,
@@ -173,6 +177,41 @@ def count_by_day(
     )
 
 
+def range_edges(ranges: DataFrame, keys: list[str], hi, weights: dict[str, int]) -> DataFrame:
+    """(keys, day, weight columns): +w at each range start, -w the day after its end.
+
+    Edges after ``hi`` are dropped.  One pass over ``ranges`` emits both.
+    """
+    hi_d = as_date(hi)
+    start = F.struct(F.col("start_day").alias("day"), *[F.lit(w).alias(n) for n, w in weights.items()])
+    stop = F.struct(F.date_add(F.col("end_day"), 1).alias("day"), *[F.lit(-w).alias(n) for n, w in weights.items()])
+    return (
+        ranges.select(*keys, F.explode(F.array(start, stop)).alias("e"))
+        .select(*keys, "e.*")
+        .where(F.col("day") <= F.lit(hi_d))
+    )
+
+
+def running_totals(deltas: DataFrame, hi, names: list[str]) -> DataFrame:
+    """Per day, running totals of per-day delta columns, for every day in [first delta, hi].
+
+    ``deltas`` holds one row per (day) with one column per name.  The window
+    is unpartitioned, so its input must be one row per day, never per entity.
+    """
+    hi_d = as_date(hi)
+    order = Window.orderBy("day")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    running = deltas.select(
+        "day",
+        *[F.sum(n).over(upto).alias(n) for n in names],
+        F.coalesce(F.date_sub(F.lead("day").over(order), 1), F.lit(hi_d)).alias("until"),
+    )
+    return running.select(
+        F.explode(F.sequence(F.col("day"), F.col("until"))).alias("date_key"),
+        *[F.col(n).cast("long").alias(n) for n in names],
+    )
+
+
 def fill_days(spine: DataFrame, counts: DataFrame, *names: str) -> DataFrame:
     """Left-join per-day counts to a date spine, filling missing days with 0."""
     out = spine.join(counts, "date_key", "left")

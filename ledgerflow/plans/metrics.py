@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_date, ceil_day, date_spine, floor_day
@@ -34,6 +34,8 @@ from ledgerflow.operators.intervals import (
     merge_intervals,
     open_day_ranges,
     open_intervals,
+    range_edges,
+    running_totals,
 )
 from ledgerflow.operators.owners import account_day_sums, owners
 
@@ -126,37 +128,34 @@ def open_users_as_written(events_with_users: DataFrame, lo, hi) -> DataFrame:
     spark = events_with_users.sparkSession
     lo_d, hi_d = as_date(lo), as_date(hi)
     opening = is_opening(F.col("event_type"))
-    per_user = (
-        events_with_users.where(F.col("user_id_hashed").isNotNull())
-        .groupBy("user_id_hashed")
-        .agg(
-            F.min(F.when(opening, F.col("event_timestamp"))).alias("first_open"),
-            F.min(F.when(F.col("event_type") == "closed", F.col("event_timestamp"))).alias("first_close"),
-        )
-    )
-    user_ranges = per_user.select(
-        F.lit("open").alias("kind"),
-        _clip_start(ceil_day(F.col("first_open")), lo_d).alias("start_day"),
-        F.least(F.coalesce(floor_day(F.col("first_close")), F.lit(hi_d)), F.lit(hi_d)).alias("end_day"),
+    # One aggregate per user; the NULL user is a group of its own.
+    per_user = events_with_users.groupBy("user_id_hashed").agg(
+        F.min(F.when(opening, F.col("event_timestamp"))).alias("first_open"),
+        F.min(F.when(F.col("event_type") == "closed", F.col("event_timestamp"))).alias("first_close"),
     )
+    start = _clip_start(ceil_day(F.col("first_open")), lo_d)
     # A closure strictly before m(d) removes the user from day floor(close)+1
     # on, so the last open day is floor(close) itself.
-    firsts = events_with_users.where(opening).agg(
-        F.min("event_timestamp").alias("any_first"),
-        F.min(F.when(F.col("user_id_hashed").isNull(), F.col("event_timestamp"))).alias("null_first"),
-    )
-    flag_ranges = firsts.select(
-        F.lit("any_opening").alias("kind"),
-        _clip_start(ceil_day(F.col("any_first")), lo_d).alias("start_day"),
-        F.lit(hi_d).alias("end_day"),
-    ).unionByName(
-        firsts.select(
-            F.lit("null_user_opening").alias("kind"),
-            _clip_start(ceil_day(F.col("null_first")), lo_d).alias("start_day"),
-            F.lit(hi_d).alias("end_day"),
+    last_open = F.least(F.coalesce(floor_day(F.col("first_close")), F.lit(hi_d)), F.lit(hi_d))
+    known = F.col("user_id_hashed").isNotNull()
+
+    def kind(name: str, end: F.Column, when: F.Column) -> F.Column:
+        return F.when(when, F.struct(F.lit(name).alias("kind"), start.alias("start_day"), end.alias("end_day")))
+
+    ranges = (
+        per_user.select(
+            F.explode(
+                F.array(
+                    kind("open", last_open, known),
+                    kind("any_opening", F.lit(hi_d), F.lit(True)),
+                    kind("null_user_opening", F.lit(hi_d), ~known),
+                )
+            ).alias("r")
         )
+        .where(F.col("r").isNotNull())
+        .select("r.*")
+        .where(F.col("start_day") <= F.col("end_day"))
     )
-    ranges = user_ranges.unionByName(flag_ranges).where(F.col("start_day") <= F.col("end_day"))
     counts = count_by_day(ranges, lo_d, hi_d, group_cols=("kind",), name="n")
     per_day = counts.groupBy("date_key").agg(
         F.sum(F.when(F.col("kind") == "open", F.col("n"))).alias("open_users_count"),
@@ -275,30 +274,36 @@ def active_users_documented(
 ) -> DataFrame:
     """The documented metric for every day in [lo, hi].
 
-    ``active_open_users_count`` counts users both active and open on the day:
-    each user's active ranges are intersected with their open ranges by an
-    equi-join on the user.
+    ``active_open_users_count`` counts users both active and open on the day.
+    All three counts come from one pass: each user's active and open day
+    ranges become change days, a window per user tracks both states, and
+    the per-day changes are summed into running totals.  Each input is read
+    once, and no join pairs ranges.
     """
     spark = user_tx.sparkSession
+    user = ["user_id_hashed"]
     active = active_user_ranges(user_tx, lo, hi, window_days)
     opened = open_user_ranges(unique_events, hub, lo, hi)
-    a, o = active.alias("a"), opened.alias("o")
-    both = a.join(
-        o,
-        (F.col("a.user_id_hashed") == F.col("o.user_id_hashed"))
-        & (F.col("a.start_day") <= F.col("o.end_day"))
-        & (F.col("o.start_day") <= F.col("a.end_day")),
-        "inner",
-    ).select(
-        F.greatest("a.start_day", "o.start_day").alias("start_day"),
-        F.least("a.end_day", "o.end_day").alias("end_day"),
+    # Each user's change days, with the change of their active and open
+    # state; a running sum per user gives both states, and the change of
+    # "active and open" follows from consecutive states.
+    edges = range_edges(active, user, hi, {"da": 1, "do": 0}).unionByName(
+        range_edges(opened, user, hi, {"da": 0, "do": 1})
+    )
+    per_user = edges.groupBy("user_id_hashed", "day").agg(F.sum("da").alias("da"), F.sum("do").alias("do"))
+    order = Window.partitionBy("user_id_hashed").orderBy("day")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    both = ((F.sum("da").over(upto) > 0) & (F.sum("do").over(upto) > 0)).cast("int")
+    with_both = per_user.withColumn("_both", both).withColumn(
+        "db", F.col("_both") - F.coalesce(F.lag("_both").over(order), F.lit(0))
     )
-    spine = date_spine(spark, lo, hi)
-    counts = (
-        fill_days(spine, count_by_day(active, lo, hi, name="active_users_count"), "active_users_count")
-        .join(fill_days(spine, count_by_day(opened, lo, hi, name="open_users_count"), "open_users_count"), "date_key")
-        .join(fill_days(spine, count_by_day(both, lo, hi, name="active_open_users_count"), "active_open_users_count"), "date_key")
+    per_day = with_both.groupBy("day").agg(
+        F.sum("da").alias("active_users_count"),
+        F.sum("do").alias("open_users_count"),
+        F.sum("db").alias("active_open_users_count"),
     )
+    names = ["active_users_count", "open_users_count", "active_open_users_count"]
+    counts = fill_days(date_spine(spark, lo, hi), running_totals(per_day, hi, names), *names)
     return counts.select(
         "date_key",
         "active_users_count",
