@@ -185,3 +185,8 @@ DIMENSION_CTES = f"""
 dim AS ({ACCOUNT_DIMENSION_SQL}),
 dim_current AS ({ACCOUNT_DIMENSION_CURRENT_SQL})
 """
+
+ACCOUNT_DIMENSION_AS_OF_SQL = f"""
+WITH {DIMENSION_CTES.replace("FROM history_unique", "FROM history_unique WHERE event_timestamp <= TIMESTAMP '2020-01-01 00:00:00'")}
+SELECT * FROM dim_current
+"""

@@ -529,3 +529,106 @@ ACTIVE_USERS_7D_SQL = active_users_as_written_sql("2020-08-06", "2020-08-12")
 ACTIVE_USERS_7D_DOCUMENTED_SQL = active_users_documented_sql("2020-08-06", "2020-08-12")
 OPEN_USERS_7D_SQL = open_users_documented_sql("2020-08-06", "2020-08-12")
 ACTIVE_USERS_28D_SQL = active_users_by_day_sql("2020-08-06", "2020-08-12", 28)
+
+
+def open_accounts_by_day_sql(lo, hi) -> str:
+    """Reference SQL of ``open_accounts_by_day`` (state of every account on every day)."""
+    return f"""
+WITH {_metric_ctes(lo, hi)},
+acc_state AS (
+    SELECT s.date_key, e.account_id_hashed, arg_max(e.event_type, (e.event_timestamp, e.rnk)) AS last_type
+    FROM spine s JOIN ranked e
+      ON e.event_timestamp < CAST(s.date_key AS TIMESTAMP)
+      OR (e.event_timestamp = CAST(s.date_key AS TIMESTAMP) AND e.event_type IN ('created', 'reopened'))
+    GROUP BY s.date_key, e.account_id_hashed
+),
+open_acc AS (SELECT date_key, account_id_hashed FROM acc_state WHERE last_type IN ('created', 'reopened')),
+types AS (SELECT DISTINCT account_id_hashed, account_type FROM hub)
+SELECT s.date_key, TRUE AS is_total, CAST(NULL AS VARCHAR) AS account_type,
+       CAST(COUNT(o.account_id_hashed) AS BIGINT) AS open_accounts_count
+FROM spine s LEFT JOIN open_acc o ON o.date_key = s.date_key
+GROUP BY s.date_key
+UNION ALL
+SELECT o.date_key, FALSE, t.account_type, CAST(COUNT(*) AS BIGINT)
+FROM open_acc o JOIN types t ON t.account_id_hashed = o.account_id_hashed
+GROUP BY o.date_key, t.account_type
+"""
+
+
+def active_users_by_account_type_sql(lo, hi, window_days: int = 7) -> str:
+    """Reference SQL of ``active_users_by_account_type``."""
+    from ledgerflow.plans.staging import spine_sql
+
+    return f"""
+WITH spine AS ({spine_sql(lo, hi)}),
+pairs AS (
+    SELECT c.user_id_hashed, c.account_type, t.date
+    FROM account_transactions t JOIN account_created c ON t.account_id_hashed = c.account_id_hashed
+    WHERE c.user_id_hashed IS NOT NULL
+)
+SELECT s.date_key, p.account_type, CAST(COUNT(DISTINCT p.user_id_hashed) AS BIGINT) AS active_users_count
+FROM spine s JOIN pairs p ON p.date BETWEEN s.date_key - {window_days - 1} AND s.date_key
+GROUP BY s.date_key, p.account_type
+"""
+
+
+def open_users_rule_differences_sql(lo, hi) -> str:
+    """Reference SQL of the per-date comparison of the two open-user rules."""
+    return f"""
+WITH {_metric_ctes(lo, hi)},
+{_documented_sets(7)},
+ue AS (
+    SELECT d.user_id_hashed, e.event_type, e.event_timestamp
+    FROM history e JOIN dim d ON e.account_id_hashed = d.account_id_hashed
+),
+written AS (
+    SELECT s.date_key, COUNT(DISTINCT o.user_id_hashed) AS n
+    FROM spine s JOIN ue o
+      ON o.event_type IN ('created', 'reopened') AND o.event_timestamp <= CAST(s.date_key AS TIMESTAMP)
+    WHERE o.user_id_hashed IS NOT NULL AND NOT EXISTS (
+        SELECT 1 FROM ue c WHERE c.user_id_hashed = o.user_id_hashed AND c.event_type = 'closed'
+          AND c.event_timestamp < CAST(s.date_key AS TIMESTAMP))
+    GROUP BY s.date_key
+),
+documented AS (SELECT date_key, COUNT(*) AS n FROM open_set GROUP BY date_key)
+SELECT s.date_key,
+       CAST(COALESCE(w.n, 0) AS BIGINT) AS written_open,
+       CAST(COALESCE(d.n, 0) AS BIGINT) AS documented_open,
+       CAST(COALESCE(d.n, 0) - COALESCE(w.n, 0) AS BIGINT) AS difference
+FROM spine s LEFT JOIN written w ON w.date_key = s.date_key LEFT JOIN documented d ON d.date_key = s.date_key
+"""
+
+
+def account_open_intervals_sql() -> str:
+    """Reference SQL of ``account_open_intervals``: an interval starts at an
+    opening whose previous event (by time, then rank) is not an opening, and
+    ends at the first closure after it."""
+    from ledgerflow.plans.dimension import DIMENSION_CTES
+
+    return f"""
+WITH {DIMENSION_CTES},
+ranked AS (
+    SELECT account_id_hashed, event_type, event_timestamp,
+           CASE event_type WHEN 'created' THEN 0 WHEN 'closed' THEN 1 ELSE 2 END AS rnk
+    FROM history_unique
+),
+starts AS (
+    SELECT e.* FROM ranked e
+    WHERE e.event_type IN ('created', 'reopened')
+      AND COALESCE((
+          SELECT arg_max(p.event_type, (p.event_timestamp, p.rnk)) FROM ranked p
+          WHERE p.account_id_hashed = e.account_id_hashed
+            AND (p.event_timestamp, p.rnk) < (e.event_timestamp, e.rnk)), 'closed') = 'closed'
+)
+SELECT s.account_id_hashed, s.event_timestamp AS open_from,
+       (SELECT min(c.event_timestamp) FROM ranked c
+        WHERE c.account_id_hashed = s.account_id_hashed AND c.event_type = 'closed'
+          AND (c.event_timestamp, c.rnk) > (s.event_timestamp, s.rnk)) AS open_until
+FROM starts s
+"""
+
+
+OPEN_ACCOUNTS_DAILY_SERIES_SQL = open_accounts_by_day_sql("2019-01-01", "2020-08-12")
+ACTIVE_USERS_BY_ACCOUNT_TYPE_7D_SQL = active_users_by_account_type_sql("2020-08-06", "2020-08-12")
+OPEN_USERS_RULE_DIFFERENCES_SQL = open_users_rule_differences_sql("2020-08-06", "2020-08-12")
+ACCOUNT_OPEN_INTERVALS_SQL = account_open_intervals_sql()

@@ -214,3 +214,24 @@ FROM account_transactions t JOIN first f ON t.account_id_hashed = f.account_id_h
 WHERE t.date < f.created_date
 GROUP BY 1, 2, 3
 """
+
+# Reference SQL over the views of ``plans.dimension.DIMENSION_CTES``.
+STATUS_RULE_DIFFERENCES_SQL = """
+WITH w AS (SELECT DISTINCT account_id_hashed, account_status AS written_status, is_open AS written_is_open
+           FROM dim WHERE account_id_hashed IS NOT NULL),
+d AS (SELECT DISTINCT account_id_hashed, account_status AS documented_status, is_open AS documented_is_open
+      FROM dim_current)
+SELECT w.account_id_hashed, written_status, documented_status, written_is_open, documented_is_open
+FROM w JOIN d ON w.account_id_hashed = d.account_id_hashed
+WHERE written_status IS DISTINCT FROM documented_status OR written_is_open IS DISTINCT FROM documented_is_open
+"""
+
+HIGH_WATER_MARKS_SQL = """
+SELECT 'stg_account_event_history' AS relation, t.event_type AS mark_key,
+       (SELECT max(event_timestamp) FROM history h WHERE h.event_type = t.event_type) AS mark
+FROM (VALUES ('created'), ('closed'), ('reopened')) t(event_type)
+UNION ALL
+SELECT 'stg_user_transactions', user_id_hashed, CAST(max(transaction_date) AS TIMESTAMP) FROM user_tx GROUP BY user_id_hashed
+UNION ALL
+SELECT 'dim_account', CAST(NULL AS VARCHAR), max(latest_update_ts) FROM dim
+"""
