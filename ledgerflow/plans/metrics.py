@@ -632,3 +632,19 @@ OPEN_ACCOUNTS_DAILY_SERIES_SQL = open_accounts_by_day_sql("2019-01-01", "2020-08
 ACTIVE_USERS_BY_ACCOUNT_TYPE_7D_SQL = active_users_by_account_type_sql("2020-08-06", "2020-08-12")
 OPEN_USERS_RULE_DIFFERENCES_SQL = open_users_rule_differences_sql("2020-08-06", "2020-08-12")
 ACCOUNT_OPEN_INTERVALS_SQL = account_open_intervals_sql()
+
+
+def quality_report_sql(end_lo="2020-08-06", end_hi="2020-08-12") -> str:
+    """Reference SQL of the quality report over the five full builds."""
+    from ledgerflow.plans.quality import QUALITY_REPORT_BODY_SQL
+
+    fact = active_users_as_written_sql(end_lo, end_hi).strip()
+    assert fact.startswith("WITH")
+    # The metric's CTEs already define the staging and dimension views.
+    body = fact[4:].rsplit("SELECT s.date_key,", 1)
+    return (
+        "WITH" + body[0].rstrip() + ",\nfact AS (SELECT s.date_key," + body[1] + ")\n" + QUALITY_REPORT_BODY_SQL
+    )
+
+
+QUALITY_REPORT_SQL = quality_report_sql()
