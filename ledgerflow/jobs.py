@@ -20,13 +20,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import as_date
 from ledgerflow.plans import dimension, incremental, metrics, monitoring, pipeline, quality, reports, staging
 from ledgerflow.session import configure, new_run_folder
-from ledgerflow.sources.quarantine import source_quarantine as quarantine_rows
+from ledgerflow.sources.quarantine import split_raw
 from ledgerflow.sources.readers import RawTables
 from ledgerflow.sources.schemas import ACCOUNT_DIMENSION, EVENT_HISTORY, USER_TRANSACTIONS
-from ledgerflow.sources.store import TableStore, publish_view
+from ledgerflow.sources.store import publish_view
 
 END_DATE = dt.date(2020, 8, 12)
 PREVIOUS_END_DATE = dt.date(2020, 8, 5)
@@ -384,10 +383,17 @@ def orphan_account_references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows that cannot take part in the builds, written to a quarantine table."""
+    """Raw rows that cannot take part in the builds, written to a quarantine table.
+
+    The passing rows of each table are stored unchanged as ``passed_<table>``
+    for the builds downstream.
+    """
     raw = _raw(spark, data_dir)
     wh = _warehouse(spark, "source_quarantine")
-    return wh.overwrite(pipeline.QUARANTINE, quarantine_rows(raw))
+    passing, failing = split_raw(raw)
+    for name, table in passing.by_name().items():
+        wh.overwrite(f"passed_{name}", table)
+    return wh.overwrite(pipeline.QUARANTINE, failing)
 
 
 def creation_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

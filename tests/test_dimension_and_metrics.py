@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import CLOSED, CREATED, REOPENED, TRANSACTIONS, d, make_raw, rows_of, ts
+from conftest import CLOSED, CREATED, TRANSACTIONS, d, make_raw, rows_of, ts
 from ledgerflow.plans import dimension, metrics, staging
 
 END = d(8, 12)

@@ -11,7 +11,6 @@ import os
 
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import rows_of
 from ledgerflow import jobs
