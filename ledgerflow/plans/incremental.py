@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.plans import dimension, staging
@@ -243,3 +243,120 @@ def refresh_dimension_lossless(
     kept = target.join(touched, "account_id_hashed", "left_anti")
     store.overwrite(table, kept.unionByName(recomputed.select(*target.columns)))
     return store.read(table, schema=ACCOUNT_DIMENSION)
+
+
+# ------------------------------------------- as written, one job per refresh
+#
+# A replay runs the as-written refreshes once per landing day, so the number
+# of Spark jobs per refresh decides its cost.  These variants compute the
+# target's scalar facts and the merge's ambiguity while the merged table is
+# written (``DataFrame.observe``), instead of in separate actions.  The facts
+# observed on one day's write are the next day's target facts.
+
+
+def _ambiguity_flag(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """``batch`` with ``_ambiguous``: its key repeats in the batch and is stored."""
+    stored = target.select(*keys).where(F.col(keys[0]).isNotNull()).distinct().withColumn("_stored", F.lit(True))
+    repeats = F.count(F.lit(1)).over(Window.partitionBy(*keys))
+    return (
+        batch.withColumn("_repeats", repeats)
+        .join(stored, keys, "left")
+        .withColumn("_ambiguous", F.coalesce(F.col("_stored"), F.lit(False)) & (F.col("_repeats") > 1))
+        .drop("_stored", "_repeats")
+    )
+
+
+def write_merge_observed(
+    store: TableStore,
+    table: str,
+    target: DataFrame,
+    batch: DataFrame,
+    key: str,
+    facts_of_result: list,
+    check_ambiguous: bool,
+) -> tuple[bool, dict]:
+    """Upsert ``batch`` into ``table`` in one write job.
+
+    Returns (committed, facts of the stored result).  An ambiguous merge is
+    written, observed and then discarded, leaving the table unchanged.
+    """
+    result_obs, batch_obs = Observation("result"), Observation("batch")
+    if check_ambiguous:
+        flagged = _ambiguity_flag(target, batch, [key]).observe(
+            batch_obs, F.max(F.col("_ambiguous").cast("int")).alias("ambiguous")
+        )
+        batch = flagged.drop("_ambiguous")
+    merged = target.join(batch.select(key).distinct(), key, "left_anti").unionByName(batch.select(*target.columns))
+    version = store.overwrite(table, merged.observe(result_obs, *facts_of_result))
+    if check_ambiguous and (batch_obs.get.get("ambiguous") or 0) > 0:
+        store.discard(table, version)
+        return False, {}
+    return True, result_obs.get
+
+
+def history_facts() -> list:
+    return [F.count(F.lit(1)).alias("n")]
+
+
+def user_tx_facts() -> list:
+    return [F.count(F.lit(1)).alias("n"), F.max(F.col("user_id_hashed").isNull().cast("int")).alias("has_null")]
+
+
+def dimension_facts() -> list:
+    return [
+        F.count(F.lit(1)).alias("n"),
+        F.max(F.col("account_id_hashed").isNull().cast("int")).alias("has_null"),
+        F.max("latest_update_ts").alias("mark"),
+    ]
+
+
+def _facts(observed: dict) -> dict:
+    return {
+        "empty": (observed.get("n") or 0) == 0,
+        "has_null": bool(observed.get("has_null") or 0),
+        "mark": observed.get("mark"),
+    }
+
+
+def refresh_user_transactions_observed(store, table, raw, observed: dict, namespace="raw", load_ts=None):
+    """As-written user-total refresh given the target's observed facts."""
+    target = store.read(table, schema=USER_TRANSACTIONS)
+    facts = _facts(observed)
+    marks = (
+        target.where(F.col("user_id_hashed").isNotNull())
+        .groupBy("user_id_hashed")
+        .agg(F.max("transaction_date").alias("_last"))
+        .withColumn("_known", F.lit(True))
+    )
+    totals = staging.user_daily_transactions(raw.transactions, raw.created, namespace, load_ts)
+    joined = totals.join(marks, "user_id_hashed", "left")
+    later = F.coalesce(F.col("transaction_date") > F.col("_last"), F.lit(False))
+    batch = joined.where(_not_in_target("user_id_hashed", facts) | later).select(*USER_TRANSACTIONS.fieldNames())
+    return write_merge_observed(store, table, target, batch, "user_daily_transaction_id", user_tx_facts(), False)
+
+
+def refresh_dimension_observed(store, table, raw, observed: dict, namespace="raw", load_ts=None):
+    """As-written dimension refresh given the target's observed facts."""
+    target = store.read(table, schema=ACCOUNT_DIMENSION)
+    facts = _facts(observed)
+    known = (
+        target.select("account_id_hashed").where(F.col("account_id_hashed").isNotNull()).distinct()
+        .withColumn("_known", F.lit(True))
+    )
+    groups = dimension.as_written_aggregates(staging.event_history(raw, namespace, load_ts))
+    joined = groups.join(known, "account_id_hashed", "left")
+    if facts["mark"] is None:
+        later = F.lit(False)
+    else:
+        later = F.coalesce(F.col("latest_update_ts") > F.lit(facts["mark"]).cast("timestamp_ntz"), F.lit(False))
+    passing = joined.where(_not_in_target("account_id_hashed", facts) | later).drop("_known")
+    hub = staging.account_hub(raw.created, namespace, load_ts)
+    batch = dimension.finish_as_written(dimension.enrich_accounts(passing, hub), load_ts)
+    return write_merge_observed(store, table, target, batch, "account_id_hashed", dimension_facts(), True)
+
+
+def refresh_event_history_observed(store, table, raw, observed: dict, namespace="raw", load_ts=None):
+    """As-written history refresh in one write job."""
+    target = store.read(table, schema=EVENT_HISTORY)
+    batch = event_history_batch_as_written(target, raw, namespace, load_ts)
+    return write_merge_observed(store, table, target, batch, "account_id_hashed", history_facts(), True)

@@ -353,19 +353,25 @@ def replay_as_written(wh: Warehouse, raw: RawTables) -> DataFrame:
     done = wh.store.read_text(progress)
     last = dt.date.fromisoformat(done) if done else None
     failures = []
-    steps = (
-        (HISTORY, incremental.refresh_event_history_as_written),
-        (USER_TX, incremental.refresh_user_transactions_as_written),
-        (DIM, incremental.refresh_dimension_as_written),
-    )
+    steps = {
+        HISTORY: (incremental.refresh_event_history_observed, incremental.history_facts),
+        USER_TX: (incremental.refresh_user_transactions_observed, incremental.user_tx_facts),
+        DIM: (incremental.refresh_dimension_observed, incremental.dimension_facts),
+    }
+    observed: dict[str, dict] = {}
+
+    def facts_of(relation: str) -> dict:
+        if relation not in observed:
+            observed[relation] = wh.read(relation).agg(*steps[relation][1]()).first().asDict()
+        return observed[relation]
 
-    def run(step, landed, day):
-        relation, refresh = step
-        try:
-            refresh(wh.store, wh.name(relation), landed, wh.namespace, wh.load_ts)
-        except MergeAmbiguityError:
-            return (day, relation)
-        return None
+    def run(relation: str, landed: RawTables, day: dt.date):
+        refresh = steps[relation][0]
+        committed, facts = refresh(wh.store, wh.name(relation), landed, facts_of(relation), wh.namespace, wh.load_ts)
+        if committed:
+            observed[relation] = facts
+            return None
+        return (day, relation)
 
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         for day in load_days(raw):
@@ -377,7 +383,9 @@ def replay_as_written(wh: Warehouse, raw: RawTables) -> DataFrame:
                 wh.overwrite(USER_TX, staging.user_daily_transactions(landed.transactions, landed.created, wh.namespace, wh.load_ts))
                 wh.overwrite(DIM, dimension.account_dimension(history, staging.account_hub(landed.created), wh.load_ts))
             else:
-                failures += [f for f in pool.map(lambda st: run(st, landed, day), steps) if f]
+                # The three refreshes of a day read only the landed rows and
+                # their own table, so they run as concurrent jobs.
+                failures += [f for f in pool.map(lambda r: run(r, landed, day), list(steps)) if f]
             wh.store.write_text(progress, day.isoformat())
             last = day
     if failures:

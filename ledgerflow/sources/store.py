@@ -150,6 +150,13 @@ class TableStore:
         self._write(df, f"{self.version_path(name, version)}/{SEGMENT_PREFIX}{_fmt(0)}")
         return version
 
+    def discard(self, name: str, version: int) -> None:
+        """Remove a version this process has just written (used to undo a
+        write whose checks failed; earlier versions stay as they were)."""
+        fs, p = self._fs_path(self.version_path(name, version))
+        if fs.exists(p):
+            fs.delete(p, True)
+
     def append(self, name: str, df: DataFrame, segment: int | None = None) -> int:
         """Add ``df`` as a segment of the newest version and return its number.
 

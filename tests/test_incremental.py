@@ -177,3 +177,55 @@ def test_daily_run_matches_documented_metric(spark):
     # A second run of the same day changes nothing.
     again = pipeline.daily_run(wh, raw, dt.date(2020, 8, 13))
     assert rows_of(_no_meta(again)) == rows_of(_no_meta(expected))
+
+
+def test_observed_refresh_discards_ambiguous_merge(spark):
+    raw = make_raw(spark)
+    store = _as_written_store(spark, raw)
+    before = store.latest("h")
+    later = make_raw(spark, closed=CLOSED + [("a1", ts(8, 11, 9))], reopened=REOPENED + [("a1", ts(8, 11, 10))])
+    committed, facts = incremental.refresh_event_history_observed(store, "h", later, {"n": 15})
+    assert not committed and facts == {}
+    assert store.latest("h") == before and store.read("h").count() == 15
+    ok = make_raw(spark, closed=CLOSED + [("a1", ts(8, 11, 9))])
+    committed, facts = incremental.refresh_event_history_observed(store, "h", ok, {"n": 15})
+    assert committed and facts == {"n": 15}
+
+
+def test_observed_dimension_refresh_matches_plain(spark):
+    raw = make_raw(spark)
+    hub = staging.account_hub(raw.created)
+    later = make_raw(spark, created=CREATED + [("a9", "u8", "retail", ts(8, 12))], closed=CLOSED + [("a3", ts(8, 11))])
+    plain, observed = _store(spark), _store(spark)
+    for s in (plain, observed):
+        s.overwrite("d", dimension.account_dimension(staging.event_history(raw), hub))
+    incremental.refresh_dimension_as_written(plain, "d", later)
+    facts = observed.read("d").agg(*incremental.dimension_facts()).first().asDict()
+    committed, _ = incremental.refresh_dimension_observed(observed, "d", later, facts)
+    assert committed
+    assert rows_of(_no_meta(plain.read("d"))) == rows_of(_no_meta(observed.read("d")))
+
+
+def test_replay_as_written_matches_plain_loop(spark):
+    raw = _spread_raw(spark)
+    wh = pipeline.warehouse_at(spark, tempfile.mkdtemp(prefix="wh-"))
+    pipeline.replay_as_written(wh, raw)
+    plain = pipeline.warehouse_at(spark, tempfile.mkdtemp(prefix="wh-"))
+    for i, day in enumerate(pipeline.load_days(raw)):
+        landed = raw.loaded_before(day + dt.timedelta(days=1))
+        if i == 0:
+            hist = plain.overwrite(pipeline.HISTORY, staging.event_history(landed))
+            plain.overwrite(pipeline.USER_TX, staging.user_daily_transactions(landed.transactions, landed.created))
+            plain.overwrite(pipeline.DIM, dimension.account_dimension(hist, staging.account_hub(landed.created)))
+            continue
+        for rel, refresh in (
+            (pipeline.HISTORY, incremental.refresh_event_history_as_written),
+            (pipeline.USER_TX, incremental.refresh_user_transactions_as_written),
+            (pipeline.DIM, incremental.refresh_dimension_as_written),
+        ):
+            try:
+                refresh(plain.store, plain.name(rel), landed)
+            except MergeAmbiguityError:
+                pass
+    for rel in (pipeline.HISTORY, pipeline.USER_TX, pipeline.DIM):
+        assert rows_of(_no_meta(wh.read(rel))) == rows_of(_no_meta(plain.read(rel)))
