@@ -60,12 +60,7 @@ def open_intervals(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_intervals(intervals: DataFrame, keys: list[str], start: str = "open_from", end: str = "open_until") -> DataFrame:
-    """Merge intervals of each key that overlap or touch into maximal ones.
-
-    A NULL end means unbounded.  A new group starts where an interval begins
-    strictly after every earlier interval of the key has ended.
-    """
+def _merge_once(intervals: DataFrame, keys: list[str], start: str, end: str) -> DataFrame:
     far = F.lit(dt.datetime(9999, 12, 31)).cast("timestamp_ntz")
     grouped = intervals.select(*keys, F.col(start), F.coalesce(F.col(end), far).alias("_end"))
     order = Window.partitionBy(*keys).orderBy(start, "_end")
@@ -79,6 +74,30 @@ def merge_intervals(intervals: DataFrame, keys: list[str], start: str = "open_fr
     ).drop("_grp")
 
 
+def merge_intervals(
+    intervals: DataFrame,
+    keys: list[str],
+    start: str = "open_from",
+    end: str = "open_until",
+    salt_buckets: int = 0,
+) -> DataFrame:
+    """Merge intervals of each key that overlap or touch into maximal ones.
+
+    A NULL end means unbounded.  A new group starts where an interval begins
+    strictly after every earlier interval of the key has ended.
+
+    With ``salt_buckets`` > 1 a key's intervals are first merged within
+    buckets chosen by a hash of the interval, then the (far fewer) merged
+    intervals are merged per key.  Merging is associative, so the result is
+    the same; a key holding a large share of all intervals then no longer
+    sorts them all in one task.
+    """
+    if salt_buckets > 1:
+        salted = intervals.withColumn("_salt", F.pmod(F.xxhash64(F.col(start), F.col(end)), F.lit(salt_buckets)))
+        intervals = _merge_once(salted, [*keys, "_salt"], start, end).drop("_salt")
+    return _merge_once(intervals, keys, start, end)
+
+
 def open_day_ranges(intervals: DataFrame, keys: list[str], lo: dt.date | str, hi: dt.date | str) -> DataFrame:
     """Days d in [lo, hi] whose midnight lies inside an interval, as ranges.
 

@@ -42,6 +42,8 @@ from ledgerflow.operators.owners import account_day_sums, owners
 METRIC_SOURCES = ["dim_account", "stg_user_transactions", "stg_account_event_history"]
 
 DEFAULT_END_DATE = dt.date(2020, 8, 12)
+# Buckets for the two-level merge of a user's account intervals.
+USER_MERGE_BUCKETS = 16
 SPAN_START = dt.date(2019, 1, 1)
 SPAN_END = dt.date(2020, 8, 12)
 
@@ -227,7 +229,9 @@ def user_open_intervals(account_intervals: DataFrame, hub: DataFrame) -> DataFra
     per_user = account_intervals.join(pairs, "account_id_hashed", "inner").select(
         "user_id_hashed", "open_from", "open_until"
     )
-    return merge_intervals(per_user, ["user_id_hashed"])
+    # One user may own a large share of all accounts: pre-merge in salted
+    # buckets so that no single task sorts all of that user's intervals.
+    return merge_intervals(per_user, ["user_id_hashed"], salt_buckets=USER_MERGE_BUCKETS)
 
 
 def open_user_ranges(unique_events: DataFrame, hub: DataFrame, lo, hi) -> DataFrame:
