@@ -28,6 +28,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from ledgerflow.operators.membership import known_keys
 from ledgerflow.plans import dimension, staging
 from ledgerflow.sources.readers import RawTables
 from ledgerflow.sources.schemas import ACCOUNT_DIMENSION, EVENT_HISTORY, EVENT_TYPES, USER_TRANSACTIONS
@@ -165,9 +166,8 @@ def touched_users(created: DataFrame, new_transactions: DataFrame, new_created:
     creation log ``created``); a new creation row touches its own user.  The
     NULL user is kept as a value.
     """
-    new_tx_accounts = new_transactions.select("account_id_hashed").distinct()
     owners = created.select("account_id_hashed", "user_id_hashed")
-    via_tx = owners.join(new_tx_accounts, "account_id_hashed", "left_semi").select("user_id_hashed")
+    via_tx = known_keys(owners, new_transactions, "account_id_hashed").select("user_id_hashed")
     return via_tx.unionByName(new_created.select("user_id_hashed")).distinct()
 
 
@@ -236,8 +236,8 @@ def refresh_dimension_lossless(
         store.overwrite(table, fresh)
         return store.read(table, schema=ACCOUNT_DIMENSION)
     touched = touched_accounts.where(F.col("account_id_hashed").isNotNull()).distinct()
-    events = unique_history.join(touched, "account_id_hashed", "left_semi")
-    owners = hub.join(touched, "account_id_hashed", "left_semi")
+    events = known_keys(unique_history, touched, "account_id_hashed")
+    owners = known_keys(hub, touched, "account_id_hashed")
     recomputed = dimension.account_dimension_current(events, owners, load_ts)
     target = store.read(table, schema=ACCOUNT_DIMENSION)
     kept = target.join(touched, "account_id_hashed", "left_anti")

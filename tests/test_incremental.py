@@ -229,3 +229,20 @@ def test_replay_as_written_matches_plain_loop(spark):
                 pass
     for rel in (pipeline.HISTORY, pipeline.USER_TX, pipeline.DIM):
         assert rows_of(_no_meta(wh.read(rel))) == rows_of(_no_meta(plain.read(rel)))
+
+
+def test_membership_operators(spark):
+    from ledgerflow.operators.membership import attach_high_water_mark, known_keys, unseen_keys
+
+    rows = spark.createDataFrame([("k1", 1), ("k3", 3), (None, 4)], "k string, v int")
+    target = spark.createDataFrame([("k1", 10), ("k2", 20), ("k1", 15)], "k string, m int")
+    assert rows_of(known_keys(rows, target, "k")) == [("k1", 1)]
+    assert rows_of(unseen_keys(rows, target, "k")) == [("k3", 3)]
+    with_null = target.unionByName(spark.createDataFrame([(None, 1)], "k string, m int"))
+    assert rows_of(unseen_keys(rows, with_null, "k")) == []
+    empty = spark.createDataFrame([], "k string, m int")
+    assert len(rows_of(unseen_keys(rows, empty, "k"))) == 3
+    keyed = rows_of(attach_high_water_mark(rows, target, "m", key="k"), "k", "mark")
+    assert keyed == [("k1", 15), ("k3", None), (None, None)]
+    table = rows_of(attach_high_water_mark(rows, target, "m"), "k", "mark")
+    assert table == [("k1", 20), ("k3", 20), (None, 20)]
