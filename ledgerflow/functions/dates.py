@@ -54,7 +54,3 @@ def ceil_day(ts: Column) -> Column:
     """First date whose midnight is at or after ``ts``."""
     day = F.to_date(ts)
     return F.when(midnight(day) == ts, day).otherwise(F.date_add(day, 1))
-
-
-def date_lit(value: dt.date | str) -> Column:
-    return F.lit(as_date(value))

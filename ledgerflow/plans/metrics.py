@@ -409,10 +409,6 @@ def active_users_7d_approx(
     )
 
 
-def spine(spark: SparkSession, lo=SPAN_START, hi=SPAN_END) -> DataFrame:
-    return date_spine(spark, lo, hi)
-
-
 # ------------------------------------------------------------ reference SQL
 # Brute-force DuckDB statements of the metric definitions, over views named
 # after the raw tables.  They join a date spine to every event or user-day

@@ -11,8 +11,9 @@ current version.  Spark's output committer writes ``_SUCCESS`` only when a
 write job commits, and readers take the newest version and only segments
 with that marker.  A failed or interrupted write therefore leaves the
 previous state readable, and re-running it is safe.  Writes of a given
-version or segment number are idempotent, which the restartable replays
-and the stream sinks rely on.
+version or segment number are idempotent (a committed one is kept), which
+the restartable replays and the stream sinks rely on.  Nothing that
+committed is ever deleted or overwritten.
 
 Listing uses the Hadoop ``FileSystem`` of the path, so the same code works on
 a local disk, HDFS or an object store.  One writer per table is assumed.
@@ -134,12 +135,16 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
-    def read_or_empty(self, name: str, schema: T.StructType) -> DataFrame:
-        if self.exists(name):
-            return self.read(name, schema=schema)
-        return self.spark.createDataFrame([], schema)
-
     def _write(self, df: DataFrame, path: str) -> None:
+        """Write ``df`` to a version or segment folder.
+
+        A folder that already committed belongs to an earlier attempt of the
+        same deterministic write (a replayed batch or day), so it is kept as
+        it is.  Only a folder left uncommitted by a failed attempt is
+        replaced.
+        """
+        if self._committed(path):
+            return
         df.write.mode("overwrite").parquet(path)
 
     def overwrite(self, name: str, df: DataFrame, version: int | None = None) -> int:
@@ -161,7 +166,8 @@ class TableStore:
         """Add ``df`` as a segment of the newest version and return its number.
 
         A table that does not exist yet starts with ``df`` as version 0.
-        Writing an explicit segment number again replaces that segment.
+        Writing an explicit segment number that already committed keeps the
+        committed segment, so replaying a deterministic write is a no-op.
         """
         version = self.latest(name)
         if version is None:
@@ -174,31 +180,39 @@ class TableStore:
         return segment
 
     def write_text(self, name: str, text: str) -> None:
-        """Store a small marker file (such as a progress record) atomically."""
-        fs, p = self._fs_path(f"{self.table_path(name)}")
+        """Record a small text value (such as a progress marker).
+
+        Each value is a new numbered file below ``<root>/<name>``; nothing is
+        overwritten or deleted, and readers take the highest number.  A file
+        appears only once fully written, because it is written under a hidden
+        name first and then renamed.
+        """
+        seq = self._children(self.table_path(name), "m=")
+        nxt = (seq[-1] + 1) if seq else 0
         jvm = self.spark.sparkContext._jvm
-        tmp = jvm.org.apache.hadoop.fs.Path(f"{self.table_path(name)}.tmp")
-        out = fs.create(tmp, True)
+        fs, tmp = self._fs_path(f"{self.table_path(name)}/_m={_fmt(nxt)}.tmp")
+        out = fs.create(tmp, False)
         out.write(bytearray(text.encode("utf-8")))
         out.close()
-        if fs.exists(p):
-            fs.delete(p, False)
-        fs.rename(tmp, p)
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{self.table_path(name)}/m={_fmt(nxt)}"))
+        fs.rename(tmp, jvm.org.apache.hadoop.fs.Path(f"{self.table_path(name)}/m={_fmt(nxt)}/value"))
 
     def read_text(self, name: str) -> str | None:
-        fs, p = self._fs_path(self.table_path(name))
-        if not fs.exists(p):
-            return None
-        stream = fs.open(p)
-        jvm = self.spark.sparkContext._jvm
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
+        """The most recently recorded text value, or None."""
+        for seq in reversed(self._children(self.table_path(name), "m=")):
+            fs, p = self._fs_path(f"{self.table_path(name)}/m={_fmt(seq)}/value")
+            if not fs.exists(p):
+                continue
+            jvm = self.spark.sparkContext._jvm
+            reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+            lines = []
             line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
+            while line is not None:
+                lines.append(line)
+                line = reader.readLine()
+            reader.close()
+            return "\n".join(lines)
+        return None
 
 
 # ------------------------------------------------------------------ publishing

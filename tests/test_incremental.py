@@ -33,7 +33,7 @@ def test_store_versions_and_segments(spark):
     store.overwrite("t", spark.createDataFrame([(3,)], "x int"))
     assert [r[0] for r in store.read("t").collect()] == [3]
     assert store.versions("t") == [0, 1]
-    # An explicit segment number replaces that segment on replay.
+    # Replaying an explicit segment number keeps the committed segment.
     store.append("t", spark.createDataFrame([(4,)], "x int"), segment=5)
     store.append("t", spark.createDataFrame([(4,)], "x int"), segment=5)
     assert sorted(r[0] for r in store.read("t").collect()) == [3, 4]
