@@ -12,8 +12,9 @@ write job commits, and readers take the newest version and only segments
 with that marker.  A failed or interrupted write therefore leaves the
 previous state readable, and re-running it is safe.  Writes of a given
 version or segment number are idempotent (a committed one is kept), which
-the restartable replays and the stream sinks rely on.  Nothing that
-committed is ever deleted or overwritten.
+the restartable replays and the stream sinks rely on.  A committed folder
+is never overwritten; the only deletion is ``discard``, which removes a
+version right after its own write failed a check.
 
 Listing uses the Hadoop ``FileSystem`` of the path, so the same code works on
 a local disk, HDFS or an object store.  One writer per table is assumed.
