@@ -47,22 +47,24 @@ def late_lifecycle_events(raw: RawTables, cutoff: dt.datetime | str) -> DataFram
     """Rows landed at or after ``cutoff`` at or before their type's stored mark.
 
     The mark of a type is the latest event time among rows loaded before the
-    cutoff.  Marks are one row per event type, so joining them is cheap.
+    cutoff.  The marks table has at most one row per event type, a proven
+    bound, so it is broadcast into an equi-join on the type.
     """
     cut = _ts(cutoff)
-    out = None
+    events = None
     for name, df in (("account_created", raw.created), ("account_closed", raw.closed), ("account_reopened", raw.reopened)):
         ts_col, event_type = LIFECYCLE_LOGS[name]
-        mark = df.where(F.col("loaded_ts") < cut).agg(F.max(ts_col).alias("mark"))
-        late = df.where((F.col("loaded_ts") >= cut) & F.col(ts_col).isNotNull())
-        part = late.join(mark, F.col(ts_col) <= F.col("mark"), "inner").select(
-            F.lit(event_type).alias("event_type"),
-            "account_id_hashed",
-            F.col(ts_col).alias("event_time"),
-            "loaded_ts",
+        part = df.select(
+            F.lit(event_type).alias("event_type"), "account_id_hashed", F.col(ts_col).alias("event_time"), "loaded_ts"
         )
-        out = part if out is None else out.unionByName(part)
-    return out
+        events = part if events is None else events.unionByName(part)
+    marks = events.where(F.col("loaded_ts") < cut).groupBy("event_type").agg(F.max("event_time").alias("_mark"))
+    late = events.where((F.col("loaded_ts") >= cut) & F.col("event_time").isNotNull())
+    return (
+        late.join(F.broadcast(marks), "event_type", "inner")
+        .where(F.col("event_time") <= F.col("_mark"))
+        .select("event_type", "account_id_hashed", "event_time", "loaded_ts")
+    )
 
 
 def late_transactions(transactions: DataFrame, cutoff: dt.datetime | str) -> DataFrame:

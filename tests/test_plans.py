@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import make_raw
-from ledgerflow.plans import dimension, metrics, pipeline, quality, staging
+from ledgerflow.plans import dimension, metrics, monitoring, pipeline, quality, staging
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 
@@ -33,6 +33,7 @@ def _plans(spark):
         "open_accounts_by_day": metrics.open_accounts_by_day(uniq, hub, "2020-01-01", "2020-08-12"),
         "active_users_by_type": metrics.active_users_by_account_type(raw.transactions, raw.created),
         "quality_report": quality.quality_report(rel, raw.created),
+        "late_lifecycle_events": monitoring.late_lifecycle_events(raw, "2020-08-05"),
     }
 
 
@@ -47,6 +48,7 @@ def _plans(spark):
         "open_accounts_by_day",
         "active_users_by_type",
         "quality_report",
+        "late_lifecycle_events",
     ],
 )
 def test_no_python_or_quadratic_operators(spark, name):
