@@ -42,10 +42,10 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 ABOVE_BASIC = re.compile("[\U00010000-\U0010ffff]").search
 
 #: Pieces whose ids a worker remembers, and the longest piece worth it.
-MEMO_PIECES = 400_000
+MEMO_PIECES = 250_000
 MEMO_CHARS = 48
 #: Bytes of text (or ids) turned into one Arrow batch.
-BATCH_BYTES = 16_000_000
+BATCH_BYTES = 6_000_000
 
 
 def read_ranks(path: str) -> tuple[bytes, ...]:

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_pairs, passages, slots
+from ledgerflow.llm import byte_pairs, fingerprints, passages, slots
 from ledgerflow.llm.tables import corpus_table, stored
 from ledgerflow.session import new_run_folder
 
@@ -64,3 +64,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return slots.place(records, slot_map, "doc_id", "text_crc32", "size").select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of each document and the smallest id that near-duplicate links reach."""
+    marked = stored(
+        fingerprints.add_fingerprint(corpus_table(spark, data_dir, "documents"), ["doc_id"]), "marked")
+    return fingerprints.near_duplicates(marked).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

@@ -40,11 +40,11 @@ def test_new_shard_takes_slots_and_others_stay(spark, tmp_path):
     rows, folder = records(spark), str(tmp_path / "map")
     old = slots.save_map(slots.edit_map(slots.weigh(rows), 4), folder)
     new = slots.save_map(slots.edit_map(slots.weigh(rows), 5, old), folder)
-    was, now = ({r.virtual_slot: r.shard for r in m.where("slot_rows > 0").collect()} for m in (old, new))
+    was, now = ({r.virtual_slot: (r.shard, r.slot_bytes) for r in m.collect()} for m in (old, new))
     loads = by_shard(new)
     assert max(loads.values()) - min(loads.values()) < 0.02 * sum(loads.values()) / 5
-    moved = [s for s in was if was[s] != now[s]]
-    assert len(moved) < 0.3 * len(was)
+    moved = sum(now[slot][1] for slot in was if was[slot] != now[slot])
+    assert moved < 0.22 * sum(loads.values())  # the new shard's fifth
     assert {row.version for row in new.collect()} == {2}
 
 
