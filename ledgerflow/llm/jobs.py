@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import byte_pairs, fingerprints, passages, slots
+from ledgerflow.llm import archives, byte_pairs, fingerprints, outliers, passages, slots
 from ledgerflow.llm.tables import corpus_table, stored
 from ledgerflow.session import new_run_folder
 
@@ -72,3 +72,28 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         fingerprints.add_fingerprint(corpus_table(spark, data_dir, "documents"), ["doc_id"]), "marked")
     return fingerprints.near_duplicates(marked).select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of each document and whether the quality rules keep it."""
+    docs = corpus_table(spark, data_dir, "documents")
+    counted = stored(outliers.measure(docs, ["doc_id", "lang", "source"]), "counted")
+    return outliers.judge(counted).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives, read them back and describe each record.
+
+    Size and digest of a revisit are those of the payload it refers to.
+    """
+    folder = new_run_folder(spark, "warc")
+    archives.write_archives(corpus_table(spark, data_dir, "pages"), folder)
+    digest = F.udf(lambda payload: None if payload is None else archives.payload_digest(payload), "string")
+    records = stored(
+        archives.read_archives(spark, folder).select(
+            "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
+            digest("payload").alias("payload_digest"), "record_type", "refers_to", "record"), "records")
+    full = records.where("record_type = 'response'").select("record", "payload_bytes", "payload_digest")
+    return records.drop("payload_bytes", "payload_digest").join(full, "record").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
