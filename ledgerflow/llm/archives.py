@@ -118,9 +118,9 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2020-01-01T00:00:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
+            for start in range(0, batch.num_rows, 200):
                 records = [
-                    record for row in batch.slice(start, 500).to_pylist() for record in page_records(**row, date=date)]
+                    record for row in batch.slice(start, 200).to_pylist() for record in page_records(**row, date=date)]
                 yield pa.RecordBatch.from_arrays([pa.array(records, pa.string())], names=["value"])
 
     (
@@ -184,13 +184,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                 rows = []
                 for row in parse_archive(content.as_py()):
                     rows.append(row)
-                    if len(rows) == 500:
+                    if len(rows) == 200:
                         yield pa.RecordBatch.from_pylist(rows, _SEGMENT_TYPES)
                         rows = []
                 yield pa.RecordBatch.from_pylist(rows, _SEGMENT_TYPES)
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(start, 200) for whole in batches for start in range(0, whole.num_rows, 200)):
             rows = []
             for row in batch.to_pylist():
                 numbers = [part["number"] for part in row["parts"]]
@@ -199,10 +199,13 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
                         len(numbers) > 1 and row["total"] is None):
                     raise ValueError(f"{row['record']}: segments are missing")
                 revisit = row["refers"] is not None
+                payload = None if revisit else dechunk(block)
+                if not revisit and payload_digest(payload) != row["record"].split(":")[3]:
+                    raise ValueError(f"{row['record']}: the payload does not match its digest")
                 rows.append({
                     "page_id": _page_of(row["record"]), "record_type": "revisit" if revisit else "response",
                     "record": row["refers"] or row["record"], "refers_to": _page_of(row["refers"]) if revisit else None,
-                    "payload": None if revisit else dechunk(block)})
+                    "payload": payload})
             yield pa.RecordBatch.from_pylist(rows, pa.schema([
                 ("page_id", pa.int64()), ("record_type", pa.string()), ("record", pa.string()), ("refers_to", pa.int64()),
                 ("payload", pa.binary())]))

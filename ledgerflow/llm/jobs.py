@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import archives, byte_pairs, fingerprints, outliers, passages, slots
+from ledgerflow.llm import archives, byte_pairs, fingerprints, lines, outliers, passages, slots
 from ledgerflow.llm.tables import corpus_table, stored
 from ledgerflow.session import new_run_folder
 
@@ -89,11 +89,21 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = new_run_folder(spark, "warc")
     archives.write_archives(corpus_table(spark, data_dir, "pages"), folder)
-    digest = F.udf(lambda payload: None if payload is None else archives.payload_digest(payload), "string")
     records = stored(
         archives.read_archives(spark, folder).select(
             "page_id", F.octet_length("payload").cast("long").alias("payload_bytes"),
-            digest("payload").alias("payload_digest"), "record_type", "refers_to", "record"), "records")
-    full = records.where("record_type = 'response'").select("record", "payload_bytes", "payload_digest")
-    return records.drop("payload_bytes", "payload_digest").join(full, "record").select(
+            F.split_part("record", F.lit(":"), F.lit(4)).alias("payload_digest"), "record_type", "refers_to", "record"), "records")
+    full = records.where("record_type = 'response'").select("record", "payload_bytes")
+    return records.drop("payload_bytes").join(full, "record").select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document are repeated boilerplate, and the digest of the rest."""
+    marked = lines.mark_repeated_lines(corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return marked.select(
+        "doc_id",
+        F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"),
+        F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"),
+        F.sha2(F.coalesce(lines.text_without(F.col("removed")), F.lit("")).cast("binary"), 256).alias("kept_sha256"),
+    )
