@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import archives, byte_pairs, fingerprints, lines, outliers, passages, slots
+from ledgerflow.llm import archives, byte_pairs, fingerprints, lines, outliers, passages, slots, weak_labels
 from ledgerflow.llm.tables import corpus_table, stored
 from ledgerflow.session import new_run_folder
 
@@ -107,3 +107,13 @@ def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("n_removed"),
         F.sha2(F.coalesce(lines.text_without(F.col("removed")), F.lit("")).cast("binary"), 256).alias("kept_sha256"),
     )
+
+
+def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, from a scorer trained on weak labels."""
+    docs = corpus_table(spark, data_dir, "documents")
+    _, weights = weak_labels.train(docs, stored(outliers.measure(docs, []), "counted"))
+    has_words = F.col("text").rlike(r"[^\x20\x09-\x0D]")
+    return weak_labels.score(
+        docs.withColumn("has_words", F.coalesce(has_words, F.lit(False))), weights, ["doc_id", "has_words"]
+    ).select("doc_id", "score", (F.col("has_words") & (F.col("score") >= weak_labels.KEEP_FROM)).alias("kept"))
