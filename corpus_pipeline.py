@@ -9,6 +9,7 @@ executor repeats one stage at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerflow.llm import byte_pairs, fingerprints, jobs, lines, outliers, passages
 from ledgerflow.llm.tables import corpus_table, stored
@@ -21,7 +22,7 @@ def reject_outliers(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Remove lines that many documents repeat."""
-    return lines.remove_repeated_lines(docs)
+    return lines.remove_repeated_lines(docs).withColumn("n_chars", F.length("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def remove_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts."""
-    return passages.remove_passages(docs, corpus_table(spark, data_dir, "benchmark"))
+    return passages.remove_passages(docs, corpus_table(spark, data_dir, "benchmark")).withColumn("n_chars", F.length("text"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
