@@ -22,6 +22,7 @@ import gzip
 import hashlib
 import io
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -148,7 +149,7 @@ def parse_archive(content: bytes) -> Iterator[dict[str, object]]:
         yield {
             "record": headers.get("warc-segment-origin-id", headers["warc-record-id"]), "kind": headers["warc-type"],
             "number": int(headers.get("warc-segment-number", 1)), "total": int(total) if total else None,
-            "refers": headers.get("warc-refers-to"), "block": block,
+            "refers": headers.get("warc-refers-to"), "block": zlib.compress(block, 1),  # blocks travel compressed
         }
 
 
@@ -194,7 +195,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             rows = []
             for row in batch.to_pylist():
                 numbers = [part["number"] for part in row["parts"]]
-                block = b"".join(part["block"] for part in row["parts"])
+                block = b"".join(zlib.decompress(part["block"]) for part in row["parts"])
                 if numbers != list(range(1, len(numbers) + 1)) or row["total"] not in (None, len(block)) or (
                         len(numbers) > 1 and row["total"] is None):
                     raise ValueError(f"{row['record']}: segments are missing")

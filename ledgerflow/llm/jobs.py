@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import archives, byte_pairs, fingerprints, lines, outliers, passages, slots, weak_labels
+from ledgerflow.llm import (
+    archives, byte_pairs, fingerprints, lines, outliers, passages, repeats, slots, weak_labels,
+)
 from ledgerflow.llm.tables import corpus_table, stored
 from ledgerflow.session import new_run_folder
 
@@ -117,3 +119,11 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return weak_labels.score(
         docs.withColumn("has_words", F.coalesce(has_words, F.lit(False))), weights, ["doc_id", "has_words"]
     ).select("doc_id", "score", (F.col("has_words") & (F.col("score") >= weak_labels.KEEP_FROM)).alias("kept"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes of each document that long strings repeated anywhere cover, and the rest's digest."""
+    docs = corpus_table(spark, data_dir, "documents").select(
+        "doc_id", "text", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"))
+    return repeats.remove_repeats(docs, ["doc_id"]).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -38,6 +38,8 @@ from ledgerflow.llm.tables import stored
 EDITS = 2
 MIN_CHARS = 40
 MIN_DOCS = 10
+#: Candidate line ids that are small enough for every task.
+BROADCAST_LINES = 4_000_000
 
 
 def within(a: str, b: str, edits: int = EDITS) -> bool:
@@ -197,10 +199,12 @@ def _walk(lines: dict[int, str]) -> list[tuple[int, int]]:
 def line_links(lines: DataFrame) -> DataFrame:
     """Links (``a``, ``b``) that connect all lines within ``EDITS`` of each other."""
     distinct = lines.select("line_id", "line")
-    keys = distinct.mapInArrow(_keys, "key long, line_id long, indexed boolean").distinct()
+    keys = distinct.mapInArrow(_keys, "key long, line_id long, indexed boolean")
     shared = stored(
         keys.repartition("key").sortWithinPartitions("key").mapInArrow(_shared, "key long, line_id long").distinct(), "shared")
     wanted = stored(shared.select("line_id").distinct(), "candidates")
+    if wanted.count() <= BROADCAST_LINES:
+        wanted = F.broadcast(wanted)  # else both sides are shuffled
     texts = stored(distinct.join(wanted, "line_id").dropDuplicates(["line_id"]), "candidate-lines")
     return (
         shared.join(texts, "line_id").repartition("key").sortWithinPartitions("key")
