@@ -46,6 +46,14 @@ def midnight(day: Column) -> Column:
     return day.cast("timestamp_ntz")
 
 
+def ntz_literal(value: dt.datetime) -> Column:
+    """A Python time as ``timestamp_ntz``, whatever the machine's time zone.
+
+    ``F.lit`` of a datetime means an instant in local time; text has no zone.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def floor_day(ts: Column) -> Column:
     return F.to_date(ts)
 

@@ -10,9 +10,13 @@ with one single-row aggregate.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import ntz_literal
+
 
 def _stored_keys(target: DataFrame, key: str) -> DataFrame:
     return target.select(key).where(F.col(key).isNotNull()).distinct()
@@ -46,6 +50,7 @@ def attach_high_water_mark(
     stored, and NULL keys never match) or over the whole target."""
     if key is None:
         mark = target.agg(F.max(col)).first()[0]
-        return rows.withColumn(name, F.lit(mark).cast(target.schema[col].dataType))
+        literal = ntz_literal(mark) if isinstance(mark, dt.datetime) else F.lit(mark)
+        return rows.withColumn(name, literal.cast(target.schema[col].dataType))
     marks = target.where(F.col(key).isNotNull()).groupBy(key).agg(F.max(col).alias(name))
     return rows.join(marks, key, "left")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import as_date
+from ledgerflow.functions.dates import as_date, ntz_literal
 from ledgerflow.functions.lineage import HISTORY_PIPELINE, lineage_multi
 from ledgerflow.functions.rules import account_status, event_rank, is_open, latest_update, status_of_event
 from ledgerflow.plans.staging import STAGING_CTES
@@ -136,7 +136,7 @@ def account_dimension_as_of(unique_events: DataFrame, hub: DataFrame, as_of: dt.
         as_of = dt.datetime.fromisoformat(as_of)
     elif not isinstance(as_of, dt.datetime):
         as_of = dt.datetime.combine(as_date(as_of), dt.time())
-    cut = unique_events.where(F.col("event_timestamp") <= F.lit(as_of).cast("timestamp_ntz"))
+    cut = unique_events.where(F.col("event_timestamp") <= ntz_literal(as_of))
     return finish_documented(enrich_accounts(documented_aggregates(cut), hub), lineage=False)
 
 

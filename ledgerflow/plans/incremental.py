@@ -25,14 +25,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import ntz_literal
 from ledgerflow.operators.membership import known_keys
 from ledgerflow.plans import dimension, staging
 from ledgerflow.sources.readers import RawTables
 from ledgerflow.sources.schemas import ACCOUNT_DIMENSION, EVENT_HISTORY, EVENT_TYPES, USER_TRANSACTIONS
-from ledgerflow.sources.store import TableStore, upsert_by_key
+from ledgerflow.sources.store import TableStore, ambiguous_keys, upsert_by_key
 
 USER_DAY = ["user_id_hashed", "transaction_date"]
 
@@ -125,7 +126,7 @@ def dimension_batch_as_written(target: DataFrame, raw: RawTables, namespace: str
     if facts["mark"] is None:
         later = F.lit(False)
     else:
-        later = F.coalesce(F.col("latest_update_ts") > F.lit(facts["mark"]).cast("timestamp_ntz"), F.lit(False))
+        later = F.coalesce(F.col("latest_update_ts") > ntz_literal(facts["mark"]), F.lit(False))
     passing = joined.where(unseen | later).drop("_known")
     hub = staging.account_hub(raw.created, namespace, load_ts)
     return dimension.finish_as_written(dimension.enrich_accounts(passing, hub), load_ts)
@@ -254,18 +255,6 @@ def refresh_dimension_lossless(
 # observed on one day's write are the next day's target facts.
 
 
-def _ambiguity_flag(target: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """``batch`` with ``_ambiguous``: its key repeats in the batch and is stored."""
-    stored = target.select(*keys).where(F.col(keys[0]).isNotNull()).distinct().withColumn("_stored", F.lit(True))
-    repeats = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    return (
-        batch.withColumn("_repeats", repeats)
-        .join(stored, keys, "left")
-        .withColumn("_ambiguous", F.coalesce(F.col("_stored"), F.lit(False)) & (F.col("_repeats") > 1))
-        .drop("_stored", "_repeats")
-    )
-
-
 def write_merge_observed(
     store: TableStore,
     table: str,
@@ -277,20 +266,14 @@ def write_merge_observed(
 ) -> tuple[bool, dict]:
     """Upsert ``batch`` into ``table`` in one write job.
 
-    Returns (committed, facts of the stored result).  An ambiguous merge is
-    written, observed and then discarded, leaving the table unchanged.
+    Returns (committed, facts of the stored result).  An ambiguous merge
+    writes nothing.
     """
-    result_obs, batch_obs = Observation("result"), Observation("batch")
-    if check_ambiguous:
-        flagged = _ambiguity_flag(target, batch, [key]).observe(
-            batch_obs, F.max(F.col("_ambiguous").cast("int")).alias("ambiguous")
-        )
-        batch = flagged.drop("_ambiguous")
-    merged = target.join(batch.select(key).distinct(), key, "left_anti").unionByName(batch.select(*target.columns))
-    version = store.overwrite(table, merged.observe(result_obs, *facts_of_result))
-    if check_ambiguous and (batch_obs.get.get("ambiguous") or 0) > 0:
-        store.discard(table, version)
+    if check_ambiguous and not ambiguous_keys(target, batch, [key]).isEmpty():
         return False, {}
+    result_obs = Observation("result")
+    merged = upsert_by_key(target, batch, [key], check_ambiguous=False)
+    store.overwrite(table, merged.observe(result_obs, *facts_of_result))
     return True, result_obs.get
 
 
@@ -348,7 +331,7 @@ def refresh_dimension_observed(store, table, raw, observed: dict, namespace="raw
     if facts["mark"] is None:
         later = F.lit(False)
     else:
-        later = F.coalesce(F.col("latest_update_ts") > F.lit(facts["mark"]).cast("timestamp_ntz"), F.lit(False))
+        later = F.coalesce(F.col("latest_update_ts") > ntz_literal(facts["mark"]), F.lit(False))
     passing = joined.where(_not_in_target("account_id_hashed", facts) | later).drop("_known")
     hub = staging.account_hub(raw.created, namespace, load_ts)
     batch = dimension.finish_as_written(dimension.enrich_accounts(passing, hub), load_ts)

@@ -9,7 +9,7 @@ re-deriving them, and a lost executor only re-runs the current step.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -188,6 +188,20 @@ def lifecycle_accounts_since(raw: RawTables, since) -> DataFrame:
     return out.where(F.col("account_id_hashed").isNotNull()).distinct()
 
 
+def _new_or_released(raw: RawTables, since) -> RawTables:
+    """Rows loaded from ``since`` on, and earlier events of accounts created since.
+
+    Such an event was in quarantine while its account was unknown.
+    """
+    new, old = raw.loaded_from(since), raw.loaded_before(since)
+    accounts = new.created.select("account_id_hashed").distinct()
+    released = {
+        name: getattr(new, name).unionByName(getattr(old, name).join(accounts, "account_id_hashed", "left_semi"))
+        for name in ("closed", "reopened")
+    }
+    return replace(new, **released)
+
+
 def lossless_refresh(wh: Warehouse, raw: RawTables, since=None, events_raw: RawTables | None = None) -> dict[str, DataFrame]:
     """Refresh history, user totals and dimension losslessly from ``raw``.
 
@@ -203,7 +217,7 @@ def lossless_refresh(wh: Warehouse, raw: RawTables, since=None, events_raw: RawT
         since = None
     # Stored history reflects every row loaded before ``since``, so only
     # later rows can carry new event keys.
-    new_rows = events_raw if since is None else events_raw.loaded_from(since)
+    new_rows = events_raw if since is None else _new_or_released(events_raw, since)
     incremental.refresh_event_history_lossless(wh.store, wh.name(HISTORY), new_rows, wh.namespace, wh.load_ts)
     history = wh.read(HISTORY, EVENT_HISTORY)
     user_tx = incremental.refresh_user_transactions_lossless(

@@ -15,6 +15,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.dates import ntz_literal
 from ledgerflow.sources.schemas import RAW_SCHEMAS
 
 
@@ -49,7 +50,7 @@ def _ts(value: dt.datetime | dt.date | str) -> Column:
         value = dt.datetime.fromisoformat(value)
     elif not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 @dataclass(frozen=True)

@@ -156,13 +156,6 @@ class TableStore:
         self._write(df, f"{self.version_path(name, version)}/{SEGMENT_PREFIX}{_fmt(0)}")
         return version
 
-    def discard(self, name: str, version: int) -> None:
-        """Remove a version this process has just written (used to undo a
-        write whose checks failed; earlier versions stay as they were)."""
-        fs, p = self._fs_path(self.version_path(name, version))
-        if fs.exists(p):
-            fs.delete(p, True)
-
     def append(self, name: str, df: DataFrame, segment: int | None = None) -> int:
         """Add ``df`` as a segment of the newest version and return its number.
 
@@ -192,7 +185,7 @@ class TableStore:
         nxt = (seq[-1] + 1) if seq else 0
         jvm = self.spark.sparkContext._jvm
         fs, tmp = self._fs_path(f"{self.table_path(name)}/_m={_fmt(nxt)}.tmp")
-        out = fs.create(tmp, False)
+        out = fs.create(tmp, True)  # a stopped attempt may have left this hidden file
         out.write(bytearray(text.encode("utf-8")))
         out.close()
         fs.mkdirs(jvm.org.apache.hadoop.fs.Path(f"{self.table_path(name)}/m={_fmt(nxt)}"))
@@ -266,6 +259,7 @@ def upsert_by_key(
 ) -> DataFrame:
     """Replace every stored row whose key matches a batch row, insert the rest.
 
+    Several stored rows with one key become as many copies of the batch row.
     Nothing is deleted.  With ``null_safe`` False, NULL keys never match, so
     batch rows with a NULL key are always inserted, as in SQL ``MERGE``.  If
     ``check_ambiguous`` is set and a stored key matches several batch rows,
@@ -274,11 +268,14 @@ def upsert_by_key(
     if check_ambiguous and ambiguous_keys(target, batch, keys).limit(1).count() > 0:
         raise MergeAmbiguityError(f"a stored row matches several batch rows on {keys}")
     batch_keys = batch.select(*keys).distinct()
-    if null_safe:
-        kept = target.join(batch_keys, _key_match(target, batch_keys, keys, True), "left_anti")
-    else:
-        kept = target.join(batch_keys, keys, "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    kept = target.join(batch_keys, _key_match(target, batch_keys, keys, null_safe), "left_anti")
+    stored = target.groupBy(*[F.col(key).alias(f"_{key}") for key in keys]).agg(F.count("*").alias("_stored"))
+    match = F.lit(True)
+    for key in keys:
+        match = match & (F.col(key).eqNullSafe(F.col(f"_{key}")) if null_safe else F.col(key) == F.col(f"_{key}"))
+    copies = F.explode(F.array_repeat(F.lit(1), F.coalesce(F.col("_stored"), F.lit(1)).cast("int")))
+    replaced = batch.join(stored, match, "left").withColumn("_copy", copies)
+    return kept.unionByName(replaced.select(*target.columns))
 
 
 def merge_into_store(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -11,9 +12,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import CLOSED, CREATED, REOPENED, TRANSACTIONS, make_raw, rows_of, ts
+from ledgerflow.functions.dates import ntz_literal
 from ledgerflow.plans import dimension, incremental, pipeline, staging
 from ledgerflow.sources.schemas import EVENT_HISTORY
-from ledgerflow.sources.store import MergeAmbiguityError, TableStore, upsert_by_key
+from ledgerflow.sources.store import MergeAmbiguityError, TableStore, _fmt, upsert_by_key
 
 
 def _store(spark) -> TableStore:
@@ -67,6 +69,49 @@ def test_history_as_written_replaces_the_account(spark):
     assert a1 == [("closed",)]
 
 
+def test_history_as_written_replaces_every_stored_row(spark):
+    store = _as_written_store(spark, make_raw(spark))
+    later = make_raw(spark, closed=CLOSED + [("a3", ts(8, 11, 9))])
+    out = incremental.refresh_event_history_as_written(store, "h", later)
+    a3 = rows_of(out.where(F.col("account_id_hashed") == "a3"), "event_type", "event_timestamp")
+    assert a3 == [("closed", ts(8, 11, 9))] * 3
+
+
+def test_literals_ignore_the_machines_time_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        row = spark.range(1).select(ntz_literal(ts(7, 1)).alias("t")).selectExpr("string(t) AS t").first()
+        raw = make_raw(spark, closed=[("a1", ts(8, 1), ts(7, 1)), ("a2", ts(8, 1), ts(7, 1, 2))])
+        loaded = raw.loaded_from(ts(7, 1, 1)).closed.select("account_id_hashed").collect()
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+    assert row.t == "2020-07-01 00:00:00" and [r[0] for r in loaded] == ["a2"]
+
+
+def test_progress_survives_a_file_left_by_a_stop(spark):
+    store = _store(spark)
+    fs, left = store._fs_path(f"{store.table_path('p')}/_m={_fmt(0)}.tmp")
+    fs.create(left, False).close()
+    store.write_text("p", "done")
+    assert store.read_text("p") == "done"
+
+
+def test_daily_run_releases_events_that_landed_before_their_account(spark):
+    created = [("b1", "v1", "retail", ts(8, 1), ts(8, 3)), ("b2", "v2", "retail", ts(8, 1), ts(8, 1))]
+    raw = make_raw(spark, created=created, closed=[("b1", ts(8, 2), ts(8, 2))], reopened=[], transactions=[])
+    stored = []
+    for days in ([3, 4], [4]):
+        wh = pipeline.warehouse_at(spark, tempfile.mkdtemp(prefix="wh-"))
+        for day in days:
+            pipeline.daily_run(wh, raw, dt.date(2020, 8, day))
+        stored.append((
+            rows_of(wh.read(pipeline.HISTORY), "unique_event_id"),
+            rows_of(wh.read(pipeline.DIM), "account_id_hashed", "account_status")))
+    assert stored[0] == stored[1] and len(stored[0][0]) == 3
+
+
 def test_history_as_written_fails_when_ambiguous(spark):
     raw = make_raw(spark)
     store = _as_written_store(spark, raw)
