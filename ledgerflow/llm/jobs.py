@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    archives, byte_pairs, fingerprints, lines, outliers, passages, repeats, slots, weak_labels,
+    archives, byte_pairs, fingerprints, language_model, lines, outliers, passages, repeats, slots, weak_labels,
 )
 from ledgerflow.llm.tables import corpus_table, stored
 from ledgerflow.session import new_run_folder
@@ -127,3 +127,12 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "text", F.xxhash64("_metadata.file_path", "_metadata.row_index").alias("row"))
     return repeats.remove_repeats(docs, ["doc_id"]).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document by a model of six sevenths of them."""
+    fold = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")), F.lit(7))
+    docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", (fold == 2).alias("held_out"))
+    trie = language_model.train(docs.where("NOT held_out"))
+    return language_model.score(docs, trie, ["doc_id", "held_out"]).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(trie[1]).cast("long").alias("train_tokens"), "base_score", "score")
