@@ -226,7 +226,7 @@ def score(docs: DataFrame, trie: tuple[list[str], int, int], keep: list[str]) ->
             before, word, sizes = _tokens(batch.column("text"), hashes)
             first, back, _ = _distinct(before, word)
             count, chance = _look_up(shards, before[first], word[first], total, distinct)
-            base = np.log10(count + 1.0) - np.log10(total + 1.0) - np.log10(distinct + 1.0)
+            base = np.log10((count + 1) / (total + distinct + 1))
             starts = np.cumsum(sizes) - sizes
             sums = [np.add.reduceat(x[back], starts) for x in ((count > 0).astype(np.int64), base, chance)]
             yield pa.RecordBatch.from_arrays(

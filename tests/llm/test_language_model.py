@@ -38,6 +38,6 @@ def test_scores_equal_definition(make_docs, prose):
     for row in lm.score(make_docs(fresh), trie, ["doc_id"]).collect():
         own = [*(fresh[row.doc_id] or "").lower().split(), None]
         assert (row.n_tokens, row.n_known) == (len(own), sum(word in words for word in own))
-        assert isclose(row.base_score, sum(log10((words[w] + 1) / (total + 1) / (distinct + 1)) for w in own), rel_tol=1e-9)
+        assert isclose(row.base_score, sum(log10((words[w] + 1) / (total + distinct + 1)) for w in own), rel_tol=1e-9)
         expected = sum(log10(chance(a, b)) for a, b in zip([None, *own], own))
         assert abs(row.score - expected) < 0.001 * len(own)
