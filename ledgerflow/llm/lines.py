@@ -234,8 +234,9 @@ def mark_repeated_lines(docs: DataFrame) -> DataFrame:
     """Add ``removed``, the positions of the repeated lines (null: none)."""
     removed = stored(repeated_lines(docs), "removed").withColumnRenamed("removed", "_removed")
     docs = docs.drop("removed")
+    # Removals grow with the documents, so both sides are shuffled at every size.
     return docs.withColumn("_document", _document()).join(
-        removed, F.col("_document") == F.col("document"), "left"
+        removed.hint("merge"), F.col("_document") == F.col("document"), "left"
     ).select(*[docs[name] for name in docs.columns], F.col("_removed").alias("removed"))
 
 
