@@ -25,7 +25,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import ntz_literal
@@ -33,7 +33,7 @@ from ledgerflow.operators.membership import known_keys
 from ledgerflow.plans import dimension, staging
 from ledgerflow.sources.readers import RawTables
 from ledgerflow.sources.schemas import ACCOUNT_DIMENSION, EVENT_HISTORY, EVENT_TYPES, USER_TRANSACTIONS
-from ledgerflow.sources.store import TableStore, ambiguous_keys, upsert_by_key
+from ledgerflow.sources.store import TableStore, upsert_by_key
 
 USER_DAY = ["user_id_hashed", "transaction_date"]
 
@@ -113,28 +113,31 @@ def refresh_user_transactions_as_written(store: TableStore, table: str, raw: Raw
     return store.read(table, schema=USER_TRANSACTIONS)
 
 
-def dimension_batch_as_written(target: DataFrame, raw: RawTables, namespace: str = "raw", load_ts=None) -> DataFrame:
-    """Account groups unseen by the target, or updated after its table-wide maximum."""
-    facts = _target_facts(target, "account_id_hashed", "latest_update_ts")
+def dimension_batch(target: DataFrame, history: DataFrame, hub: DataFrame, facts: dict, load_ts=None) -> DataFrame:
+    """Accounts of ``history`` unseen by the target, or updated after its table-wide maximum."""
     known = (
         target.select("account_id_hashed").where(F.col("account_id_hashed").isNotNull()).distinct()
         .withColumn("_known", F.lit(True))
     )
-    groups = dimension.as_written_aggregates(staging.event_history(raw, namespace, load_ts))
-    joined = groups.join(known, "account_id_hashed", "left")
+    joined = dimension.as_written_aggregates(history).join(known, "account_id_hashed", "left")
     unseen = _not_in_target("account_id_hashed", facts)
     if facts["mark"] is None:
         later = F.lit(False)
     else:
         later = F.coalesce(F.col("latest_update_ts") > ntz_literal(facts["mark"]), F.lit(False))
     passing = joined.where(unseen | later).drop("_known")
-    hub = staging.account_hub(raw.created, namespace, load_ts)
     return dimension.finish_as_written(dimension.enrich_accounts(passing, hub), load_ts)
 
 
-def refresh_dimension_as_written(store: TableStore, table: str, raw: RawTables, namespace: str = "raw", load_ts=None) -> DataFrame:
+def refresh_dimension_as_written(
+    store: TableStore, table: str, raw: RawTables, namespace: str = "raw", load_ts=None, history: DataFrame | None = None
+) -> DataFrame:
+    """Merge new and updated accounts; ``history`` defaults to that of all raw rows."""
     target = store.read(table, schema=ACCOUNT_DIMENSION)
-    batch = dimension_batch_as_written(target, raw, namespace, load_ts)
+    if history is None:
+        history = staging.event_history(raw, namespace, load_ts)
+    hub = staging.account_hub(raw.created, namespace, load_ts)
+    batch = dimension_batch(target, history, hub, dimension_facts(target), load_ts)
     merged = upsert_by_key(target, batch, ["account_id_hashed"])
     store.overwrite(table, merged)
     return store.read(table, schema=ACCOUNT_DIMENSION)
@@ -246,100 +249,31 @@ def refresh_dimension_lossless(
     return store.read(table, schema=ACCOUNT_DIMENSION)
 
 
-# ------------------------------------------- as written, one job per refresh
-#
-# A replay runs the as-written refreshes once per landing day, so the number
-# of Spark jobs per refresh decides its cost.  These variants compute the
-# target's scalar facts and the merge's ambiguity while the merged table is
-# written (``DataFrame.observe``), instead of in separate actions.  The facts
-# observed on one day's write are the next day's target facts.
-
-
-def write_merge_observed(
-    store: TableStore,
-    table: str,
-    target: DataFrame,
-    batch: DataFrame,
-    key: str,
-    facts_of_result: list,
-    check_ambiguous: bool,
-) -> tuple[bool, dict]:
-    """Upsert ``batch`` into ``table`` in one write job.
-
-    Returns (committed, facts of the stored result).  An ambiguous merge
-    writes nothing.
-    """
-    if check_ambiguous and not ambiguous_keys(target, batch, [key]).isEmpty():
-        return False, {}
-    result_obs = Observation("result")
-    merged = upsert_by_key(target, batch, [key], check_ambiguous=False)
-    store.overwrite(table, merged.observe(result_obs, *facts_of_result))
-    return True, result_obs.get
-
-
-def history_facts() -> list:
-    return [F.count(F.lit(1)).alias("n")]
-
-
-def user_tx_facts() -> list:
-    return [F.count(F.lit(1)).alias("n"), F.max(F.col("user_id_hashed").isNull().cast("int")).alias("has_null")]
-
-
-def dimension_facts() -> list:
-    return [
-        F.count(F.lit(1)).alias("n"),
-        F.max(F.col("account_id_hashed").isNull().cast("int")).alias("has_null"),
-        F.max("latest_update_ts").alias("mark"),
-    ]
+# ------------------------------------------------- as written, day by day
 
 
-def _facts(observed: dict) -> dict:
-    return {
-        "empty": (observed.get("n") or 0) == 0,
-        "has_null": bool(observed.get("has_null") or 0),
-        "mark": observed.get("mark"),
-    }
+def history_facts(history: DataFrame) -> dict:
+    """The stored maximum time of each event type (at most one entry per type)."""
+    marks = [F.max(F.when(F.col("event_type") == kind, F.col("event_timestamp"))).alias(kind) for kind in EVENT_TYPES]
+    return history.agg(*marks).first().asDict()
 
 
-def refresh_user_transactions_observed(store, table, raw, observed: dict, namespace="raw", load_ts=None):
-    """As-written user-total refresh given the target's observed facts."""
-    target = store.read(table, schema=USER_TRANSACTIONS)
-    facts = _facts(observed)
-    marks = (
-        target.where(F.col("user_id_hashed").isNotNull())
-        .groupBy("user_id_hashed")
-        .agg(F.max("transaction_date").alias("_last"))
-        .withColumn("_known", F.lit(True))
-    )
-    totals = staging.user_daily_transactions(raw.transactions, raw.created, namespace, load_ts)
-    joined = totals.join(marks, "user_id_hashed", "left")
-    later = F.coalesce(F.col("transaction_date") > F.col("_last"), F.lit(False))
-    batch = joined.where(_not_in_target("user_id_hashed", facts) | later).select(*USER_TRANSACTIONS.fieldNames())
-    return write_merge_observed(store, table, target, batch, "user_daily_transaction_id", user_tx_facts(), False)
+def later_events(events: DataFrame, marks: dict) -> DataFrame:
+    """Events later than their type's mark; a type without a mark has none."""
+    later = F.lit(False)
+    for kind, mark in marks.items():
+        if mark is not None:
+            later = later | ((F.col("event_type") == kind) & (F.col("event_timestamp") > ntz_literal(mark)))
+    return events.where(later)
 
 
-def refresh_dimension_observed(store, table, raw, observed: dict, namespace="raw", load_ts=None):
-    """As-written dimension refresh given the target's observed facts."""
-    target = store.read(table, schema=ACCOUNT_DIMENSION)
-    facts = _facts(observed)
-    known = (
-        target.select("account_id_hashed").where(F.col("account_id_hashed").isNotNull()).distinct()
-        .withColumn("_known", F.lit(True))
-    )
-    groups = dimension.as_written_aggregates(staging.event_history(raw, namespace, load_ts))
-    joined = groups.join(known, "account_id_hashed", "left")
-    if facts["mark"] is None:
-        later = F.lit(False)
-    else:
-        later = F.coalesce(F.col("latest_update_ts") > ntz_literal(facts["mark"]), F.lit(False))
-    passing = joined.where(_not_in_target("account_id_hashed", facts) | later).drop("_known")
-    hub = staging.account_hub(raw.created, namespace, load_ts)
-    batch = dimension.finish_as_written(dimension.enrich_accounts(passing, hub), load_ts)
-    return write_merge_observed(store, table, target, batch, "account_id_hashed", dimension_facts(), True)
+def dimension_facts(dim: DataFrame) -> dict:
+    return _target_facts(dim, "account_id_hashed", "latest_update_ts")
 
 
-def refresh_event_history_observed(store, table, raw, observed: dict, namespace="raw", load_ts=None):
-    """As-written history refresh in one write job."""
-    target = store.read(table, schema=EVENT_HISTORY)
-    batch = event_history_batch_as_written(target, raw, namespace, load_ts)
-    return write_merge_observed(store, table, target, batch, "account_id_hashed", history_facts(), True)
+def merge_size(target: DataFrame, batch: DataFrame, key: str) -> tuple[int, bool]:
+    """How many rows a merge takes in, and whether a stored key matches several of them."""
+    stored = target.select(F.col(key).alias("_stored")).where("_stored IS NOT NULL").distinct()
+    keys = batch.groupBy(key).agg(F.count("*").alias("n")).join(stored, F.col(key) == F.col("_stored"), "left")
+    row = keys.agg(F.sum("n").alias("rows"), F.max(F.col("_stored").isNotNull() & (F.col("n") > 1)).alias("ambiguous")).first()
+    return row["rows"] or 0, bool(row["ambiguous"])

@@ -9,13 +9,14 @@ re-deriving them, and a lost executor only re-runs the current step.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_date
-from ledgerflow.plans import dimension, incremental, metrics, quality, staging
+from ledgerflow.plans import dimension, incremental, metrics, quality, replay, staging
 from ledgerflow.sources.quarantine import split_raw
 from ledgerflow.sources.readers import RawTables
 from ledgerflow.sources.schemas import (
@@ -26,7 +27,6 @@ from ledgerflow.sources.schemas import (
     USER_TRANSACTIONS,
 )
 from ledgerflow.sources.store import (
-    MergeAmbiguityError,
     TableStore,
     publish_view,
     table_name,
@@ -145,10 +145,8 @@ def stored_relations(wh: Warehouse, raw: RawTables, end_date=metrics.DEFAULT_END
 def active_users_refresh(wh: Warehouse, raw: RawTables, first_end, second_end) -> DataFrame:
     """Store the as-written metric for ``first_end``, then merge ``second_end``'s by date."""
     rel = stored_relations(wh, raw, first_end)
-    for end in (first_end, second_end):
-        rows = metrics.active_users_7d(rel[USER_TX], rel[DIM], rel[HISTORY], end, load_ts=wh.load_ts)
-        merge_by_date(wh, FACT, rows, ACTIVE_USERS)
-    return wh.read(FACT, ACTIVE_USERS)
+    rows = metrics.active_users_7d(rel[USER_TX], rel[DIM], rel[HISTORY], second_end, load_ts=wh.load_ts)
+    return merge_by_date(wh, FACT, rows, ACTIVE_USERS)
 
 
 def active_users_backfill(wh: Warehouse, raw: RawTables, start=metrics.SPAN_START, end=metrics.SPAN_END) -> DataFrame:
@@ -296,112 +294,135 @@ def load_days(raw: RawTables) -> list[dt.date]:
     return [r["d"] for r in rows]
 
 
-def replay_lossless(wh: Warehouse, raw: RawTables, chunk_days: int = 30) -> DataFrame:
+#: Before every landing day.
+NO_DAY = dt.date(1970, 1, 1)
+
+
+def _days_after(raw: RawTables, last: dt.date | None) -> tuple[list[dt.date], RawTables]:
+    """Landing days after ``last``, and every row that lands up to the last of them."""
+    days = [day for day in load_days(raw) if last is None or day > last]
+    return days, raw.loaded_before((days[-1] if days else last or NO_DAY) + dt.timedelta(days=1))
+
+
+CHANGELOG_KEYS = {HISTORY: ["unique_event_id"], USER_TX: ["user_id_hashed", "transaction_date"], DIM: ["account_id_hashed"]}
+
+
+def replayed_state(wh: Warehouse, relation: str, day: dt.date | None = None) -> DataFrame:
+    """A relation after the replayed landing day ``day`` (the last one by default)."""
+    runs = json.loads(wh.store.read_text(wh.name(PROGRESS)))
+    changes, after = None, NO_DAY
+    for run in runs:
+        upto = dt.date.fromisoformat(run["last_day"])
+        part = wh.store.read(wh.name(f"{relation}_changelog"), run["versions"][relation]).where(
+            (F.col(replay.DAY) > F.lit(after)) & (F.col(replay.DAY) <= F.lit(upto)))
+        changes, after = part if changes is None else changes.unionByName(part), upto
+    return replay.state_as_of(changes, CHANGELOG_KEYS[relation], day)
+
+
+def replay_lossless(wh: Warehouse, raw: RawTables, stop_after: int | None = None) -> DataFrame:
     """Replay landing days in order as changelogs; return the final dimension.
 
-    Each chunk of ``chunk_days`` landing days computes, from the rows landed
-    by its last day, the changelog rows that take effect within it, appends
-    them to the history, user-total and dimension changelogs, and records
-    its last day.  A restarted replay continues after the recorded day.
-    The state of any day is ``replay.state_as_of`` of the changelogs; after
-    the last day it equals a full rebuild.
+    One pass tags every change of the history, the user totals and the
+    dimension with the landing day on which it takes effect.  Then each day is
+    committed on its own: one small record names the day and the changelog
+    versions it belongs to, so the three relations always move together.  A
+    stopped replay continues after the last recorded day; versions that no
+    record names are never read.  After the last day each relation is also
+    stored as a table, equal to a full rebuild.  ``stop_after`` ends the run
+    after that many days, as a scheduler with a time limit would.
     """
-    from ledgerflow.plans import replay
-
-    logs = {HISTORY: ["unique_event_id"], USER_TX: ["user_id_hashed", "transaction_date"], DIM: ["account_id_hashed"]}
     done = wh.store.read_text(wh.name(PROGRESS))
-    last = dt.date.fromisoformat(done) if done else None
-    days = [d for d in load_days(raw) if last is None or d > last]
-    for i in range(0, len(days), chunk_days):
-        first, end = days[i], days[min(i + chunk_days, len(days)) - 1]
-        landed = raw.loaded_before(end + dt.timedelta(days=1))
+    runs = json.loads(done) if done else []
+    days, landed = _days_after(raw, dt.date.fromisoformat(runs[-1]["last_day"]) if runs else None)
+    if days or not runs:
         history = replay.history_changelog(landed, wh.namespace, wh.load_ts)
-        in_chunk = F.col(replay.DAY).between(F.lit(first), F.lit(end))
         changes = {
             HISTORY: history,
             USER_TX: replay.user_totals_changelog(landed, wh.namespace, wh.load_ts),
             DIM: replay.dimension_changelog(history, landed.created, wh.load_ts),
         }
-        for relation, log in changes.items():
-            wh.store.append(wh.name(f"{relation}_changelog"), log.where(in_chunk))
-        wh.store.write_text(wh.name(PROGRESS), end.isoformat())
-    return replay.state_as_of(wh.read(f"{DIM}_changelog"), logs[DIM])
-
-
-def replay_lossless_stepwise(wh: Warehouse, raw: RawTables) -> DataFrame:
-    """Replay landing days one at a time through the lossless refreshes.
-
-    After each day the stored tables are committed and the day is recorded;
-    a restarted replay continues after the last recorded day and ends in
-    the same state as an uninterrupted one (a full rebuild's state).
-    """
-    done = wh.store.read_text(wh.name(PROGRESS))
-    last = dt.date.fromisoformat(done) if done else None
-    for day in load_days(raw):
-        if last is not None and day <= last:
-            continue
-        nxt = day + dt.timedelta(days=1)
-        since = dt.datetime.combine(day, dt.time()) if last is not None else None
-        lossless_refresh(wh, raw.loaded_before(nxt), since)
-        wh.store.write_text(wh.name(PROGRESS), day.isoformat())
-        last = day
-    return wh.read(DIM, ACCOUNT_DIMENSION)
+        new = F.col(replay.DAY) > F.lit(dt.date.fromisoformat(runs[-1]["last_day"]) if runs else NO_DAY)
+        runs.append({"versions": {
+            relation: wh.store.overwrite(wh.name(f"{relation}_changelog"), log.where(new)) for relation, log in changes.items()}})
+        for day in days[:stop_after] or [NO_DAY]:
+            runs[-1]["last_day"] = day.isoformat()
+            wh.store.write_text(wh.name(PROGRESS), json.dumps(runs), number=day.toordinal())
+    if stop_after is None or stop_after >= len(days):
+        for relation, schema in ((HISTORY, EVENT_HISTORY), (USER_TX, USER_TRANSACTIONS), (DIM, ACCOUNT_DIMENSION)):
+            wh.overwrite(relation, replayed_state(wh, relation).select(*schema.fieldNames()))
+        return wh.read(DIM, ACCOUNT_DIMENSION)
+    return replayed_state(wh, DIM)
 
 
 def replay_as_written(wh: Warehouse, raw: RawTables) -> DataFrame:
     """Replay landing days in order through the as-written refreshes.
 
-    The first day builds the tables in full; each later day runs the three
-    as-written refreshes over the rows landed so far.  The three refreshes
-    of one day read only the landed rows and their own stored table, so they
-    run as concurrent Spark jobs.  A refresh whose merge is ambiguous fails
-    for that day and leaves its table unchanged, as the as-written merge
-    does; failures are kept in a ``replay_failures`` table.  The last
-    completed day is recorded, so a stopped replay resumes after it.  The
-    merges depend on the order of days, so the days themselves run one
-    after another.
-    """
-    from concurrent.futures import ThreadPoolExecutor
+    The first day builds the tables in full.  Each later day merges new events
+    into the history, then refreshes the dimension from the stored history.
+    A day writes its own version of a table from the version before, so a day
+    repeated after a stop gives the same tables.
 
+    An ambiguous merge leaves its table unchanged.  For the history, the same
+    rows then meet the same marks on every later day, so it never changes again,
+    nor does the dimension built from it: the replay of both ends there and the
+    day is kept as ``replay_stopped``.  User totals depend on landing days only
+    and come from one pass over their changelog.
+    """
+    days, landed = _days_after(raw, None)
+    totals = replay.user_totals_changelog(landed, wh.namespace, wh.load_ts)
+    wh.overwrite(USER_TX, replay.totals_as_written(stored_once(wh, "landed_totals", totals)))
+    events = stored_once(wh, "landed_events", replay.landed_events(landed, wh.namespace, wh.load_ts))
+    owners = stored_once(wh, "landed_owners", replay.landed_owners(landed.created))
     progress = wh.name("_as_written_last_day")
     done = wh.store.read_text(progress)
     last = dt.date.fromisoformat(done) if done else None
-    failures = []
-    steps = {
-        HISTORY: (incremental.refresh_event_history_observed, incremental.history_facts),
-        USER_TX: (incremental.refresh_user_transactions_observed, incremental.user_tx_facts),
-        DIM: (incremental.refresh_dimension_observed, incremental.dimension_facts),
-    }
-    observed: dict[str, dict] = {}
-
-    def facts_of(relation: str) -> dict:
-        if relation not in observed:
-            observed[relation] = wh.read(relation).agg(*steps[relation][1]()).first().asDict()
-        return observed[relation]
-
-    def run(relation: str, landed: RawTables, day: dt.date):
-        refresh = steps[relation][0]
-        committed, facts = refresh(wh.store, wh.name(relation), landed, facts_of(relation), wh.namespace, wh.load_ts)
-        if committed:
-            observed[relation] = facts
-            return None
-        return (day, relation)
-
-    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
-        for day in load_days(raw):
-            if last is not None and day <= last:
-                continue
-            landed = raw.loaded_before(day + dt.timedelta(days=1))
-            if last is None:
-                history = wh.overwrite(HISTORY, staging.event_history(landed, wh.namespace, wh.load_ts), EVENT_HISTORY)
-                wh.overwrite(USER_TX, staging.user_daily_transactions(landed.transactions, landed.created, wh.namespace, wh.load_ts))
-                wh.overwrite(DIM, dimension.account_dimension(history, staging.account_hub(landed.created), wh.load_ts))
-            else:
-                # The three refreshes of a day read only the landed rows and
-                # their own table, so they run as concurrent jobs.
-                failures += [f for f in pool.map(lambda r: run(r, landed, day), list(steps)) if f]
-            wh.store.write_text(progress, day.isoformat())
-            last = day
-    if failures:
-        wh.store.append(wh.name("replay_failures"), wh.spark.createDataFrame(failures, "load_day date, relation string"))
+    if wh.store.read_text(wh.name("replay_stopped")):
+        days = []
+
+    def before(relation: str, version: int) -> DataFrame:
+        newest = max(v for v in wh.store.versions(wh.name(relation)) if v < version)
+        return wh.store.read(wh.name(relation), newest)
+
+    history_facts = dimension_facts = None
+    history = dim = None
+    for version, day in enumerate(days):
+        if last is not None and day <= last:
+            continue
+        known = F.col(replay.DAY) <= F.lit(day)
+        hub = owners.where(known)
+        if version == 0:
+            wh.store.overwrite(wh.name(HISTORY), events.where(known).select(*EVENT_HISTORY.fieldNames()), 0)
+            history = wh.store.read(wh.name(HISTORY), 0)
+            wh.store.overwrite(wh.name(DIM), dimension.account_dimension(history, hub, wh.load_ts), 0)
+            dim = wh.store.read(wh.name(DIM), 0)
+        else:
+            if history is None:
+                history, dim = before(HISTORY, version), before(DIM, version)
+            history_facts = history_facts or incremental.history_facts(history)
+            dimension_facts = dimension_facts or incremental.dimension_facts(dim)
+            batch = incremental.later_events(events.where(known), history_facts).select(*EVENT_HISTORY.fieldNames())
+            rows, ambiguous = incremental.merge_size(history, batch, "account_id_hashed")
+            if ambiguous:
+                wh.store.write_text(wh.name("replay_stopped"), day.isoformat())
+                break
+            if rows:
+                merged = upsert_by_key(history, batch, ["account_id_hashed"], check_ambiguous=False)
+                wh.store.overwrite(wh.name(HISTORY), merged, version)
+                history, history_facts = wh.store.read(wh.name(HISTORY), version), None
+                batch = incremental.dimension_batch(dim, history, hub, dimension_facts, wh.load_ts)
+                rows, ambiguous = incremental.merge_size(dim, batch, "account_id_hashed")
+                if rows and not ambiguous:
+                    merged = upsert_by_key(dim, batch, ["account_id_hashed"], check_ambiguous=False)
+                    wh.store.overwrite(wh.name(DIM), merged, version)
+                    dim, dimension_facts = wh.store.read(wh.name(DIM), version), None
+        wh.store.write_text(progress, day.isoformat(), number=day.toordinal())
+    if not wh.exists(DIM):  # nothing ever landed
+        wh.overwrite(HISTORY, events.select(*EVENT_HISTORY.fieldNames()))
+        wh.overwrite(DIM, dimension.account_dimension(wh.read(HISTORY), owners, wh.load_ts))
     return wh.read(DIM, ACCOUNT_DIMENSION)
+
+
+def stored_once(wh: Warehouse, relation: str, df: DataFrame) -> DataFrame:
+    """``df`` written as a new version of ``relation`` and read back."""
+    version = wh.store.overwrite(wh.name(relation), df)
+    return wh.store.read(wh.name(relation), version, df.schema)

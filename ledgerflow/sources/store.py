@@ -173,15 +173,16 @@ class TableStore:
         self._write(df, f"{self.version_path(name, version)}/{SEGMENT_PREFIX}{_fmt(segment)}")
         return segment
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_text(self, name: str, text: str, number: int | None = None) -> None:
         """Record a small text value (such as a progress marker).
 
         Each value is a new numbered file below ``<root>/<name>``; nothing is
         overwritten or deleted, and readers take the highest number.  A file
         appears only once fully written, because it is written under a hidden
-        name first and then renamed.
+        name first and then renamed.  A caller whose values are numbered
+        already (by day, say) gives the ``number`` and saves the listing.
         """
-        seq = self._children(self.table_path(name), "m=")
+        seq = self._children(self.table_path(name), "m=") if number is None else [number - 1]
         nxt = (seq[-1] + 1) if seq else 0
         jvm = self.spark.sparkContext._jvm
         fs, tmp = self._fs_path(f"{self.table_path(name)}/_m={_fmt(nxt)}.tmp")
@@ -276,18 +277,3 @@ def upsert_by_key(
     copies = F.explode(F.array_repeat(F.lit(1), F.coalesce(F.col("_stored"), F.lit(1)).cast("int")))
     replaced = batch.join(stored, match, "left").withColumn("_copy", copies)
     return kept.unionByName(replaced.select(*target.columns))
-
-
-def merge_into_store(
-    store: TableStore,
-    name: str,
-    batch: DataFrame,
-    keys: list[str],
-    null_safe: bool = False,
-    check_ambiguous: bool = True,
-) -> DataFrame:
-    """Upsert ``batch`` into stored table ``name`` as a new version; return it."""
-    target = store.read(name)
-    merged = upsert_by_key(target, batch, keys, null_safe, check_ambiguous)
-    store.overwrite(name, merged)
-    return store.read(name)

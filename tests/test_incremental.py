@@ -193,15 +193,32 @@ def test_lossless_history_is_idempotent(spark):
     assert store.read("h", schema=EVENT_HISTORY).count() == 15
 
 
+def _stop(*args, **kwargs):
+    raise InterruptedError
+
+
 def test_replay_lossless_restarts(spark):
     raw = _spread_raw(spark)
     wh = pipeline.warehouse_at(spark, tempfile.mkdtemp(prefix="wh-"))
-    # A first replay over the rows landed so far, then a restart over all.
+    # A first replay over the rows landed so far, one that stops early, one that
+    # stops after writing changes but before recording a day, then a restart.
     pipeline.replay_lossless(wh, raw.loaded_before(dt.datetime(2020, 8, 3)))
+    pipeline.replay_lossless(wh, raw, stop_after=1)
+    record, wh.store.write_text = wh.store.write_text, _stop
+    with pytest.raises(InterruptedError):
+        pipeline.replay_lossless(wh, raw)
+    wh.store.write_text = record
     final = pipeline.replay_lossless(wh, raw)
     full_hist = staging.event_history_unique(raw)
     expected = dimension.account_dimension_current(full_hist, staging.account_hub(raw.created))
+    totals = staging.user_daily_transactions(raw.transactions, raw.created)
     assert rows_of(_no_meta(final)) == rows_of(_no_meta(expected))
+    assert rows_of(_no_meta(wh.read(pipeline.HISTORY))) == rows_of(_no_meta(full_hist))
+    assert rows_of(_no_meta(wh.read(pipeline.USER_TX))) == rows_of(_no_meta(totals))
+    # The state of an earlier day stays readable.
+    early = raw.loaded_before(dt.datetime(2020, 8, 3))
+    totals = staging.user_daily_transactions(early.transactions, early.created)
+    assert rows_of(_no_meta(pipeline.replayed_state(wh, pipeline.USER_TX, dt.date(2020, 8, 2)))) == rows_of(_no_meta(totals))
 
 
 def test_daily_run_matches_documented_metric(spark):
@@ -224,33 +241,6 @@ def test_daily_run_matches_documented_metric(spark):
     assert rows_of(_no_meta(again)) == rows_of(_no_meta(expected))
 
 
-def test_observed_refresh_discards_ambiguous_merge(spark):
-    raw = make_raw(spark)
-    store = _as_written_store(spark, raw)
-    before = store.latest("h")
-    later = make_raw(spark, closed=CLOSED + [("a1", ts(8, 11, 9))], reopened=REOPENED + [("a1", ts(8, 11, 10))])
-    committed, facts = incremental.refresh_event_history_observed(store, "h", later, {"n": 15})
-    assert not committed and facts == {}
-    assert store.latest("h") == before and store.read("h").count() == 15
-    ok = make_raw(spark, closed=CLOSED + [("a1", ts(8, 11, 9))])
-    committed, facts = incremental.refresh_event_history_observed(store, "h", ok, {"n": 15})
-    assert committed and facts == {"n": 15}
-
-
-def test_observed_dimension_refresh_matches_plain(spark):
-    raw = make_raw(spark)
-    hub = staging.account_hub(raw.created)
-    later = make_raw(spark, created=CREATED + [("a9", "u8", "retail", ts(8, 12))], closed=CLOSED + [("a3", ts(8, 11))])
-    plain, observed = _store(spark), _store(spark)
-    for s in (plain, observed):
-        s.overwrite("d", dimension.account_dimension(staging.event_history(raw), hub))
-    incremental.refresh_dimension_as_written(plain, "d", later)
-    facts = observed.read("d").agg(*incremental.dimension_facts()).first().asDict()
-    committed, _ = incremental.refresh_dimension_observed(observed, "d", later, facts)
-    assert committed
-    assert rows_of(_no_meta(plain.read("d"))) == rows_of(_no_meta(observed.read("d")))
-
-
 def test_replay_as_written_matches_plain_loop(spark):
     raw = _spread_raw(spark)
     wh = pipeline.warehouse_at(spark, tempfile.mkdtemp(prefix="wh-"))
@@ -268,8 +258,9 @@ def test_replay_as_written_matches_plain_loop(spark):
             (pipeline.USER_TX, incremental.refresh_user_transactions_as_written),
             (pipeline.DIM, incremental.refresh_dimension_as_written),
         ):
+            more = {"history": plain.read(pipeline.HISTORY)} if rel == pipeline.DIM else {}
             try:
-                refresh(plain.store, plain.name(rel), landed)
+                refresh(plain.store, plain.name(rel), landed, **more)
             except MergeAmbiguityError:
                 pass
     for rel in (pipeline.HISTORY, pipeline.USER_TX, pipeline.DIM):
