@@ -254,8 +254,7 @@ def refresh_dimension_lossless(
 
 def history_facts(history: DataFrame) -> dict:
     """The stored maximum time of each event type (at most one entry per type)."""
-    marks = [F.max(F.when(F.col("event_type") == kind, F.col("event_timestamp"))).alias(kind) for kind in EVENT_TYPES]
-    return history.agg(*marks).first().asDict()
+    return history.agg(*[mark.alias(kind) for kind, mark in marks_of(history.columns).items()]).first().asDict()
 
 
 def later_events(events: DataFrame, marks: dict) -> DataFrame:
@@ -271,9 +270,32 @@ def dimension_facts(dim: DataFrame) -> dict:
     return _target_facts(dim, "account_id_hashed", "latest_update_ts")
 
 
-def merge_size(target: DataFrame, batch: DataFrame, key: str) -> tuple[int, bool]:
-    """How many rows a merge takes in, and whether a stored key matches several of them."""
+def marks_of(relation_columns: list[str]) -> dict:
+    """Maxima that decide which rows the next refresh loads, by name."""
+    if "event_type" in relation_columns:
+        return {kind: F.max(F.when(F.col("event_type") == kind, F.col("event_timestamp"))) for kind in EVENT_TYPES}
+    return {"mark": F.max("latest_update_ts"), "has_null": F.max(F.col("account_id_hashed").isNull())}
+
+
+def inspect_merge(target: DataFrame, batch: DataFrame, key: str) -> dict:
+    """What a merge would do, in one job.
+
+    ``rows`` of the batch, whether any stored key is ``matched``, whether one
+    matches several rows (``ambiguous``), and the batch's own marks.
+    """
+    marks = marks_of(batch.columns)
     stored = target.select(F.col(key).alias("_stored")).where("_stored IS NOT NULL").distinct()
-    keys = batch.groupBy(key).agg(F.count("*").alias("n")).join(stored, F.col(key) == F.col("_stored"), "left")
-    row = keys.agg(F.sum("n").alias("rows"), F.max(F.col("_stored").isNotNull() & (F.col("n") > 1)).alias("ambiguous")).first()
-    return row["rows"] or 0, bool(row["ambiguous"])
+    keys = batch.groupBy(key).agg(F.count("*").alias("rows"), *[mark.alias(name) for name, mark in marks.items()])
+    matched = F.col("_stored").isNotNull()
+    found = keys.join(stored, F.col(key) == F.col("_stored"), "left").agg(
+        F.coalesce(F.sum("rows"), F.lit(0)).alias("rows"), F.coalesce(F.max(matched), F.lit(False)).alias("matched"),
+        F.coalesce(F.max(matched & (F.col("rows") > 1)), F.lit(False)).alias("ambiguous"), *[F.max(name).alias(name) for name in marks])
+    return found.first().asDict()
+
+
+def raised(marks: dict, new: dict) -> dict:
+    """Marks after rows with the marks ``new`` were only added."""
+    def higher(old, value):
+        return value if old is None else old if value is None else max(old, value)
+
+    return {name: False if name == "empty" else higher(old, new[name]) for name, old in marks.items()}

@@ -354,6 +354,19 @@ def replay_lossless(wh: Warehouse, raw: RawTables, stop_after: int | None = None
     return replayed_state(wh, DIM)
 
 
+def _merge_day(wh: Warehouse, relation: str, target: DataFrame, batch: DataFrame, merge: dict, facts: dict, version: int):
+    """Store one day's merge as ``version``; the table, and its facts unless rows were replaced.
+
+    Most days only bring new accounts, which are added without a join.
+    """
+    if merge["matched"]:
+        merged, facts = upsert_by_key(target, batch, ["account_id_hashed"], check_ambiguous=False), None
+    else:
+        merged, facts = target.unionByName(batch), incremental.raised(facts, merge)
+    wh.store.overwrite(wh.name(relation), merged, version)
+    return wh.store.read(wh.name(relation), version, target.schema), facts
+
+
 def replay_as_written(wh: Warehouse, raw: RawTables) -> DataFrame:
     """Replay landing days in order through the as-written refreshes.
 
@@ -401,20 +414,16 @@ def replay_as_written(wh: Warehouse, raw: RawTables) -> DataFrame:
             history_facts = history_facts or incremental.history_facts(history)
             dimension_facts = dimension_facts or incremental.dimension_facts(dim)
             batch = incremental.later_events(events.where(known), history_facts).select(*EVENT_HISTORY.fieldNames())
-            rows, ambiguous = incremental.merge_size(history, batch, "account_id_hashed")
-            if ambiguous:
+            merge = incremental.inspect_merge(history, batch, "account_id_hashed")
+            if merge["ambiguous"]:
                 wh.store.write_text(wh.name("replay_stopped"), day.isoformat())
                 break
-            if rows:
-                merged = upsert_by_key(history, batch, ["account_id_hashed"], check_ambiguous=False)
-                wh.store.overwrite(wh.name(HISTORY), merged, version)
-                history, history_facts = wh.store.read(wh.name(HISTORY), version), None
+            if merge["rows"]:
+                history, history_facts = _merge_day(wh, HISTORY, history, batch, merge, history_facts, version)
                 batch = incremental.dimension_batch(dim, history, hub, dimension_facts, wh.load_ts)
-                rows, ambiguous = incremental.merge_size(dim, batch, "account_id_hashed")
-                if rows and not ambiguous:
-                    merged = upsert_by_key(dim, batch, ["account_id_hashed"], check_ambiguous=False)
-                    wh.store.overwrite(wh.name(DIM), merged, version)
-                    dim, dimension_facts = wh.store.read(wh.name(DIM), version), None
+                merge = incremental.inspect_merge(dim, batch, "account_id_hashed")
+                if merge["rows"] and not merge["ambiguous"]:
+                    dim, dimension_facts = _merge_day(wh, DIM, dim, batch, merge, dimension_facts, version)
         wh.store.write_text(progress, day.isoformat(), number=day.toordinal())
     if not wh.exists(DIM):  # nothing ever landed
         wh.overwrite(HISTORY, events.select(*EVENT_HISTORY.fieldNames()))
