@@ -5,15 +5,17 @@ probability of a word after another interpolates discounted pair counts with wor
 counts; pairs seen once only add to the weight of the word counts, so the
 probabilities after any word still sum to one.
 
-Spark builds the trie in shards by the hash of the preceding word.  In a shard,
+Spark builds the trie in shards by the hash of the preceding word; their number
+grows with the corpus.  In a shard,
 
-- the first level holds the preceding words and, as an Elias-Fano sequence, where
-  the successors of each begin;
+- the first level holds the words, their counts and, as an Elias-Fano sequence,
+  where the successors of each begin;
 - the second level holds the successors, searched within their word's range, and
   their probabilities quantised to 16 bits.
 
-The shards are files that every executor fetches.  A worker maps their arrays
-into memory from an unnamed temporary file, so they take no room in its heap.
+The shards lie in files on the shared storage.  Python workers map them into
+memory in place where that storage is mounted; from other stores every executor
+fetches the files first.
 
 A null text counts as empty: it is one end token.
 """
@@ -21,13 +23,12 @@ A null text counts as empty: it is one end token.
 from __future__ import annotations
 
 import os
-import tempfile
 from collections.abc import Iterator
 from functools import lru_cache
+from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -35,10 +36,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.tables import stored
+from ledgerflow.session import new_run_folder
 
 DISCOUNT = 0.75
 MIN_PAIRS = 2
-SHARDS = 8
+#: Training tokens for each shard of the trie.
+SHARD_TOKENS = 8_000_000
 #: Range and steps of quantised base-10 logarithms.
 LOWEST, STEPS = -16.0, 65_535
 MEMO_WORDS = 400_000
@@ -110,77 +113,84 @@ def _quantise(logs: np.ndarray) -> np.ndarray:
     return np.rint(np.clip(logs, LOWEST, 0) / LOWEST * STEPS).astype(np.uint16)
 
 
-ARRAYS = {"words": np.uint64, "counts": np.int64, "contexts": np.uint64, "weights": np.uint16, "low_bits": np.int64,
-          "low": np.uint32, "high": np.uint64, "ones": np.int64, "successors": np.uint64, "chances": np.uint16}
-
-
-def _build(total: int, distinct: int):
-    """One shard's levels from its rows ``before`` (null: word counts), ``word``, ``n``, ``alone``, ``word_n``."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [batch for batch in batches if batch.num_rows]
-        table = pa.Table.from_batches(parts) if parts else None
-        if table is None:
-            return
-        shard = table.column("shard")[0].as_py()
-        single = np.asarray(table.column("kind")) == 0
-        column = lambda name, rows, kind=np.int64: np.asarray(table.column(name))[rows].view(kind)
-        order = np.argsort(column("word", single, np.uint64))
-        out = {"words": column("word", single, np.uint64)[order], "counts": column("n", single)[order]}
-        before, word, n, follow = (column("before", ~single, np.uint64), column("word", ~single, np.uint64),
-                                   column("n", ~single), column("follow", ~single))
-        order = np.lexsort((word, before))
-        before, word, n, follow = before[order], word[order], n[order], follow[order]
-        first = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]])) if len(before) else np.empty(0, int)
-        size = np.diff([*first, len(before)])
-        own = (n - DISCOUNT) / follow
-        left = 1 - np.add.reduceat(own, first) if len(first) else np.empty(0)
-        word_n = column("word_n", ~single)[order]
-        chance = own + np.repeat(left, size) * (word_n + 1) / (total + distinct + 1)
-        out |= {"contexts": before[first], "weights": _quantise(np.log10(np.maximum(left, 1e-16))), "successors": word,
-                "chances": _quantise(np.log10(chance)), **elias_fano(np.append(first, len(before)).astype(np.int64))}
-        yield pa.RecordBatch.from_pydict({"shard": pa.array([shard], pa.int32()), **{name: [out[name].astype(kind).tobytes()] for name, kind in ARRAYS.items()}})
-
-    return run
-
-
-def train(docs: DataFrame) -> tuple[list[str], int, int]:
-    """Build the trie; returns its files, the number of tokens and of distinct ones."""
+ARRAYS = {"words": np.uint64, "counts": np.int64, "low_bits": np.int64, "low": np.uint32, "high": np.uint64,
+          "ones": np.int64, "successors": np.uint64, "weights": np.uint16, "chances": np.uint16}
+
+
+def _levels(table: pa.Table) -> pa.Table:
+    """One shard's levels from its words (``word``, ``n``) and pairs (also ``before``)."""
+    column = lambda rows, name, kind=np.int64: rows.column(name).to_numpy().view(kind)
+    single = table.filter(table.column("before").is_null())
+    order = np.argsort(column(single, "word", np.uint64))
+    words, counts = column(single, "word", np.uint64)[order], column(single, "n")[order]
+    pairs = table.filter(table.column("before").is_valid())
+    order = np.lexsort((column(pairs, "word", np.uint64), column(pairs, "before", np.uint64)))
+    owner = np.searchsorted(words, column(pairs, "before", np.uint64)[order])
+    # Every token follows another one, so a word's count is also its count as a predecessor.
+    own = (column(pairs, "n")[order] - DISCOUNT) / counts[owner]
+    left = 1 - np.bincount(owner, own, len(words))
+    levels = {
+        "words": words, "counts": counts, **elias_fano(np.searchsorted(owner, np.arange(len(words) + 1))),
+        "successors": column(pairs, "word", np.uint64)[order],
+        "weights": _quantise(np.log10(np.maximum(left, 1e-16))), "chances": _quantise(np.log10(own))}
+    return pa.table({"levels": [_pack([levels[name].astype(kind) for name, kind in ARRAYS.items()])]})
+
+
+def _pack(arrays: list[np.ndarray]) -> bytes:
+    """The arrays' lengths in bytes, then the arrays, each from a multiple of eight.
+
+    With the line end that follows in the file, the next shard starts at one too.
+    """
+    sizes = np.array([array.nbytes for array in arrays], np.int64)
+    return b"".join([sizes.tobytes(), *(array.tobytes() + bytes(-array.nbytes % 8) for array in arrays), bytes(7)])
+
+
+def _unpack(data: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
+    """The levels of each shard in a file, as views of its bytes."""
+    at = 0
+    while at < len(data):
+        sizes = data[at : at + 8 * len(ARRAYS)].view(np.int64)
+        at += 8 * len(ARRAYS)
+        levels = {}
+        for (name, kind), size in zip(ARRAYS.items(), sizes.tolist()):
+            levels[name] = data[at : at + size].view(kind)
+            at += size + -size % 8
+        yield levels
+        at += 8
+
+
+def train(docs: DataFrame) -> tuple[list[str], int, int, int]:
+    """Build the trie; returns its files, and how many tokens, distinct tokens and shards it has."""
     words = stored(count_words(docs, pairs=False), "words")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    pairs = stored(count_words(docs, pairs=True).where(F.col("n") >= MIN_PAIRS), "pairs")
-    # Every token but the last of all is followed by one, so a word's count is its count as a predecessor.
-    follow = words.select(F.col("word").alias("before"), F.col("n").alias("follow"))
-    pairs = pairs.join(follow, "before").join(words.withColumnRenamed("n", "word_n"), "word")
-    shard = lambda name: F.pmod(F.col(name), F.lit(SHARDS)).cast("int").alias("shard")
-    none = F.lit(0).cast("long")
-    rows = words.select(shard("word"), F.lit(0).alias("kind"), none.alias("before"), "word", "n", none.alias("follow"), none.alias("word_n"))
-    rows = rows.unionByName(pairs.select(shard("before"), F.lit(1).alias("kind"), "before", "word", "n", "follow", "word_n"))
-    schema = T.StructType([T.StructField("shard", T.IntegerType()), *(T.StructField(x, T.BinaryType()) for x in ARRAYS)])
-    levels = stored(rows.groupBy("shard").applyInArrow(_one_shard(total, distinct), schema), "trie")
-    return sorted(levels.inputFiles()), total, distinct
+    shards = 1 + total // SHARD_TOKENS
+    pairs = count_words(docs, pairs=True).where(F.col("n") >= MIN_PAIRS)
+    rows = words.select(F.lit(None).cast("long").alias("before"), "word", "n").unionByName(pairs)
+    folder = new_run_folder(docs.sparkSession, "trie")
+    (
+        rows.groupBy(F.pmod(F.coalesce("before", "word"), F.lit(shards)).alias("shard"))
+        .applyInArrow(_levels, "levels binary").select(F.col("levels").cast("string"))
+        .write.option("compression", "none").text(folder)
+    )
+    return sorted(docs.sparkSession.read.text(folder).inputFiles()), total, distinct, shards
 
 
-def _one_shard(total: int, distinct: int):
-    build = _build(total, distinct)
-    return lambda table: pa.Table.from_batches(list(build(iter(table.combine_chunks().to_batches()))))
+@lru_cache(maxsize=1)
+def _load(files: tuple[str, ...], shards: int) -> dict[int, dict[str, np.ndarray]]:
+    """Map the levels of all shards into memory, from full paths or names of fetched files."""
+    found = {}
+    for file in files:
+        path = file if os.path.isabs(file) else SparkFiles.get(file)
+        if os.path.getsize(path):
+            for levels in _unpack(np.memmap(path, np.uint8, "r")):
+                found[int(levels["words"][:1].view(np.int64)[0]) % shards] = levels
+    return found
 
 
-@lru_cache(maxsize=1)
-def _load(names: tuple[str, ...]) -> dict[int, dict[str, np.ndarray]]:
-    """Map the levels of all shards into memory."""
-    shards = {}
-    for name in names:
-        for batch in pq.ParquetFile(SparkFiles.get(name)).iter_batches(batch_size=1):
-            own = {}
-            for key, kind in ARRAYS.items():
-                data = batch.column(key)[0].as_buffer()
-                with tempfile.TemporaryFile() as file:  # the mapping keeps the unnamed file alive
-                    file.write(data or b"\0" * 8)
-                    file.flush()
-                    own[key] = np.memmap(file, kind, "r")[: len(data) // np.dtype(kind).itemsize]
-            shards[batch.column("shard")[0].as_py()] = own
-    return shards
+def _mounted(file: str) -> str | None:
+    """The path of a file that every machine can open, if its store is mounted."""
+    url = urlparse(file)
+    return unquote(url.path) if url.scheme in ("", "file") else None
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,44 +198,46 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, (at < len(keys)) & (keys[np.minimum(at, len(keys) - 1)] == wanted) if len(keys) else np.zeros(len(wanted), bool)
 
 
-def _look_up(shards, before: np.ndarray, word: np.ndarray, total: int, distinct: int) -> tuple[np.ndarray, np.ndarray]:
+def _look_up(trie, before: np.ndarray, word: np.ndarray, total: int, distinct: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
     """Count of each word and base-10 log probability after the word before it."""
-    count, weight, chance = np.zeros(len(word), np.int64), np.zeros(len(word)), np.full(len(word), np.nan)
-    for number, levels in shards.items():
-        rows = np.flatnonzero(word.view(np.int64) % SHARDS == number)
+    count, weight, own = np.zeros(len(word), np.int64), np.ones(len(word)), np.zeros(len(word))
+    in_word, in_before = word.view(np.int64) % shards, before.view(np.int64) % shards
+    for number, levels in trie.items():
+        rows = np.flatnonzero(in_word == number)
         at, known = _find(levels["words"], word[rows])
         count[rows[known]] = levels["counts"][at[known]]
-        rows = np.flatnonzero(before.view(np.int64) % SHARDS == number)
-        at, known = _find(levels["contexts"], before[rows])
+        rows = np.flatnonzero(in_before == number)
+        at, known = _find(levels["words"], before[rows])
         rows, at = rows[known], at[known]
-        if not len(rows):
+        weight[rows] = 10 ** (levels["weights"][at] / STEPS * LOWEST)
+        successors = levels["successors"]
+        if not len(rows) or not len(successors):
             continue
-        weight[rows] = levels["weights"][at] / STEPS * LOWEST
         low, end = elias_fano_get(levels, at), elias_fano_get(levels, at + 1)
         high = end.copy()
         while (low < high).any():  # binary search inside each word's own successors
             middle = (low + high) // 2
-            less = levels["successors"][np.minimum(middle, len(levels["successors"]) - 1)] < word[rows]
+            less = successors[np.minimum(middle, len(successors) - 1)] < word[rows]
             low, high = np.where((low < high) & less, middle + 1, low), np.where((low < high) & ~less, middle, high)
-        hit = (low < end) & (levels["successors"][np.minimum(low, len(levels["successors"]) - 1)] == word[rows])
-        chance[rows[hit]] = levels["chances"][low[hit]] / STEPS * LOWEST
-    single = np.log10((count + 1) / (total + distinct + 1))
-    return count, np.where(np.isnan(chance), weight + single, chance)
+        hit = (low < end) & (successors[np.minimum(low, len(successors) - 1)] == word[rows])
+        own[rows[hit]] = 10 ** (levels["chances"][low[hit]] / STEPS * LOWEST)
+    return count, np.log10(own + weight * (count + 1) / (total + distinct + 1))
 
 
-def score(docs: DataFrame, trie: tuple[list[str], int, int], keep: list[str]) -> DataFrame:
+def score(docs: DataFrame, trie: tuple[list[str], int, int, int], keep: list[str]) -> DataFrame:
     """``n_tokens``, ``n_known``, ``base_score`` (word counts alone) and ``score`` of each text."""
-    files, total, distinct = trie
+    files, total, distinct, shards = trie
     for file in files:
-        docs.sparkSession.sparkContext.addFile(file)
-    names = tuple(map(os.path.basename, files))
+        if not _mounted(file):
+            docs.sparkSession.sparkContext.addFile(file)
+    places = tuple(_mounted(file) or os.path.basename(file) for file in files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards, hashes = _load(names), _WordHashes()
+        levels, hashes = _load(places, shards), _WordHashes()
         for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
             before, word, sizes = _tokens(batch.column("text"), hashes)
             first, back, _ = _distinct(before, word)
-            count, chance = _look_up(shards, before[first], word[first], total, distinct)
+            count, chance = _look_up(levels, before[first], word[first], total, distinct, shards)
             base = np.log10((count + 1) / (total + distinct + 1))
             starts = np.cumsum(sizes) - sizes
             sums = [np.add.reduceat(x[back], starts) for x in ((count > 0).astype(np.int64), base, chance)]

@@ -6,6 +6,7 @@ from collections import Counter
 from math import isclose, log10
 
 import numpy as np
+import pytest
 
 from ledgerflow.llm import language_model as lm
 
@@ -17,14 +18,18 @@ def test_elias_fano_returns_every_value():
         assert (lm.elias_fano_get(lm.elias_fano(values), np.arange(len(values))) == values).all()
 
 
-def test_scores_equal_definition(make_docs, prose):
+@pytest.mark.parametrize("shard_tokens, mounted", [(8_000_000, True), (100, True), (100, False)])
+def test_scores_equal_definition(make_docs, prose, monkeypatch, shard_tokens, mounted):
+    monkeypatch.setattr(lm, "SHARD_TOKENS", shard_tokens)
+    if not mounted:
+        monkeypatch.setattr(lm, "_mounted", lambda file: None)
     texts = [prose(40, i) for i in range(30)] + [None, "", "One one", "ABE bod"]
     trie = lm.train(make_docs(texts))
     split = [[*(text or "").lower().split(), None] for text in texts]
     words = Counter(word for own in split for word in own)
     pairs = Counter(pair for own in split for pair in zip([None, *own], own))
     total, distinct = sum(words.values()), len(words)
-    assert trie[1:] == (total, distinct)
+    assert trie[1:] == (total, distinct, 1 + total // shard_tokens)
 
     def chance(before, word):
         single = (words[word] + 1) / (total + distinct + 1)
@@ -41,3 +46,9 @@ def test_scores_equal_definition(make_docs, prose):
         assert isclose(row.base_score, sum(log10((words[w] + 1) / (total + distinct + 1)) for w in own), rel_tol=1e-9)
         expected = sum(log10(chance(a, b)) for a, b in zip([None, *own], own))
         assert abs(row.score - expected) < 0.001 * len(own)
+
+
+def test_nothing_to_learn_from(make_docs):
+    trie = lm.train(make_docs(["abe"]).where("false"))
+    row = lm.score(make_docs(["abe bod"]), trie, ["doc_id"]).first()
+    assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
