@@ -136,9 +136,7 @@ def active_users_7d_documented(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documented 7-day metric for the seven dates ending 2020-08-12, merged by date."""
     raw = _raw(spark, data_dir)
     wh = _warehouse(spark, "active_users_7d_documented")
-    rel = pipeline.lossless_refresh(wh, raw)
-    rows = metrics.active_users_7d_documented(rel[pipeline.USER_TX], rel[pipeline.HISTORY], rel[pipeline.HUB], END_DATE)
-    return pipeline.merge_by_date(wh, pipeline.FACT, rows, None)
+    return pipeline.active_users_documented_series(wh, raw, *metrics.trailing_dates(END_DATE))
 
 
 def open_users_7d(spark: SparkSession, data_dir: str) -> DataFrame:
