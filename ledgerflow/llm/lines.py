@@ -1,8 +1,9 @@
 """Repeated lines across documents, equal up to a few edits.
 
-Two lines are linked if at most ``EDITS`` insertions, deletions or substitutions
-separate them.  Cut into ``EDITS`` + 1 segments, one of them appears unchanged in
-the other line, shifted by at most the edits before it.  So:
+Two lines of ``MIN_CHARS`` or more characters are linked if at most ``EDITS``
+insertions, deletions or substitutions separate them.  Cut into ``EDITS`` + 1
+segments, one of them appears unchanged in the other line, shifted by at most the
+edits before it.  So:
 
 1. Every line indexes its own segments under (length, segment number, content)
    and probes the substrings that could be segments of lines up to ``EDITS``
@@ -15,8 +16,11 @@ the other line, shifted by at most the edits before it.  So:
 
 Linked lines form classes.  A class found in ``MIN_DOCS`` or more documents is
 boilerplate: it stays where it first occurs, by document id, and goes elsewhere.  Shorter runs of
-copies are left to document-level deduplication.  Lines below ``MIN_CHARS``
-characters always stay.
+copies are left to document-level deduplication.
+
+A few edits turn a shorter line into one that says something else, so shorter
+lines form a class only with their exact copies.  Those without a letter, such as
+rules and brackets, give a text its layout and stay.
 
 Null texts stay null.  Rows with equal id and text count as one document.
 """
@@ -36,6 +40,7 @@ from ledgerflow.llm.graph import components
 from ledgerflow.llm.tables import stored
 
 EDITS = 2
+#: From this length on, lines a few edits apart count as the same.
 MIN_CHARS = 40
 MIN_DOCS = 10
 #: Candidate line ids that are small enough for every task.
@@ -104,11 +109,11 @@ def _document() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def _long_lines(docs: DataFrame) -> DataFrame:
+def _removable_lines(docs: DataFrame) -> DataFrame:
     """Every line that can be removed: ``document``, ``doc_id``, ``at``, ``line_id``, ``line``."""
     return (
         docs.select(_document().alias("document"), "doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .where(F.length("line") >= MIN_CHARS).withColumn("line_id", F.xxhash64("line"))
+        .where((F.length("line") >= MIN_CHARS) | F.col("line").rlike(r"\p{L}")).withColumn("line_id", F.xxhash64("line"))
     )
 
 
@@ -214,9 +219,9 @@ def line_links(lines: DataFrame) -> DataFrame:
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove: ``document``, and the positions ``at`` (array) in its text."""
-    lines = _long_lines(docs)
+    lines = _removable_lines(docs)
     found = stored(lines.select("document", "doc_id", "at", "line_id"), "line-ids")
-    roots = stored(components(line_links(lines)), "line-classes")
+    roots = stored(components(line_links(lines.where(F.length("line") >= MIN_CHARS))), "line-classes")
     own = found.join(roots, F.col("line_id") == F.col("node"), "left").select(
         F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "document", "at").alias("place"), F.coalesce("root", "line_id").alias("line_class"))
     own = stored(own, "classed")

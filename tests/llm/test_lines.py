@@ -55,12 +55,20 @@ def test_all_close_lines_are_connected(spark):
 def test_boilerplate_goes_once_and_rare_copies_stay(make_docs, prose):
     notice = "This page may be copied for any purpose, number {}."
     own = [prose(20, i) for i in range(14)]
-    texts = [f"{own[i]}\n{notice.format(i % 10)}\nshort" for i in range(14)] + [own[0], None, "", notice.format(3)]
+    texts = [f"{own[i]}\n{notice.format(i % 10)}\n---" for i in range(14)] + [own[0], None, "", notice.format(3)]
     docs = make_docs(texts)
     out = lines.remove_repeated_lines(docs)
     assert out.columns == docs.columns
     got = {row.doc_id: row.text for row in out.collect()}
     assert sum("number" in (text or "") for text in got.values()) == 1
-    assert all(got[i].startswith(own[i]) and got[i].endswith("\nshort") for i in range(14))
+    assert all(got[i].startswith(own[i]) and got[i].endswith("\n---") for i in range(14))
     assert got[14] == own[0] and got[15] is None and got[16] == ""
     assert lines.remove_repeated_lines(docs.where(F.lit(False))).count() == 0
+
+
+def test_short_lines_go_only_as_exact_copies(make_docs, prose):
+    own = [prose(20, i) for i in range(12)]
+    docs = make_docs([f"Top\n{own[i]}\nPart {i}\n}}\nAll rights reserved." for i in range(12)])
+    got = {row.doc_id: row.text for row in lines.remove_repeated_lines(docs).collect()}
+    assert got.pop(0) == f"Top\n{own[0]}\nPart 0\n}}\nAll rights reserved."
+    assert got == {i: f"{own[i]}\nPart {i}\n}}" for i in range(1, 12)}
