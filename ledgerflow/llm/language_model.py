@@ -1,17 +1,17 @@
-"""Scoring texts with a two-level n-gram trie.
+"""Scoring texts with a three-level n-gram trie.
 
-Words and one end token per text are counted over all training documents.  The
-probability of a word after another interpolates discounted pair counts with word
-counts; pairs seen once only add to the weight of the word counts, so the
-probabilities after any word still sum to one.
+Words and one end token per text are counted over all training documents, after
+the word before them and after the two words before them.  The probability of a
+word interpolates the discounted counts after two words with those after one, and
+these with word counts.  Every sequence seen counts, also those seen once.
 
-Spark builds the trie in shards by the hash of the preceding word; their number
-grows with the corpus.  In a shard,
+Spark builds the trie in shards by the hash of the context, one or two words; their
+number grows with the corpus.  A shard holds
 
-- the first level holds the words, their counts and, as an Elias-Fano sequence,
-  where the successors of each begin;
-- the second level holds the successors, searched within their word's range, and
-  their probabilities quantised to 16 bits.
+- its contexts and, as an Elias-Fano sequence, where the successors of each begin;
+  single words also have their counts;
+- the successors, numbered in the shard's own vocabulary and searched within their
+  context's range, and their probabilities quantised to 16 bits.
 
 The shards lie in files on the shared storage.  Python workers map them into
 memory in place where that storage is mounted; from other stores every executor
@@ -35,12 +35,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerflow.llm.tables import stored
 from ledgerflow.session import new_run_folder
 
 DISCOUNT = 0.75
-MIN_PAIRS = 2
-#: Training tokens for each shard of the trie.
+#: Training tokens for each shard of a context length.
 SHARD_TOKENS = 8_000_000
 #: Range and steps of quantised base-10 logarithms.
 LOWEST, STEPS = -16.0, 65_535
@@ -56,36 +54,89 @@ class _WordHashes(dict):
         return value
 
 
-def _tokens(column: pa.Array, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the words before, the words, and how many tokens each text has."""
+def _tokens(column: pa.Array, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the word before the last, the last word and the word, and how many tokens each text has."""
     texts = []
     for text in column:
         words = (text.as_py() or "").encode("utf-8", "replace").lower().split()
         texts.append(np.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), np.uint64(END)))
     tokens = np.concatenate(texts) if texts else np.empty(0, np.uint64)
-    # Before the first word of a text stands the end of another.
-    return np.concatenate([[np.uint64(END)], tokens[:-1]])[: len(tokens)], tokens, np.array([len(x) for x in texts], int)
+    # Before the first word of a text stands the end of another, and nothing before that counts.
+    before = np.concatenate([[np.uint64(END)], tokens[:-1]])[: len(tokens)]
+    earlier = np.concatenate([[np.uint64(END)], before[:-1]])[: len(tokens)]
+    earlier[before == np.uint64(END)] = END
+    return earlier, before, tokens, np.array([len(x) for x in texts], int)
+
+
+def _mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return (before ^ before >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + word
 
 
 def _distinct(before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    mixed = (before ^ before >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + word
-    _, first, back, count = np.unique(mixed, return_index=True, return_inverse=True, return_counts=True)
+    _, first, back, count = np.unique(_mixed(before, word), return_index=True, return_inverse=True, return_counts=True)
     return first, back, count
 
 
-def count_words(docs: DataFrame, pairs: bool) -> DataFrame:
-    """Counts of words (``word``), or of pairs (``before``, ``word``), by hash."""
+def count_words(docs: DataFrame) -> DataFrame:
+    """How often each ``word`` occurs, by hash."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
         for batch in batches:
-            before, word, _ = _tokens(batch.column("text"), hashes)
-            first, _, count = _distinct(before if pairs else np.zeros_like(word), word)
-            columns = [before[first].view(np.int64), word[first].view(np.int64), count]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["before", "word", "n"])
+            word, count = np.unique(_tokens(batch.column("text"), hashes)[2], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count)], names=["word", "n"])
+
+    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-    keys = ["before", "word"] if pairs else ["word"]
-    return docs.select("text").mapInArrow(run, "before long, word long, n long").groupBy(*keys).agg(F.sum("n").alias("n"))
+
+def _pack_counts(words: list[np.ndarray], count: np.ndarray) -> bytes:
+    """Counts of word sequences, compressed to a fraction of their hashes.
+
+    Words are numbered by frequency, rows sorted and numbers cut into planes of
+    equally significant bytes, most of which are zero.
+    """
+    vocabulary, numbers, often = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
+    order = np.argsort(-often, kind="stable")
+    rank = np.empty(len(order), np.uint32)
+    rank[order] = np.arange(len(order), dtype=np.uint32)
+    rows = np.vstack([rank[numbers].reshape(len(words), -1), count.astype(np.uint32)])
+    rows = rows[:, np.lexsort(rows[-2::-1])]
+    rows[0] = np.diff(rows[0], prepend=np.uint32(0))
+    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1, 4).transpose(0, 2, 1)
+    data = vocabulary[order].tobytes() + planes.tobytes()
+    return np.array([len(vocabulary), *rows.shape], np.int64).tobytes() + pa.compress(data, "zstd", asbytes=True)
+
+
+def _unpack_counts(data: bytes) -> tuple[list[np.ndarray], np.ndarray]:
+    n_words, height, width = np.frombuffer(data, np.int64, 3).tolist()
+    data = pa.decompress(data[24:], 8 * n_words + 4 * height * width, "zstd", asbytes=True)
+    planes = np.frombuffer(data, np.uint8, offset=8 * n_words).reshape(height, 4, width)
+    rows = planes.transpose(0, 2, 1).copy().view(np.uint32)[:, :, 0]
+    rows[0] = np.cumsum(rows[0], dtype=np.uint32)
+    vocabulary = np.frombuffer(data, np.uint64, n_words)
+    return [vocabulary[row] for row in rows[:-1]], rows[-1].astype(np.int64)
+
+
+def count_successors(docs: DataFrame, shards: int) -> DataFrame:
+    """Packed counts of the words after each context, summed up within batches.
+
+    Contexts of two words have the shards -1, -2 and so on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = _WordHashes()
+        for batch in batches:
+            earlier, before, word, _ = _tokens(batch.column("text"), hashes)
+            for context, words in ((before, [before, word]), (_mixed(earlier, before), [earlier, before, word])):
+                first, _, count = _distinct(context, word)
+                place = context[first].view(np.int64) % shards
+                for number in np.unique(place).tolist():
+                    rows = np.flatnonzero(place == number)
+                    block = _pack_counts([column[first[rows]] for column in words], count[rows])
+                    shard = number if len(words) == 2 else ~number
+                    yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([block])], names=["shard", "counts"])
+
+    return docs.select("text").mapInArrow(run, "shard int, counts binary")
 
 
 def elias_fano(values: np.ndarray) -> dict[str, np.ndarray]:
@@ -114,25 +165,30 @@ def _quantise(logs: np.ndarray) -> np.ndarray:
 
 
 ARRAYS = {"words": np.uint64, "counts": np.int64, "low_bits": np.int64, "low": np.uint32, "high": np.uint64,
-          "ones": np.int64, "successors": np.uint64, "weights": np.uint16, "chances": np.uint16}
+          "ones": np.int64, "vocabulary": np.uint64, "successors": np.uint32, "weights": np.uint16, "chances": np.uint16}
 
 
 def _levels(table: pa.Table) -> pa.Table:
-    """One shard's levels from its words (``word``, ``n``) and pairs (also ``before``)."""
-    column = lambda rows, name, kind=np.int64: rows.column(name).to_numpy().view(kind)
-    single = table.filter(table.column("before").is_null())
-    order = np.argsort(column(single, "word", np.uint64))
-    words, counts = column(single, "word", np.uint64)[order], column(single, "n")[order]
-    pairs = table.filter(table.column("before").is_valid())
-    order = np.lexsort((column(pairs, "word", np.uint64), column(pairs, "before", np.uint64)))
-    owner = np.searchsorted(words, column(pairs, "before", np.uint64)[order])
-    # Every token follows another one, so a word's count is also its count as a predecessor.
-    own = (column(pairs, "n")[order] - DISCOUNT) / counts[owner]
-    left = 1 - np.bincount(owner, own, len(words))
+    """One shard's levels from the counts of words after its contexts."""
+    parts = []
+    for block in table.column("counts"):
+        (*context, word), n = _unpack_counts(block.as_py())
+        parts.append((_mixed(*context) if len(context) == 2 else context[0], word, n))
+    before, word, n = map(np.concatenate, zip(*parts))
+    del parts
+    order = np.lexsort((word, before))
+    before, word, n = before[order], word[order], n[order]
+    starts = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (word[1:] != word[:-1])]))
+    before, word, n = before[starts], word[starts], np.add.reduceat(n, starts)
+    starts = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
+    ends = np.append(starts, len(before))
+    counts, successors = np.add.reduceat(n, starts), np.diff(ends)
+    vocabulary, numbers = np.unique(word, return_inverse=True)
     levels = {
-        "words": words, "counts": counts, **elias_fano(np.searchsorted(owner, np.arange(len(words) + 1))),
-        "successors": column(pairs, "word", np.uint64)[order],
-        "weights": _quantise(np.log10(np.maximum(left, 1e-16))), "chances": _quantise(np.log10(own))}
+        # Every token follows another one, so a word's count is also its count as a context.
+        "words": before[starts], "counts": counts if table.column("shard")[0].as_py() >= 0 else counts[:0],
+        **elias_fano(ends), "vocabulary": vocabulary, "successors": numbers, "weights": _quantise(np.log10(DISCOUNT * successors / counts)),
+        "chances": _quantise(np.log10((n - DISCOUNT) / np.repeat(counts, successors)))}
     return pa.table({"levels": [_pack([levels[name].astype(kind) for name, kind in ARRAYS.items()])]})
 
 
@@ -161,15 +217,12 @@ def _unpack(data: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
 
 def train(docs: DataFrame) -> tuple[list[str], int, int, int]:
     """Build the trie; returns its files, and how many tokens, distinct tokens and shards it has."""
-    words = stored(count_words(docs, pairs=False), "words")
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    total, distinct = count_words(docs).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shards = 1 + total // SHARD_TOKENS
-    pairs = count_words(docs, pairs=True).where(F.col("n") >= MIN_PAIRS)
-    rows = words.select(F.lit(None).cast("long").alias("before"), "word", "n").unionByName(pairs)
     folder = new_run_folder(docs.sparkSession, "trie")
     (
-        rows.groupBy(F.pmod(F.coalesce("before", "word"), F.lit(shards)).alias("shard"))
-        .applyInArrow(_levels, "levels binary").select(F.col("levels").cast("string"))
+        count_successors(docs, shards).groupBy("shard").applyInArrow(_levels, "levels binary")
+        .select(F.col("levels").cast("string"))
         .write.option("compression", "none").text(folder)
     )
     return sorted(docs.sparkSession.read.text(folder).inputFiles()), total, distinct, shards
@@ -183,7 +236,8 @@ def _load(files: tuple[str, ...], shards: int) -> dict[int, dict[str, np.ndarray
         path = file if os.path.isabs(file) else SparkFiles.get(file)
         if os.path.getsize(path):
             for levels in _unpack(np.memmap(path, np.uint8, "r")):
-                found[int(levels["words"][:1].view(np.int64)[0]) % shards] = levels
+                number = int(levels["words"][:1].view(np.int64)[0]) % shards
+                found[number if len(levels["counts"]) else ~number] = levels
     return found
 
 
@@ -198,30 +252,44 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, (at < len(keys)) & (keys[np.minimum(at, len(keys) - 1)] == wanted) if len(keys) else np.zeros(len(wanted), bool)
 
 
-def _look_up(trie, before: np.ndarray, word: np.ndarray, total: int, distinct: int, shards: int) -> tuple[np.ndarray, np.ndarray]:
-    """Count of each word and base-10 log probability after the word before it."""
-    count, weight, own = np.zeros(len(word), np.int64), np.ones(len(word)), np.zeros(len(word))
-    in_word, in_before = word.view(np.int64) % shards, before.view(np.int64) % shards
-    for number, levels in trie.items():
-        rows = np.flatnonzero(in_word == number)
-        at, known = _find(levels["words"], word[rows])
-        count[rows[known]] = levels["counts"][at[known]]
-        rows = np.flatnonzero(in_before == number)
+def _after(trie, before: np.ndarray, word: np.ndarray, place: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Probability of each word after its context in shard ``place``, from that after a shorter one."""
+    weight, own = np.ones(len(word)), np.zeros(len(word))
+    for number in np.unique(place).tolist():
+        if number not in trie:
+            continue
+        levels, rows = trie[number], np.flatnonzero(place == number)
+        rows = rows[np.argsort(before[rows])]  # neighbours in the trie are searched one after the other
         at, known = _find(levels["words"], before[rows])
         rows, at = rows[known], at[known]
+        if not len(rows):
+            continue
         weight[rows] = 10 ** (levels["weights"][at] / STEPS * LOWEST)
         successors = levels["successors"]
-        if not len(rows) or not len(successors):
-            continue
+        wanted, listed = _find(levels["vocabulary"], word[rows])
         low, end = elias_fano_get(levels, at), elias_fano_get(levels, at + 1)
         high = end.copy()
-        while (low < high).any():  # binary search inside each word's own successors
+        while (low < high).any():  # binary search inside each context's own successors
             middle = (low + high) // 2
-            less = successors[np.minimum(middle, len(successors) - 1)] < word[rows]
+            less = successors[np.minimum(middle, len(successors) - 1)] < wanted
             low, high = np.where((low < high) & less, middle + 1, low), np.where((low < high) & ~less, middle, high)
-        hit = (low < end) & (successors[np.minimum(low, len(successors) - 1)] == word[rows])
+        hit = listed & (low < end) & (successors[np.minimum(low, len(successors) - 1)] == wanted)
         own[rows[hit]] = 10 ** (levels["chances"][low[hit]] / STEPS * LOWEST)
-    return count, np.log10(own + weight * (count + 1) / (total + distinct + 1))
+    return own + weight * shorter
+
+
+def _look_up(
+    trie, pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int, distinct: int, shards: int,
+) -> tuple[np.ndarray, np.ndarray]:
+    """Count of each word and base-10 log probability after the two words before it."""
+    count, place = np.zeros(len(word), np.int64), word.view(np.int64) % shards
+    for number in np.unique(place).tolist():
+        if number in trie:
+            rows = np.flatnonzero(place == number)
+            at, known = _find(trie[number]["words"], word[rows])
+            count[rows[known]] = trie[number]["counts"][at[known]]
+    chance = _after(trie, before, word, before.view(np.int64) % shards, (count + 1) / (total + distinct + 1))
+    return count, np.log10(_after(trie, pair, word, ~(pair.view(np.int64) % shards), chance))
 
 
 def score(docs: DataFrame, trie: tuple[list[str], int, int, int], keep: list[str]) -> DataFrame:
@@ -235,9 +303,10 @@ def score(docs: DataFrame, trie: tuple[list[str], int, int, int], keep: list[str
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         levels, hashes = _load(places, shards), _WordHashes()
         for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
-            before, word, sizes = _tokens(batch.column("text"), hashes)
-            first, back, _ = _distinct(before, word)
-            count, chance = _look_up(levels, before[first], word[first], total, distinct, shards)
+            earlier, before, word, sizes = _tokens(batch.column("text"), hashes)
+            pair = _mixed(earlier, before)
+            first, back, _ = _distinct(pair, word)
+            count, chance = _look_up(levels, pair[first], before[first], word[first], total, distinct, shards)
             base = np.log10((count + 1) / (total + distinct + 1))
             starts = np.cumsum(sizes) - sizes
             sums = [np.add.reduceat(x[back], starts) for x in ((count > 0).astype(np.int64), base, chance)]

@@ -27,24 +27,31 @@ def test_scores_equal_definition(make_docs, prose, monkeypatch, shard_tokens, mo
     trie = lm.train(make_docs(texts))
     split = [[*(text or "").lower().split(), None] for text in texts]
     words = Counter(word for own in split for word in own)
-    pairs = Counter(pair for own in split for pair in zip([None, *own], own))
+    # After two words, after one; a text's first word follows two ends.
+    follows = lambda own: zip([None, None, *own], [None, *own], own)
+    triples = Counter(triple for own in split for triple in follows(own))
+    pairs = Counter((b, c) for own in split for _, b, c in follows(own))
     total, distinct = sum(words.values()), len(words)
     assert trie[1:] == (total, distinct, 1 + total // shard_tokens)
 
-    def chance(before, word):
+    def after(counts, context, word, shorter):
+        own = {key[-1]: n for key, n in counts.items() if key[:-1] == context}
+        if not own:
+            return shorter
+        return (max(0, own.get(word, 0) - lm.DISCOUNT) + lm.DISCOUNT * len(own) * shorter) / sum(own.values())
+
+    def chance(earlier, before, word):
         single = (words[word] + 1) / (total + distinct + 1)
-        kept = {b: n - lm.DISCOUNT for (a, b), n in pairs.items() if a == before and n >= lm.MIN_PAIRS}
-        left = 1 - sum(kept.values()) / words[before] if words[before] else 1
-        return kept.get(word, 0) / max(1, words[before]) + left * single
+        return after(triples, (earlier, before), word, after(pairs, (before,), word, single))
 
-    for before in (None, "abe", "one", "unseen"):
-        assert isclose(sum(chance(before, word) for word in [*words, "unknown"]), 1)
+    for context in ((None, None), (None, "abe"), ("abe", "one"), ("bod", "abe"), ("one", "unseen")):
+        assert isclose(sum(chance(*context, word) for word in [*words, "unknown"]), 1)
     fresh = [*texts[:3], None, "zzz abe", prose(50, 777), "one zzz one"]
     for row in lm.score(make_docs(fresh), trie, ["doc_id"]).collect():
         own = [*(fresh[row.doc_id] or "").lower().split(), None]
         assert (row.n_tokens, row.n_known) == (len(own), sum(word in words for word in own))
         assert isclose(row.base_score, sum(log10((words[w] + 1) / (total + distinct + 1)) for w in own), rel_tol=1e-9)
-        expected = sum(log10(chance(a, b)) for a, b in zip([None, *own], own))
+        expected = sum(log10(chance(*triple)) for triple in follows(own))
         assert abs(row.score - expected) < 0.001 * len(own)
 
 
