@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm import (
-    archives, byte_pairs, fingerprints, language_model, lines, outliers, passages, repeats, slots, weak_labels,
+    archives, byte_pairs, divergence, fingerprints, language_model, lines, outliers, page_text, passages, repeats, slots, weak_labels,
 )
 from ledgerflow.llm.tables import corpus_table, stored
 from ledgerflow.session import new_run_folder
@@ -136,3 +136,14 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     trie = language_model.train(docs.where("NOT held_out"))
     return language_model.score(docs, trie, ["doc_id", "held_out"]).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(trie[1]).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page, without the parts that its site repeats."""
+    return page_text.extract_text(corpus_table(spark, data_dir, "pages"), ["page_id", "url"]).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_templates")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the sources of each language differ in their words, and by which words."""
+    return divergence.audit_sources(corpus_table(spark, data_dir, "documents").select("text", "lang", "source"))
