@@ -23,11 +23,11 @@ length is read as a whole.
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +41,7 @@ BLOCK_TERMS = 250_000
 #: Pairs of sources whose corrections a task adds up before it writes them out.
 PAIRS_HELD = 1_000_000
 ROWS_AT_ONCE = 20_000
+_POSTING = ["lang", "term", "source", "n", "docs"]
 
 #: A-Z in lower case; every other ASCII character but a-z divides terms.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -51,14 +52,15 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     block: dict[tuple[str, str], tuple[Counter, Counter]] = defaultdict(lambda: (Counter(), Counter()))
 
     def run() -> Iterator[pa.RecordBatch]:
-        postings = sorted(
-            (term, lang, source, n, docs[term]) for (lang, source), (counts, docs) in block.items() for term, n in counts.items())
-        for at in range(0, len(postings), ROWS_AT_ONCE):
-            term, lang, source, n, docs = zip(*postings[at : at + ROWS_AT_ONCE])
-            yield pa.record_batch(
-                [pa.array(lang), pa.array(term, pa.binary()).cast(pa.string()), pa.array(source), pa.array(n, pa.int64()), pa.array(docs, pa.int64())],
-                ["lang", "term", "source", "n", "docs"])
+        parts = []
+        for (lang, source), (counts, docs) in block.items():
+            n = len(counts)
+            parts.append(pa.table([
+                pa.repeat(lang, n), pa.array(list(counts), pa.binary()).cast(pa.string()), pa.repeat(source, n),
+                pa.array(list(counts.values()), pa.int64()), pa.array([docs[term] for term in counts], pa.int64())], _POSTING))
         block.clear()
+        if parts:
+            yield from pa.concat_tables(parts).sort_by([("lang", "ascending"), ("term", "ascending")]).combine_chunks().to_batches(ROWS_AT_ONCE)
 
     held = 0
     for batch in batches:
@@ -75,32 +77,56 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from run()
 
 
-def _merged(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
-    """Counts per source of the terms in enough documents, from runs merged by term."""
-    done: list[tuple] = []
-    types = [pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64(), pa.bool_()]
+def _new(table: pa.Table, columns: int) -> np.ndarray:
+    """Whether each row differs from the one before it in its first ``columns`` columns."""
+    new = np.ones(len(table), bool)
+    if len(table) > 1:
+        new[1:] = False
+        for column in table.columns[:columns]:
+            new[1:] |= pc.not_equal(column.slice(1), column.slice(0, len(table) - 1)).to_numpy()
+    return new
 
-    def rows() -> Iterator[tuple]:
-        for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns))
 
-    def out() -> pa.RecordBatch:
-        columns = zip(*done) if done else [[]] * 6
-        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "term", "source", "n", "lang_n", "first"])
-
-    for (lang, term), postings in groupby(rows(), key=lambda row: row[:2]):
-        counts: Counter = Counter()
-        docs = 0
-        for _, _, source, n, d in postings:
-            counts[source] += n
-            docs += d
-        if docs >= min_docs:
-            whole = counts.total()
-            done.extend((lang, term, source, n, whole, not i) for i, (source, n) in enumerate(counts.items()))
-        if len(done) >= ROWS_AT_ONCE:
-            yield out()
-            done = []
-    yield out()
+def _summed(table: pa.Table) -> pa.Table:
+    """One posting for each term and source, from postings in that order."""
+    at = np.flatnonzero(_new(table, 3))
+    return table.take(at).select(_POSTING[:3]).append_column("n", pa.array(np.add.reduceat(table["n"].to_numpy(), at))).append_column(
+        "docs", pa.array(np.add.reduceat(table["docs"].to_numpy(), at)))
+
+
+def _whole_terms(batches: Iterator[pa.RecordBatch], shorten: Callable[[pa.Table], pa.Table] = lambda table: table) -> Iterator[pa.Table]:
+    """The rows in tables that never divide a term; ``shorten`` sums up a term that fills many batches."""
+    held: list[pa.Table] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.concat_tables([*[t.slice(len(t) - 1) for t in held[-1:]], pa.Table.from_batches([batch])]).combine_chunks()
+        carried = len(table) - batch.num_rows
+        starts = np.flatnonzero(_new(table, 2))
+        table = table.slice(carried)
+        if starts[-1] or not held:
+            cut = max(starts[-1] - carried, 0)
+            if held or cut:
+                yield pa.concat_tables([*held, table.slice(0, cut)]).combine_chunks()
+            held = [table.slice(cut)]
+        else:
+            held.append(table)
+            if sum(map(len, held)) > 50 * ROWS_AT_ONCE:
+                held = [shorten(pa.concat_tables(held).combine_chunks())]
+    if held:
+        yield pa.concat_tables(held).combine_chunks()
+
+
+def _merged(batches: Iterator[pa.RecordBatch], min_docs: int) -> Iterator[pa.RecordBatch]:
+    """Counts per source of the terms in enough documents, from runs merged by term."""
+    for table in _whole_terms(batches, _summed):
+        table = _summed(table)
+        first = _new(table, 2)
+        at = np.flatnonzero(first)
+        rows = np.diff(np.append(at, len(table)))
+        n, docs = (np.repeat(np.add.reduceat(table[c].to_numpy(), at), rows) for c in ("n", "docs"))
+        table = table.drop_columns("docs").append_column("lang_n", pa.array(n)).append_column("first", pa.array(first))
+        yield from table.filter(pa.array(docs >= min_docs)).combine_chunks().to_batches()
 
 
 def term_frequencies(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
@@ -112,7 +138,7 @@ def term_frequencies(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
         F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text"),
     ).mapInArrow(_runs, "lang string, term string, source string, n long, docs long")
-    return runs.repartition("lang", "term").sortWithinPartitions("lang", "term").mapInArrow(
+    return runs.repartition("lang", "term").sortWithinPartitions("lang", "term", "source").mapInArrow(
         lambda batches: _merged(batches, min_docs), "lang string, term string, source string, n long, lang_n long, first boolean")
 
 
@@ -150,10 +176,13 @@ def _corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.string(), pa.string(), pa.int64()))], names)
 
     def add(table: pa.Table) -> None:
-        lang, term, source = (table.column(i).to_pylist() for i in range(3))
         p, empty = (table.column(i).to_numpy() for i in (3, 4))
-        code = np.array([codes.setdefault(key, len(codes)) for key in zip(lang, source)])
-        number = np.cumsum([0] + [lang[i] != lang[i - 1] or term[i] != term[i - 1] for i in range(1, len(term))])
+        number = np.cumsum(_new(table, 2))
+        groups = np.cumsum(_new(table.select(["lang", "source"]), 2)) - 1
+        at = np.flatnonzero(np.diff(groups, prepend=-1))
+        keys = zip(*(table.column(i).take(at).to_pylist() for i in (0, 2)))
+        code = np.array([codes.setdefault(key, len(codes)) for key in keys])[groups]
+        total = np.zeros(len(codes) ** 2, np.int64) if len(codes) ** 2 <= PAIRS_HELD else None
         for apart in range(1, len(number)):
             first = np.flatnonzero(number[apart:] == number[:-apart])
             if not len(first):
@@ -161,29 +190,25 @@ def _corrections(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             second = first + apart
             value = (difference(p[first], p[second]) - difference(p[first], empty[second])
                      - difference(empty[first], p[second]) + difference(empty[first], empty[second]))
-            pairs, at = np.unique(np.stack([code[first], code[second]]), axis=1, return_inverse=True)
-            total = np.zeros(pairs.shape[1], np.int64)
-            np.add.at(total, at.ravel(), value)
-            for a, b, v in zip(*pairs.tolist(), total.tolist()):
-                sums[a, b] += v
-
-    held = None
-    for batch in batches:
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table]).combine_chunks()
-        if not len(held):
-            continue
-        last = (held.column(0)[-1], held.column(1)[-1])
-        whole = len(held)
-        while whole and (held.column(0)[whole - 1], held.column(1)[whole - 1]) == last:
-            whole -= 1
-        if whole:
-            add(held.slice(0, whole))
-            held = held.slice(whole)
+            pair = code[first] * len(codes) + code[second]
+            if total is None:  # many sources: only the pairs that occur
+                pairs, pair = np.unique(pair, return_inverse=True)
+                part = np.zeros(len(pairs), np.int64)
+                np.add.at(part, pair, value)
+                keep(pairs, part)
+            else:
+                np.add.at(total, pair, value)
+        if total is not None:
+            keep(at := np.flatnonzero(total), total[at])
+
+    def keep(pairs: np.ndarray, values: np.ndarray) -> None:
+        for pair, value in zip(pairs.tolist(), values.tolist()):
+            sums[divmod(pair, len(codes))] += value
+
+    for table in _whole_terms(batches):
+        add(table)
         if len(sums) >= PAIRS_HELD:
             yield out()
-    if held is not None and len(held):
-        add(held)
     yield out()
 
 

@@ -20,11 +20,12 @@ each return their text.  A page is handled as a whole by one task, at any length
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from html import unescape
 
 import pyarrow as pa
 import xxhash
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +33,7 @@ from pyspark.sql import types as T
 from ledgerflow.llm.tables import stored
 
 MIN_PAGES = 10
+BROADCAST_TEMPLATES = 500_000
 RESULTS = ("text", "n_templates")
 
 _TOKEN = re.compile(
@@ -177,11 +179,12 @@ def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(pages, pa.binary()), pa.array(keys, pa.binary())], ["page", "subtree"])
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _texts(batches: Iterator[pa.RecordBatch], known: Broadcast | None) -> Iterator[pa.RecordBatch]:
+    """Texts of rows (own, host, html, templates); ``known`` has the templates of all hosts, where they are few."""
     for batch in batches:
         texts, removed = [], []
         for host, html, templates in zip(*(batch.column(i).to_pylist() for i in range(1, 4))):
-            text, _, n = read_page(html, host.encode(), frozenset(templates or ()))
+            text, _, n = read_page(html, host.encode(), known.value if known else frozenset(templates or ()))
             texts.append(text)
             removed.append(n)
         yield pa.record_batch([batch.column(0), pa.array(texts, pa.string()), pa.array(removed, pa.int64())], ["own", *RESULTS])
@@ -192,21 +195,26 @@ def template_subtrees(subtrees: DataFrame, min_pages: int = MIN_PAGES) -> DataFr
     return subtrees.groupBy("subtree").count().where(F.col("count") >= min_pages).select("subtree")
 
 
-def extract_text(pages: DataFrame, keep: list[str], min_pages: int = MIN_PAGES) -> DataFrame:
+def extract_text(pages: DataFrame, keep: list[str], min_pages: int = MIN_PAGES, broadcast_templates: int = BROADCAST_TEMPLATES) -> DataFrame:
     """``text`` and ``n_templates`` (subtrees removed as templates) of each row, after its columns ``keep``.
 
     ``pages`` has ``url`` and ``html``.  A kept column named like one of the results gives way to it.
+    Up to ``broadcast_templates`` templates (about 80 bytes each) are sent to every task; more
+    are joined to the pages they stand on.
     """
     html = F.coalesce("html", F.lit(""))
     keyed = pages.select(
         F.struct(F.lit(0).alias("_"), *[c for c in keep if c not in RESULTS]).alias("own"), _host(F.col("url")).alias("host"), html.alias("html"))
     keyed = keyed.withColumn("page", F.unhex(F.md5(F.concat_ws("\n", "host", "html").cast("binary"))))
-    subtrees = stored(
-        keyed.select("page", "host", "html").mapInArrow(_subtrees, "page binary, subtree binary").distinct(), "page-subtrees")
+    subtrees = keyed.select("page", "host", "html").mapInArrow(_subtrees, "page binary, subtree binary").distinct()
     templates = stored(template_subtrees(subtrees, min_pages), "page-templates")
-    cuts = stored(subtrees.join(templates, "subtree").groupBy("page").agg(F.collect_list("subtree").alias("templates")), "page-cuts")
+    known = None
+    if templates.count() <= broadcast_templates:
+        known = pages.sparkSession.sparkContext.broadcast(frozenset(bytes(row.subtree) for row in templates.collect()))
+        keyed = keyed.withColumn("templates", F.lit(None).cast("array<binary>"))
+    else:
+        cuts = subtrees.join(templates, "subtree").groupBy("page").agg(F.collect_list("subtree").alias("templates"))
+        keyed = keyed.join(stored(cuts, "page-cuts"), "page", "left")
     schema = T.StructType([keyed.schema["own"], T.StructField("text", T.StringType()), T.StructField("n_templates", T.LongType())])
-    read: Callable = _texts
-    return (
-        keyed.join(cuts, "page", "left").select("own", "host", "html", "templates").mapInArrow(read, schema)
-        .select("own.*", *RESULTS).drop("_"))
+    return keyed.select("own", "host", "html", "templates").mapInArrow(
+        lambda batches: _texts(batches, known), schema).select("own.*", *RESULTS).drop("_")

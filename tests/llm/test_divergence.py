@@ -42,14 +42,15 @@ def audit(rows, min_docs, top):
     return result
 
 
-@pytest.mark.parametrize("block", [5, 250_000])
-def test_definition(spark, monkeypatch, block):
+@pytest.mark.parametrize("block, pairs", [(5, 3), (250_000, 1_000_000)])
+def test_definition(spark, block, pairs, monkeypatch):
     rng = random.Random(3)
     words = "Abe bod Éa éa cug's dov eft-fen x9y 漢字 zz".split()
     rows = [(" ".join(rng.choices(words, range(1, len(words) + 1), k=rng.randrange(0, 40))), rng.choice(["en", "de", None]), rng.choice("abcdé"))
             for _ in range(150)]
     rows += [(None, "en", "a"), ("", "en", "empty"), ("!?", "fr", None), ("once", "fr", "b"), ("bod " * 5000, "en", None)] + rows[:20]
     monkeypatch.setattr(divergence, "BLOCK_TERMS", block)
+    monkeypatch.setattr(divergence, "PAIRS_HELD", pairs)
     docs = spark.createDataFrame([(*row, "x") for row in rows], "text string, lang string, source string, term string").repartition(3)
     found = [tuple(r) for r in divergence.audit_sources(docs, 4, 3).collect()]
     assert len(found) == len(set(found))

@@ -30,7 +30,8 @@ def test_deep_and_long_pages():
     assert read_page("<p>" + "word " * 300_000, b"")[0].count(" ") == 299_999
 
 
-def test_repeated_subtrees_go_and_quotes_stay(spark):
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_repeated_subtrees_go_and_quotes_stay(spark, broadcast):
     menu = "<div class=x1><b>Weather</b> today</div>"
     quote = "<p>Everyone quotes this.</p>"
     rows = [(i, f"https://Site.example:80/{i}", f"<div>{menu}</div><section><p>Page {i}</p></section>", "o") for i in range(4)]
@@ -38,7 +39,7 @@ def test_repeated_subtrees_go_and_quotes_stay(spark):
     rows += [(20 + i, "https://copy.example/", "<section>Same page</section>", "o") for i in range(6)]
     rows += [(30, None, menu, "o"), (31, "odd", None, None), (31, "odd", None, None), (None, "http://site.example", menu, "o")]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string, text string")
-    found = extract_text(pages, ["page_id", "text"], min_pages=3)
+    found = extract_text(pages, ["page_id", "text"], min_pages=3, broadcast_templates=broadcast)
     assert found.columns == ["page_id", "text", "n_templates"]
     texts = sorted((r.page_id if r.page_id is not None else -1, r.text) for r in found.collect())
     assert texts == sorted(
