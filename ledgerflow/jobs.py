@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import dimension, incremental, metrics, monitoring, pipeline, quality, reports, staging
+from ledgerflow.plans import dimension, incremental, metrics, monitoring, pipeline, quality, reports, schedule, staging
 from ledgerflow.session import configure, new_run_folder
 from ledgerflow.sources.quarantine import split_raw
 from ledgerflow.sources.readers import RawTables
@@ -34,6 +34,7 @@ SPAN_END = dt.date(2020, 8, 12)
 CUTOFF = dt.datetime(2020, 7, 1)
 AS_OF = dt.datetime(2020, 1, 1)
 RUN_DAY = dt.date(2020, 8, 13)
+FIRST_RUN_DAY = dt.date(2020, 8, 6)
 PREFIX = "acct"
 SCHEMA = "analytics"
 
@@ -321,10 +322,32 @@ def full_refresh_all(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.full_refresh(_warehouse(spark, "full_refresh_all"), raw, END_DATE)
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled run for 2020-08-13: the stored metric rows for 2020-08-06 .. 2020-08-12."""
+def _lasting(spark: SparkSession, folder: str | None, label: str) -> pipeline.Warehouse:
+    return pipeline.warehouse_at(spark, folder, SCHEMA, prefix=PREFIX) if folder else _warehouse(spark, label)
+
+
+def daily_run(spark: SparkSession, data_dir: str, folder: str | None = None, run_day: dt.date = RUN_DAY) -> DataFrame:
+    """The scheduled run for ``run_day``: the stored metric rows for the seven days before it.
+
+    ``folder`` holds a warehouse that lasts; without it the run starts from empty tables.
+    """
+    return schedule.daily_run(_lasting(spark, folder, "daily_run"), _raw(spark, data_dir), run_day)
+
+
+def warehouse_catch_up(
+    spark: SparkSession, data_dir: str, folder: str | None = None,
+    first_day: dt.date = FIRST_RUN_DAY, last_day: dt.date = RUN_DAY,
+) -> DataFrame:
+    """Every metric row that the daily runs through ``last_day`` published.
+
+    The warehouse in ``folder`` goes on after its last completed run.  Without ``folder`` a new
+    one is started with ``first_day`` and opened again for the days after it.
+    """
     raw = _raw(spark, data_dir)
-    return pipeline.daily_run(_warehouse(spark, "daily_run"), raw, RUN_DAY)
+    if folder is None:
+        folder = new_run_folder(spark, "warehouse")
+        schedule.catch_up(_lasting(spark, folder, ""), raw, first_day, first_day)
+    return schedule.catch_up(_lasting(spark, folder, ""), raw, first_day, last_day)
 
 
 # ----------------------------------------------------------------- quality

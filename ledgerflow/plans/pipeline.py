@@ -1,4 +1,4 @@
-"""Stored pipelines: full refresh, scheduled daily run and replays.
+"""Stored pipelines: full refresh, lossless refreshes and replays.
 
 Every stored relation lives in a :class:`~ledgerflow.sources.store.TableStore`
 under ``<prefix>_<relation>``.  Writing a relation and reading it back cuts
@@ -10,14 +10,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.dates import as_date
-from ledgerflow.plans import dimension, incremental, metrics, quality, replay, staging
-from ledgerflow.sources.quarantine import split_raw
+from ledgerflow.plans import dimension, incremental, metrics, replay, staging
 from ledgerflow.sources.readers import RawTables
 from ledgerflow.sources.schemas import (
     ACCOUNT_DIMENSION,
@@ -28,6 +26,7 @@ from ledgerflow.sources.schemas import (
 )
 from ledgerflow.sources.store import (
     TableStore,
+    publish_catalog_view,
     publish_view,
     table_name,
     target_schema,
@@ -54,6 +53,7 @@ class Warehouse:
     prefix: str = "acct"
     namespace: str = "raw"
     load_ts: dt.datetime | None = None
+    schema: str = "analytics"
 
     @property
     def spark(self) -> SparkSession:
@@ -76,10 +76,19 @@ class Warehouse:
         """The hub as a session view named ``<prefix>_stg_account_hub``."""
         return publish_view(staging.account_hub(created, self.namespace, self.load_ts), self.name(HUB))
 
+    def publish_hub(self, hub: DataFrame) -> DataFrame:
+        """The hub as the view ``<schema>.<prefix>_stg_account_hub`` of the catalog.
+
+        A catalog view outlives its session where the catalog does, so it reads stored rows.
+        """
+        rows = f"{self.name(HUB)}_rows"
+        return publish_catalog_view(self.spark, self.store.version_path(rows, self.store.overwrite(rows, hub)), self.schema, self.name(HUB))
+
 
 def warehouse_at(spark: SparkSession, root: str, schema: str = "analytics", custom_schema: str | None = None, **kw) -> Warehouse:
     """A warehouse in ``<root>/<schema>``; a custom schema (trimmed) wins."""
-    return Warehouse(TableStore(spark, f"{root.rstrip('/')}/{target_schema(schema, custom_schema)}"), **kw)
+    schema = target_schema(schema, custom_schema)
+    return Warehouse(TableStore(spark, f"{root.rstrip('/')}/{schema}"), schema=schema, **kw)
 
 
 def merge_by_date(wh: Warehouse, relation: str, rows: DataFrame, schema) -> DataFrame:
@@ -100,14 +109,14 @@ def full_refresh(wh: Warehouse, raw: RawTables, end_date=metrics.DEFAULT_END_DAT
     read back before the next step uses it.  A failed step leaves every
     earlier version readable.
     """
-    hub = wh.hub_view(raw.created)
+    hub = wh.publish_hub(staging.account_hub(raw.created, wh.namespace, wh.load_ts))
     history = wh.overwrite(HISTORY, staging.event_history(raw, wh.namespace, wh.load_ts), EVENT_HISTORY)
     user_tx = wh.overwrite(
         USER_TX, staging.user_daily_transactions(raw.transactions, raw.created, wh.namespace, wh.load_ts), USER_TRANSACTIONS
     )
     dim = wh.overwrite(DIM, dimension.account_dimension(history, hub, wh.load_ts), ACCOUNT_DIMENSION)
     fact = wh.overwrite(FACT, metrics.active_users_7d(user_tx, dim, history, end_date, load_ts=wh.load_ts), ACTIVE_USERS)
-    stored = {HUB: wh.spark.table(wh.name(HUB)), HISTORY: history, USER_TX: user_tx, DIM: dim, FACT: fact}
+    stored = {HUB: hub, HISTORY: history, USER_TX: user_tx, DIM: dim, FACT: fact}
     out = None
     for relation in RELATIONS:
         part = stored[relation].agg(F.count(F.lit(1)).alias("row_count")).select(
@@ -131,7 +140,7 @@ def stored_relations(wh: Warehouse, raw: RawTables, end_date=metrics.DEFAULT_END
     """The five full builds, stored and read back (the hub stays a view)."""
     full_refresh(wh, raw, end_date)
     return {
-        HUB: wh.spark.table(wh.name(HUB)),
+        HUB: wh.spark.table(f"`{wh.schema}`.`{wh.name(HUB)}`"),
         HISTORY: wh.read(HISTORY, EVENT_HISTORY),
         USER_TX: wh.read(USER_TX, USER_TRANSACTIONS),
         DIM: wh.read(DIM, ACCOUNT_DIMENSION),
@@ -186,36 +195,18 @@ def lifecycle_accounts_since(raw: RawTables, since) -> DataFrame:
     return out.where(F.col("account_id_hashed").isNotNull()).distinct()
 
 
-def _new_or_released(raw: RawTables, since) -> RawTables:
-    """Rows loaded from ``since`` on, and earlier events of accounts created since.
-
-    Such an event was in quarantine while its account was unknown.
-    """
-    new, old = raw.loaded_from(since), raw.loaded_before(since)
-    accounts = new.created.select("account_id_hashed").distinct()
-    released = {
-        name: getattr(new, name).unionByName(getattr(old, name).join(accounts, "account_id_hashed", "left_semi"))
-        for name in ("closed", "reopened")
-    }
-    return replace(new, **released)
-
-
-def lossless_refresh(wh: Warehouse, raw: RawTables, since=None, events_raw: RawTables | None = None) -> dict[str, DataFrame]:
+def lossless_refresh(wh: Warehouse, raw: RawTables, since=None) -> dict[str, DataFrame]:
     """Refresh history, user totals and dimension losslessly from ``raw``.
 
     ``since`` is the load time from which rows are new; the stored tables
     must reflect every row loaded before it.  ``None`` (or empty tables)
-    builds them in full.  ``events_raw`` optionally supplies the lifecycle
-    rows that feed the history (the daily run passes the rows that survived
-    quarantine); the hub and the user totals always read ``raw``, since a
-    creation row names its owner even without a creation time.
+    builds them in full.
     """
-    events_raw = events_raw or raw
     if since is not None and not wh.exists(HISTORY):
         since = None
     # Stored history reflects every row loaded before ``since``, so only
     # later rows can carry new event keys.
-    new_rows = events_raw if since is None else _new_or_released(events_raw, since)
+    new_rows = raw if since is None else raw.loaded_from(since)
     incremental.refresh_event_history_lossless(wh.store, wh.name(HISTORY), new_rows, wh.namespace, wh.load_ts)
     history = wh.read(HISTORY, EVENT_HISTORY)
     user_tx = incremental.refresh_user_transactions_lossless(
@@ -244,43 +235,6 @@ def lossless_active_users_refresh(wh: Warehouse, raw: RawTables, cutoff, first_e
 PROGRESS = "_last_completed_day"
 
 
-def daily_run(wh: Warehouse, raw: RawTables, run_day) -> DataFrame:
-    """The scheduled run for ``run_day`` over rows loaded before it.
-
-    Steps: quarantine invalid rows; refresh history, user totals and
-    dimension losslessly from the rows new since the last completed run;
-    merge the documented metric for the day before ``run_day`` by date;
-    evaluate the 29 assertions and record failures and the run status; then
-    record ``run_day`` as completed.  Every step is idempotent, so a run
-    stopped at any point can simply be started again.
-    """
-    run_day = as_date(run_day)
-    end = run_day - dt.timedelta(days=1)
-    landed = raw.loaded_before(run_day)
-    done = wh.store.read_text(wh.name(PROGRESS))
-    since = dt.datetime.fromisoformat(done) if done else None
-    if since is not None and since.date() >= run_day:
-        since = None
-    valid, bad = split_raw(landed)
-    wh.overwrite(QUARANTINE, bad)
-    rel = lossless_refresh(wh, landed, since, events_raw=valid)
-    rows = metrics.active_users_7d_documented(rel[USER_TX], rel[HISTORY], rel[HUB], end, load_ts=wh.load_ts)
-    fact = merge_by_date(wh, FACT, rows, ACTIVE_USERS_DOCUMENTED)
-    report = quality.quality_report({**rel, FACT: fact}, landed.created)
-    failing = quality.failing_assertions(report).withColumn("run_day", F.lit(run_day)).withColumn(
-        "evaluated_at", F.current_timestamp()
-    )
-    wh.store.overwrite(wh.name(f"{ASSERTION_FAILURES}_{run_day:%Y%m%d}"), failing)
-    n_failed = wh.store.read(wh.name(f"{ASSERTION_FAILURES}_{run_day:%Y%m%d}")).count()
-    status = wh.spark.createDataFrame(
-        [(run_day, "failed" if n_failed else "passed", n_failed)], "run_day date, status string, failed_assertions bigint"
-    ).withColumn("recorded_at", F.current_timestamp())
-    wh.store.overwrite(wh.name(f"{RUN_STATUS}_{run_day:%Y%m%d}"), status)
-    wh.store.write_text(wh.name(PROGRESS), dt.datetime.combine(run_day, dt.time()).isoformat())
-    lo = end - dt.timedelta(days=6)
-    return wh.read(FACT, ACTIVE_USERS_DOCUMENTED).where(F.col("date_key").between(F.lit(lo), F.lit(end)))
-
-
 # -------------------------------------------------------------------- replays
 
 

@@ -67,7 +67,11 @@ def user_daily_transactions(
     join would.  NULL users and NULL dates form groups of their own, and a
     group whose counts are all NULL totals NULL.
     """
-    totals = attach_owner_daily(transactions, created)
+    return finish_user_totals(attach_owner_daily(transactions, created), namespace, load_ts)
+
+
+def finish_user_totals(totals: DataFrame, namespace: str = "raw", load_ts: dt.datetime | None = None) -> DataFrame:
+    """(user_id_hashed, date, total_transactions) rows with their key and lineage."""
     return totals.select(
         user_day_key("user_id_hashed", "date").alias("user_daily_transaction_id"),
         "user_id_hashed",

@@ -219,6 +219,13 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def publish_catalog_view(spark: SparkSession, folder: str, schema: str, name: str) -> DataFrame:
+    """A catalog view ``schema.name`` of the Parquet files below ``folder``; the schema is made if missing."""
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.`{name}` AS SELECT * FROM parquet.`{folder}/*`")
+    return spark.table(f"`{schema}`.`{name}`")
+
+
 def table_name(name: str, prefix: str) -> str:
     """``<prefix>_<name>``, the stored name of a relation."""
     return f"{prefix}_{name}"

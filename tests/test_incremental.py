@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from conftest import CLOSED, CREATED, REOPENED, TRANSACTIONS, make_raw, rows_of, ts
 from ledgerflow.functions.dates import ntz_literal
-from ledgerflow.plans import dimension, incremental, pipeline, staging
+from ledgerflow.plans import dimension, incremental, pipeline, schedule, staging
 from ledgerflow.sources.schemas import EVENT_HISTORY
 from ledgerflow.sources.store import MergeAmbiguityError, TableStore, _fmt, upsert_by_key
 
@@ -105,10 +105,11 @@ def test_daily_run_releases_events_that_landed_before_their_account(spark):
     for days in ([3, 4], [4]):
         wh = pipeline.warehouse_at(spark, tempfile.mkdtemp(prefix="wh-"))
         for day in days:
-            pipeline.daily_run(wh, raw, dt.date(2020, 8, day))
+            schedule.daily_run(wh, raw, dt.date(2020, 8, day))
+        found = schedule.relations(wh)
         stored.append((
-            rows_of(wh.read(pipeline.HISTORY), "unique_event_id"),
-            rows_of(wh.read(pipeline.DIM), "account_id_hashed", "account_status")))
+            rows_of(found[pipeline.HISTORY], "unique_event_id"),
+            rows_of(found[pipeline.DIM], "account_id_hashed", "account_status")))
     assert stored[0] == stored[1] and len(stored[0][0]) == 3
 
 
@@ -224,8 +225,8 @@ def test_replay_lossless_restarts(spark):
 def test_daily_run_matches_documented_metric(spark):
     raw = _spread_raw(spark)
     wh = pipeline.warehouse_at(spark, tempfile.mkdtemp(prefix="wh-"))
-    pipeline.daily_run(wh, raw, dt.date(2020, 8, 3))
-    got = pipeline.daily_run(wh, raw, dt.date(2020, 8, 13))
+    schedule.daily_run(wh, raw, dt.date(2020, 8, 3))
+    got = schedule.daily_run(wh, raw, dt.date(2020, 8, 13))
     from ledgerflow.plans import metrics
 
     landed = raw.loaded_before(dt.date(2020, 8, 13))
@@ -237,7 +238,7 @@ def test_daily_run_matches_documented_metric(spark):
     )
     assert rows_of(_no_meta(got)) == rows_of(_no_meta(expected))
     # A second run of the same day changes nothing.
-    again = pipeline.daily_run(wh, raw, dt.date(2020, 8, 13))
+    again = schedule.daily_run(wh, raw, dt.date(2020, 8, 13))
     assert rows_of(_no_meta(again)) == rows_of(_no_meta(expected))
 
 
