@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import dimension, incremental, metrics, monitoring, pipeline, quality, reports, schedule, staging
+from ledgerflow.plans import dimension, incremental, metrics, monitoring, pipeline, quality, reconcile, reports, retention, schedule, staging
 from ledgerflow.session import configure, new_run_folder
 from ledgerflow.sources.quarantine import split_raw
 from ledgerflow.sources.readers import RawTables
@@ -350,6 +350,41 @@ def warehouse_catch_up(
     return schedule.catch_up(_lasting(spark, folder, ""), raw, first_day, last_day)
 
 
+# --------------------------------------------------- retention, reconciliation
+
+
+def user_activity_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users active in the week up to each date who are active again in the week after it."""
+    last = SPAN_END - dt.timedelta(days=7)
+    return retention.activity_retention(_user_tx(_raw(spark, data_dir)), SPAN_START, last)
+
+
+def signup_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users by the month of their first account, and the share that transacts in each later month."""
+    raw = _raw(spark, data_dir)
+    return retention.cohort_retention(raw.transactions, raw.created, SPAN_START, SPAN_END)
+
+
+def account_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of accounts of each type still open after each number of days."""
+    raw = _raw(spark, data_dir)
+    return retention.account_survival(_unique(raw), _hub(raw), END_DATE)
+
+
+def account_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed row per account; overruled values are stored beside it for review."""
+    raw = _raw(spark, data_dir)
+    wh = _warehouse(spark, "account_master")
+    master = wh.overwrite("account_master", reconcile.account_master(raw.created))
+    wh.overwrite("account_master_overruled", reconcile.overruled_values(raw.created, master))
+    return master
+
+
+def account_type_normalisation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of an account type with its trimmed lower-case form."""
+    return reconcile.account_type_spellings(_raw(spark, data_dir).created)
+
+
 # ----------------------------------------------------------------- quality
 
 

@@ -267,6 +267,25 @@ def open_accounts_by_day(unique_events: DataFrame, hub: DataFrame, lo, hi) -> Da
     return total.unionByName(by_type)
 
 
+def two_state_changes(first: DataFrame, second: DataFrame, hi, names: list[str]) -> DataFrame:
+    """Daily changes of how many users are in the first state, in the second, and in both.
+
+    Both inputs hold disjoint day ranges per user.  Their edges are each user's change
+    days; a running sum per user gives both states, and the change of "both" follows from
+    consecutive states.
+    """
+    user = ["user_id_hashed"]
+    edges = range_edges(first, user, hi, {"da": 1, "do": 0}).unionByName(range_edges(second, user, hi, {"da": 0, "do": 1}))
+    per_user = edges.groupBy("user_id_hashed", "day").agg(F.sum("da").alias("da"), F.sum("do").alias("do"))
+    order = Window.partitionBy("user_id_hashed").orderBy("day")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    both = ((F.sum("da").over(upto) > 0) & (F.sum("do").over(upto) > 0)).cast("int")
+    with_both = per_user.withColumn("_both", both).withColumn(
+        "db", F.col("_both") - F.coalesce(F.lag("_both").over(order), F.lit(0))
+    )
+    return with_both.groupBy("day").agg(*[F.sum(change).alias(name) for change, name in zip(("da", "do", "db"), names)])
+
+
 def active_users_documented(
     user_tx: DataFrame,
     unique_events: DataFrame,
@@ -279,34 +298,12 @@ def active_users_documented(
     """The documented metric for every day in [lo, hi].
 
     ``active_open_users_count`` counts users both active and open on the day.
-    All three counts come from one pass: each user's active and open day
-    ranges become change days, a window per user tracks both states, and
-    the per-day changes are summed into running totals.  Each input is read
-    once, and no join pairs ranges.
+    All three counts come from one pass over the changes of each user's states
+    (:func:`two_state_changes`).  Each input is read once, and no join pairs ranges.
     """
     spark = user_tx.sparkSession
-    user = ["user_id_hashed"]
-    active = active_user_ranges(user_tx, lo, hi, window_days)
-    opened = open_user_ranges(unique_events, hub, lo, hi)
-    # Each user's change days, with the change of their active and open
-    # state; a running sum per user gives both states, and the change of
-    # "active and open" follows from consecutive states.
-    edges = range_edges(active, user, hi, {"da": 1, "do": 0}).unionByName(
-        range_edges(opened, user, hi, {"da": 0, "do": 1})
-    )
-    per_user = edges.groupBy("user_id_hashed", "day").agg(F.sum("da").alias("da"), F.sum("do").alias("do"))
-    order = Window.partitionBy("user_id_hashed").orderBy("day")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    both = ((F.sum("da").over(upto) > 0) & (F.sum("do").over(upto) > 0)).cast("int")
-    with_both = per_user.withColumn("_both", both).withColumn(
-        "db", F.col("_both") - F.coalesce(F.lag("_both").over(order), F.lit(0))
-    )
-    per_day = with_both.groupBy("day").agg(
-        F.sum("da").alias("active_users_count"),
-        F.sum("do").alias("open_users_count"),
-        F.sum("db").alias("active_open_users_count"),
-    )
     names = ["active_users_count", "open_users_count", "active_open_users_count"]
+    per_day = two_state_changes(active_user_ranges(user_tx, lo, hi, window_days), open_user_ranges(unique_events, hub, lo, hi), hi, names)
     counts = fill_days(date_spine(spark, lo, hi), running_totals(per_day, hi, names), *names)
     return counts.select(
         "date_key",
