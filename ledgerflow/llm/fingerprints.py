@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.llm.graph import components
-from ledgerflow.llm.tables import stored
+from ledgerflow.llm.tables import keeps_columns, stored
 
 SHINGLE_WORDS = 4
 DISTANCE = 4
@@ -202,6 +202,7 @@ def near_duplicates(marked: DataFrame, order: str = "doc_id") -> DataFrame:
     return marked.join(named, "fingerprint")
 
 
+@keeps_columns
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """Keep one document of each component: the one with the smallest id.
 

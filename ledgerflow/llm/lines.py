@@ -14,9 +14,10 @@ edits before it.  So:
    stops comparing a line once it is linked, so a key with many variants of one
    line returns as many links as lines, not all pairs.
 
-Linked lines form classes.  A class found in ``MIN_DOCS`` or more documents is
-boilerplate: it stays where it first occurs, by document id, and goes elsewhere.  Shorter runs of
-copies are left to document-level deduplication.
+Linked lines form classes.  A class found in ``min_docs`` or more documents stays where it
+first occurs, by document id, and goes elsewhere.  With two, near copies of a document are
+left with the lines that differ by more; where whole copies are removed later, a larger
+number leaves small groups of them to that step.
 
 A few edits turn a shorter line into one that says something else, so shorter
 lines form a class only with their exact copies.  Those without a letter, such as
@@ -37,12 +38,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.graph import components
-from ledgerflow.llm.tables import stored
+from ledgerflow.llm.tables import keeps_columns, stored
 
 EDITS = 2
 #: From this length on, lines a few edits apart count as the same.
 MIN_CHARS = 40
-MIN_DOCS = 10
+MIN_DOCS = 2
 #: Candidate line ids that are small enough for every task.
 BROADCAST_LINES = 4_000_000
 
@@ -217,7 +218,7 @@ def line_links(lines: DataFrame) -> DataFrame:
     )
 
 
-def repeated_lines(docs: DataFrame) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """Lines to remove: ``document``, and the positions ``at`` (array) in its text."""
     lines = _removable_lines(docs)
     found = stored(lines.select("document", "doc_id", "at", "line_id"), "line-ids")
@@ -228,16 +229,16 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     # Two counts in a row, each summed up before its shuffle, instead of a distinct count.
     often = stored(
         own.groupBy("line_class", "place.document").agg(F.min("place").alias("place")).groupBy("line_class")
-        .agg(F.count("*").alias("n"), F.min("place").alias("first")).where(F.col("n") >= MIN_DOCS), "often")
+        .agg(F.count("*").alias("n"), F.min("place").alias("first")).where(F.col("n") >= min_docs), "often")
     return (
         own.join(often, "line_class").where("place != first")
         .groupBy("place.document").agg(F.collect_set("place.at").alias("removed"))
     )
 
 
-def mark_repeated_lines(docs: DataFrame) -> DataFrame:
+def mark_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """Add ``removed``, the positions of the repeated lines (null: none)."""
-    removed = stored(repeated_lines(docs), "removed").withColumnRenamed("removed", "_removed")
+    removed = stored(repeated_lines(docs, min_docs), "removed").withColumnRenamed("removed", "_removed")
     docs = docs.drop("removed")
     # Removals grow with the documents, so both sides are shuffled at every size.
     return docs.withColumn("_document", _document()).join(
@@ -250,8 +251,9 @@ def text_without(removed: Column) -> Column:
     return F.when(removed.isNull(), F.col("text")).otherwise(F.array_join(lines, "\n"))
 
 
-def remove_repeated_lines(docs: DataFrame) -> DataFrame:
+@keeps_columns
+def remove_repeated_lines(docs: DataFrame, min_docs: int = MIN_DOCS) -> DataFrame:
     """Documents without repeated lines; those of which nothing remains are dropped."""
-    marked = mark_repeated_lines(docs)
+    marked = mark_repeated_lines(docs, min_docs)
     cleaned = marked.withColumn("text", text_without(F.col("removed")))
     return cleaned.where("removed IS NULL OR trim(text) != ''").select(*[f"`{name}`" for name in docs.columns])

@@ -94,7 +94,8 @@ def measure(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     keep = [name for name in keep if name not in COUNTS]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # Small batches, since kept columns may hold the texts too.
+        for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
             counts = np.array([count_text(value.as_py()) for value in batch.column(text)], np.int64).reshape(-1, len(COUNTS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(name) for name in keep] + [pa.array(column) for column in counts.T], names=[*keep, *COUNTS])

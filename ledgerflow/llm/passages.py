@@ -32,6 +32,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerflow.llm.tables import keeps_columns
+
 #: Words per shard, and every how many positions a suffix keeps its position.
 SHARD_WORDS = 2_000_000
 SAMPLE_STEP = 16
@@ -280,6 +282,7 @@ def cut_spans(text: str | None, spans: list | None) -> str | None:
     return b"".join([*kept, data[at:]]).decode("utf-8")
 
 
+@keeps_columns
 def remove_passages(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Documents with the benchmark passages cut out of their texts.
 

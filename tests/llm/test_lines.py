@@ -57,7 +57,7 @@ def test_boilerplate_goes_once_and_rare_copies_stay(make_docs, prose):
     own = [prose(20, i) for i in range(14)]
     texts = [f"{own[i]}\n{notice.format(i % 10)}\n---" for i in range(14)] + [own[0], None, "", notice.format(3)]
     docs = make_docs(texts)
-    out = lines.remove_repeated_lines(docs)
+    out = lines.remove_repeated_lines(docs, 10)
     assert out.columns == docs.columns
     got = {row.doc_id: row.text for row in out.collect()}
     assert sum("number" in (text or "") for text in got.values()) == 1
