@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from ledgerflow.llm import byte_pairs, fingerprints, jobs, lines, outliers, passages
 from ledgerflow.llm.tables import corpus_table, stored
 
+#: Documents that make a repeated line boilerplate.
+BOILERPLATE_DOCS = 10
+
 
 def reject_outliers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
@@ -21,8 +24,8 @@ def reject_outliers(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Remove lines that many documents repeat."""
-    return lines.remove_repeated_lines(docs).withColumn("n_chars", F.length("text"))
+    """Remove lines that many documents repeat; small groups of copies are left to the next stage."""
+    return lines.remove_repeated_lines(docs, BOILERPLATE_DOCS).withColumn("n_chars", F.length("text"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ FROM account_created GROUP BY account_id_hashed
 """
 
 #: The characters of Unicode's White_Space property.
-WHITE_SPACE = "\t\n\v\f\r \x85\xa0 " + "".join(map(chr, range(0x2000, 0x200B))) + "    　"
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 ACCOUNT_TYPE_SPELLINGS_SQL = f"""
 SELECT lower(trim(account_type, '{WHITE_SPACE}')) AS normalised_type, account_type AS raw_type,
        COUNT(*) OVER (PARTITION BY lower(trim(account_type, '{WHITE_SPACE}'))) AS spellings,
