@@ -135,7 +135,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = corpus_table(spark, data_dir, "documents").select("doc_id", "text", (fold == 2).alias("held_out"))
     trie = language_model.train(docs.where("NOT held_out"))
     return language_model.score(docs, trie, ["doc_id", "held_out"]).select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(trie[1]).cast("long").alias("train_tokens"), "base_score", "score")
+        "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def main_page_text(spark: SparkSession, data_dir: str) -> DataFrame:

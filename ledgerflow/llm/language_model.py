@@ -5,19 +5,24 @@ the word before them and after the two words before them.  The probability of a
 word interpolates the discounted counts after two words with those after one, and
 these with word counts.  Every sequence seen counts, also those seen once.
 
-Spark builds the trie in shards by the hash of the context, one or two words; their
-number grows with the corpus.  A shard holds
+Spark builds the trie in shards by the hash of the context, one or two words;
+their number grows with the corpus.  A shard of words holds their exact counts.  A
+shard of sequences holds
 
 - its contexts and, as an Elias-Fano sequence, where the successors of each begin;
-  single words also have their counts;
-- the successors, numbered in the shard's own vocabulary and searched within their
-  context's range, and their probabilities quantised to 16 bits.
+- the successors, searched within their context's range, and their probabilities,
+  quantised to the 256 values that suit the shard best.
+
+Sequences are told apart by 32 bits of their context and 24 to 32 of their last word,
+beside the shard.  Of the sequences never seen, well under one in a hundred is taken
+for one that was.  Words and their counts are exact.
 
 The shards lie in files on the shared storage.  Python workers map them into
 memory in place where that storage is mounted; from other stores every executor
 fetches the files first.
 
-A null text counts as empty: it is one end token.
+A null text counts as empty: it is one end token.  Repeated rows count as often as they
+occur, long texts are taken whole, and without training documents every probability is one.
 """
 
 from __future__ import annotations
@@ -29,6 +34,7 @@ from urllib.parse import unquote, urlparse
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -38,12 +44,17 @@ from pyspark.sql import types as T
 from ledgerflow.session import new_run_folder
 
 DISCOUNT = 0.75
-#: Training tokens for each shard of a context length.
-SHARD_TOKENS = 8_000_000
+#: Bytes of training text for each shard of a level.
+SHARD_BYTES = 16_000_000
+#: Bytes of text that are counted and scored at once, or a single longer text.
+COUNT_BYTES, SCORE_BYTES = 24_000_000, 12_000_000
 #: Range and steps of quantised base-10 logarithms.
 LOWEST, STEPS = -16.0, 65_535
 MEMO_WORDS = 400_000
 END = xxhash.xxh64_intdigest(b"\n end \n")
+HALF = np.uint64(32)
+#: Bits of the last word that tell sequences of two and three words apart.
+LAST_WORD = {1: np.uint64(0xFFFFFFFF), 2: np.uint64(0xFFFFFF00)}
 
 
 class _WordHashes(dict):
@@ -54,89 +65,81 @@ class _WordHashes(dict):
         return value
 
 
-def _tokens(column: pa.Array, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the word before the last, the last word and the word, and how many tokens each text has."""
+def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in pieces of about ``size`` bytes of text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        cuts = [0, *(np.flatnonzero(np.diff(ends // size)) + 1).tolist(), batch.num_rows]
+        yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
+
+
+def _tokens(column: pa.Array, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words and ends, and how many tokens each text has."""
     texts = []
     for text in column:
         words = (text.as_py() or "").encode("utf-8", "replace").lower().split()
         texts.append(np.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), np.uint64(END)))
-    tokens = np.concatenate(texts) if texts else np.empty(0, np.uint64)
-    # Before the first word of a text stands the end of another, and nothing before that counts.
-    before = np.concatenate([[np.uint64(END)], tokens[:-1]])[: len(tokens)]
-    earlier = np.concatenate([[np.uint64(END)], before[:-1]])[: len(tokens)]
-    earlier[before == np.uint64(END)] = END
-    return earlier, before, tokens, np.array([len(x) for x in texts], int)
+    return np.concatenate(texts), np.array([len(x) for x in texts], int)
 
 
-def _mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
-    return (before ^ before >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15) + word
+def _sequences(tokens: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of the ``level`` words before each token, and the key of both within their shard."""
+    if level == 0:
+        return tokens, tokens
+    # Before the first word of a text stands the end of another, and nothing before that counts.
+    context = np.append(np.uint64(END), tokens[:-1])
+    if level == 2:
+        earlier = np.append(np.uint64(END), context[:-1])
+        earlier[context == np.uint64(END)] = END
+        context += (earlier ^ earlier >> np.uint64(31)) * np.uint64(0x9E3779B97F4A7C15)
+    return context, context << HALF | tokens & LAST_WORD[level]
 
 
-def _distinct(before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    _, first, back, count = np.unique(_mixed(before, word), return_index=True, return_inverse=True, return_counts=True)
-    return first, back, count
+def _by_shard(context: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The shards that contexts belong to, each with its rows."""
+    place = (context >> HALF) % np.uint64(shards)
+    place = place.astype(np.uint16 if shards <= 65_536 else np.uint32)
+    order = np.argsort(place, kind="stable")
+    starts = _run_starts(place[order])
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(order)]):
+        yield int(place[order[start]]), order[start:end]
 
 
-def count_words(docs: DataFrame) -> DataFrame:
-    """How often each ``word`` occurs, by hash."""
+def _run_starts(values: np.ndarray) -> np.ndarray:
+    """Where a new value begins."""
+    return np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
-        for batch in batches:
-            word, count = np.unique(_tokens(batch.column("text"), hashes)[2], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(count)], names=["word", "n"])
 
-    return docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+def _pack_counts(keys: np.ndarray) -> bytes:
+    """How often each key occurs: sorted, as differences, in planes of equally significant bytes."""
+    keys = np.sort(keys)
+    starts = _run_starts(keys)
+    rows = np.vstack([np.diff(keys[starts], prepend=np.uint64(0)), np.diff(starts, append=len(keys)).astype(np.uint64)])
+    planes = rows.view(np.uint8).reshape(2, -1, 8).transpose(0, 2, 1)
+    return len(starts).to_bytes(8, "little") + pa.compress(planes.tobytes(), "zstd", asbytes=True)
 
 
-def _pack_counts(words: list[np.ndarray], count: np.ndarray) -> bytes:
-    """Counts of word sequences, compressed to a fraction of their hashes.
+def _unpack_counts(data: bytes) -> tuple[np.ndarray, np.ndarray]:
+    width = int.from_bytes(data[:8], "little")
+    planes = np.frombuffer(pa.decompress(data[8:], 16 * width, "zstd", asbytes=True), np.uint8).reshape(2, 8, width)
+    steps, count = planes.transpose(0, 2, 1).copy().view(np.uint64)[:, :, 0]
+    return np.cumsum(steps, dtype=np.uint64), count.astype(np.int64)
 
-    Words are numbered by frequency, rows sorted and numbers cut into planes of
-    equally significant bytes, most of which are zero.
-    """
-    vocabulary, numbers, often = np.unique(np.concatenate(words), return_inverse=True, return_counts=True)
-    order = np.argsort(-often, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order), dtype=np.uint32)
-    rows = np.vstack([rank[numbers].reshape(len(words), -1), count.astype(np.uint32)])
-    rows = rows[:, np.lexsort(rows[-2::-1])]
-    rows[0] = np.diff(rows[0], prepend=np.uint32(0))
-    planes = np.ascontiguousarray(rows).view(np.uint8).reshape(len(rows), -1, 4).transpose(0, 2, 1)
-    data = vocabulary[order].tobytes() + planes.tobytes()
-    return np.array([len(vocabulary), *rows.shape], np.int64).tobytes() + pa.compress(data, "zstd", asbytes=True)
-
-
-def _unpack_counts(data: bytes) -> tuple[list[np.ndarray], np.ndarray]:
-    n_words, height, width = np.frombuffer(data, np.int64, 3).tolist()
-    data = pa.decompress(data[24:], 8 * n_words + 4 * height * width, "zstd", asbytes=True)
-    planes = np.frombuffer(data, np.uint8, offset=8 * n_words).reshape(height, 4, width)
-    rows = planes.transpose(0, 2, 1).copy().view(np.uint32)[:, :, 0]
-    rows[0] = np.cumsum(rows[0], dtype=np.uint32)
-    vocabulary = np.frombuffer(data, np.uint64, n_words)
-    return [vocabulary[row] for row in rows[:-1]], rows[-1].astype(np.int64)
-
-
-def count_successors(docs: DataFrame, shards: int) -> DataFrame:
-    """Packed counts of the words after each context, summed up within batches.
-
-    Contexts of two words have the shards -1, -2 and so on.
-    """
+
+def count_sequences(docs: DataFrame, shards: int) -> DataFrame:
+    """Packed counts of words (level 0), pairs and triples, summed up within blocks of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = _WordHashes()
-        for batch in batches:
-            earlier, before, word, _ = _tokens(batch.column("text"), hashes)
-            for context, words in ((before, [before, word]), (_mixed(earlier, before), [earlier, before, word])):
-                first, _, count = _distinct(context, word)
-                place = context[first].view(np.int64) % shards
-                for number in np.unique(place).tolist():
-                    rows = np.flatnonzero(place == number)
-                    block = _pack_counts([column[first[rows]] for column in words], count[rows])
-                    shard = number if len(words) == 2 else ~number
-                    yield pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([block])], names=["shard", "counts"])
+        for block in _blocks(batches, COUNT_BYTES):
+            tokens, _ = _tokens(block.column("text"), hashes)
+            for level in range(3):
+                context, keys = _sequences(tokens, level)
+                for shard, rows in _by_shard(context, shards):
+                    columns = [pa.array([level], pa.int32()), pa.array([shard], pa.int32()), pa.array([_pack_counts(keys[rows])])]
+                    yield pa.RecordBatch.from_arrays(columns, names=["level", "shard", "counts"])
 
-    return docs.select("text").mapInArrow(run, "shard int, counts binary")
+    return docs.select("text").mapInArrow(run, "level int, shard int, counts binary")
 
 
 def elias_fano(values: np.ndarray) -> dict[str, np.ndarray]:
@@ -164,32 +167,43 @@ def _quantise(logs: np.ndarray) -> np.ndarray:
     return np.rint(np.clip(logs, LOWEST, 0) / LOWEST * STEPS).astype(np.uint16)
 
 
-ARRAYS = {"words": np.uint64, "counts": np.int64, "low_bits": np.int64, "low": np.uint32, "high": np.uint64,
-          "ones": np.int64, "vocabulary": np.uint64, "successors": np.uint32, "weights": np.uint16, "chances": np.uint16}
+def _code_book(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace 16-bit codes by numbers of at most 256 values, with more values where codes are frequent."""
+    often = np.bincount(codes, minlength=STEPS + 1)
+    present = np.flatnonzero(often)
+    often = often[present]
+    number = np.arange(len(present)) if len(present) <= 256 else (np.cumsum(often) - often) * 256 // len(codes)
+    table = np.zeros(STEPS + 1, np.uint8)
+    table[present] = number
+    return table[codes], np.bincount(number, present * often) / np.maximum(1, np.bincount(number, often))
+
+
+#: The arrays of a shard; ``about`` is its level and number, and how many tokens and keys it has.
+ARRAYS = {"about": np.int64, "words": np.uint64, "counts": np.int64, "contexts": np.uint32, "low_bits": np.int64, "low": np.uint32,
+          "high": np.uint64, "ones": np.int64, "weights": np.uint16, "successors": np.uint32, "chances": np.uint8, "book": np.float64}
 
 
 def _levels(table: pa.Table) -> pa.Table:
-    """One shard's levels from the counts of words after its contexts."""
-    parts = []
-    for block in table.column("counts"):
-        (*context, word), n = _unpack_counts(block.as_py())
-        parts.append((_mixed(*context) if len(context) == 2 else context[0], word, n))
-    before, word, n = map(np.concatenate, zip(*parts))
-    del parts
-    order = np.lexsort((word, before))
-    before, word, n = before[order], word[order], n[order]
-    starts = np.flatnonzero(np.concatenate([[True], (before[1:] != before[:-1]) | (word[1:] != word[:-1])]))
-    before, word, n = before[starts], word[starts], np.add.reduceat(n, starts)
-    starts = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
-    ends = np.append(starts, len(before))
-    counts, successors = np.add.reduceat(n, starts), np.diff(ends)
-    vocabulary, numbers = np.unique(word, return_inverse=True)
-    levels = {
-        # Every token follows another one, so a word's count is also its count as a context.
-        "words": before[starts], "counts": counts if table.column("shard")[0].as_py() >= 0 else counts[:0],
-        **elias_fano(ends), "vocabulary": vocabulary, "successors": numbers, "weights": _quantise(np.log10(DISCOUNT * successors / counts)),
-        "chances": _quantise(np.log10((n - DISCOUNT) / np.repeat(counts, successors)))}
-    return pa.table({"levels": [_pack([levels[name].astype(kind) for name, kind in ARRAYS.items()])]})
+    """One shard of a level from the counts of its keys."""
+    level, shard = table.column("level")[0].as_py(), table.column("shard")[0].as_py()
+    keys, n = map(np.concatenate, zip(*(_unpack_counts(block.as_py()) for block in table.column("counts"))))
+    order = np.argsort(keys)
+    keys, n = keys[order], n[order]
+    starts = _run_starts(keys)
+    keys, n = keys[starts], np.add.reduceat(n, starts)
+    levels = {"about": np.array([level, shard, n.sum(), len(keys)])}
+    if level == 0:
+        levels |= {"words": keys, "counts": n}
+    else:
+        contexts = (keys >> HALF).astype(np.uint32)
+        starts = _run_starts(contexts)
+        ends = np.append(starts, len(keys))
+        counts, successors = np.add.reduceat(n, starts), np.diff(ends)
+        chances, book = _code_book(_quantise(np.log10((n - DISCOUNT) / np.repeat(counts, successors))))
+        levels |= {
+            "contexts": contexts[starts], **elias_fano(ends), "weights": _quantise(np.log10(DISCOUNT * successors / counts)),
+            "successors": keys & LAST_WORD[1], "chances": chances, "book": 10 ** (book / STEPS * LOWEST)}
+    return pa.table({"levels": [_pack([levels.get(name, np.empty(0)).astype(kind) for name, kind in ARRAYS.items()])]})
 
 
 def _pack(arrays: list[np.ndarray]) -> bytes:
@@ -215,29 +229,28 @@ def _unpack(data: np.ndarray) -> Iterator[dict[str, np.ndarray]]:
         at += 8
 
 
-def train(docs: DataFrame) -> tuple[list[str], int, int, int]:
-    """Build the trie; returns its files, and how many tokens, distinct tokens and shards it has."""
-    total, distinct = count_words(docs).agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shards = 1 + total // SHARD_TOKENS
+def train(docs: DataFrame) -> tuple[list[str], int]:
+    """Build the trie; returns its files and how many shards each level has."""
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    shards = 1 + size // SHARD_BYTES
     folder = new_run_folder(docs.sparkSession, "trie")
     (
-        count_successors(docs, shards).groupBy("shard").applyInArrow(_levels, "levels binary")
+        count_sequences(docs, shards).groupBy("level", "shard").applyInArrow(_levels, "levels binary")
         .select(F.col("levels").cast("string"))
         .write.option("compression", "none").text(folder)
     )
-    return sorted(docs.sparkSession.read.text(folder).inputFiles()), total, distinct, shards
+    return sorted(docs.sparkSession.read.text(folder).inputFiles()), shards
 
 
 @lru_cache(maxsize=1)
-def _load(files: tuple[str, ...], shards: int) -> dict[int, dict[str, np.ndarray]]:
-    """Map the levels of all shards into memory, from full paths or names of fetched files."""
+def _load(files: tuple[str, ...]) -> dict[tuple[int, int], dict[str, np.ndarray]]:
+    """Map all shards into memory, by level and number, from full paths or names of fetched files."""
     found = {}
     for file in files:
         path = file if os.path.isabs(file) else SparkFiles.get(file)
         if os.path.getsize(path):
             for levels in _unpack(np.memmap(path, np.uint8, "r")):
-                number = int(levels["words"][:1].view(np.int64)[0]) % shards
-                found[number if len(levels["counts"]) else ~number] = levels
+                found[tuple(levels["about"][:2].tolist())] = levels
     return found
 
 
@@ -252,68 +265,78 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return at, (at < len(keys)) & (keys[np.minimum(at, len(keys) - 1)] == wanted) if len(keys) else np.zeros(len(wanted), bool)
 
 
-def _after(trie, before: np.ndarray, word: np.ndarray, place: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probability of each word after its context in shard ``place``, from that after a shorter one."""
-    weight, own = np.ones(len(word)), np.zeros(len(word))
-    for number in np.unique(place).tolist():
-        if number not in trie:
+def _search(values: np.ndarray, wanted: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Binary search for each wanted value between its own bounds: where it would be, and whether it is there."""
+    low, high, open_rows = begin.copy(), end.copy(), np.arange(len(wanted))
+    while len(open_rows):
+        middle = (low[open_rows] + high[open_rows]) // 2
+        less = values[middle] < wanted[open_rows]
+        low[open_rows[less]] = middle[less] + 1
+        high[open_rows[~less]] = middle[~less]
+        open_rows = open_rows[low[open_rows] < high[open_rows]]
+    return low, (low < end) & (values[np.minimum(low, len(values) - 1)] == wanted)
+
+
+def _after(trie, level: int, tokens: np.ndarray, shards: int, shorter: np.ndarray) -> np.ndarray:
+    """Probability of each token after the ``level`` words before it, from that after fewer words."""
+    context, keys = _sequences(tokens, level)
+    chance = shorter.copy()
+    for shard, rows in _by_shard(context, shards):
+        if (level, shard) not in trie:
             continue
-        levels, rows = trie[number], np.flatnonzero(place == number)
-        rows = rows[np.argsort(before[rows])]  # neighbours in the trie are searched one after the other
-        at, known = _find(levels["words"], before[rows])
-        rows, at = rows[known], at[known]
+        levels = trie[level, shard]
+        rows = rows[np.argsort(keys[rows])]  # neighbours in the trie are searched one after the other
+        own = (keys[rows] >> HALF).astype(np.uint32)
+        starts = _run_starts(own)
+        sizes = np.diff(starts, append=len(own))
+        at, known = _find(levels["contexts"], own[starts])
+        rows, at, sizes = rows[np.repeat(known, sizes)], at[known], sizes[known]
         if not len(rows):
             continue
-        weight[rows] = 10 ** (levels["weights"][at] / STEPS * LOWEST)
-        successors = levels["successors"]
-        wanted, listed = _find(levels["vocabulary"], word[rows])
-        low, end = elias_fano_get(levels, at), elias_fano_get(levels, at + 1)
-        high = end.copy()
-        while (low < high).any():  # binary search inside each context's own successors
-            middle = (low + high) // 2
-            less = successors[np.minimum(middle, len(successors) - 1)] < wanted
-            low, high = np.where((low < high) & less, middle + 1, low), np.where((low < high) & ~less, middle, high)
-        hit = listed & (low < end) & (successors[np.minimum(low, len(successors) - 1)] == wanted)
-        own[rows[hit]] = 10 ** (levels["chances"][low[hit]] / STEPS * LOWEST)
-    return own + weight * shorter
-
-
-def _look_up(
-    trie, pair: np.ndarray, before: np.ndarray, word: np.ndarray, total: int, distinct: int, shards: int,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Count of each word and base-10 log probability after the two words before it."""
-    count, place = np.zeros(len(word), np.int64), word.view(np.int64) % shards
-    for number in np.unique(place).tolist():
-        if number in trie:
-            rows = np.flatnonzero(place == number)
-            at, known = _find(trie[number]["words"], word[rows])
-            count[rows[known]] = trie[number]["counts"][at[known]]
-    chance = _after(trie, before, word, before.view(np.int64) % shards, (count + 1) / (total + distinct + 1))
-    return count, np.log10(_after(trie, pair, word, ~(pair.view(np.int64) % shards), chance))
-
-
-def score(docs: DataFrame, trie: tuple[list[str], int, int, int], keep: list[str]) -> DataFrame:
-    """``n_tokens``, ``n_known``, ``base_score`` (word counts alone) and ``score`` of each text."""
-    files, total, distinct, shards = trie
+        begin, end = (np.repeat(elias_fano_get(levels, place), sizes) for place in (at, at + 1))
+        chance[rows] *= np.repeat(10 ** (levels["weights"][at] / STEPS * LOWEST), sizes)
+        at, hit = _search(levels["successors"], (keys[rows] & LAST_WORD[1]).astype(np.uint32), begin, end)
+        chance[rows[hit]] += levels["book"][levels["chances"][at[hit]]]
+    return chance
+
+
+def _word_counts(trie, tokens: np.ndarray, shards: int) -> np.ndarray:
+    words, back = np.unique(tokens, return_inverse=True)
+    count = np.zeros(len(words), np.int64)
+    for shard, rows in _by_shard(words, shards):
+        if (0, shard) in trie:
+            at, known = _find(trie[0, shard]["words"], words[rows])
+            count[rows[known]] = trie[0, shard]["counts"][at[known]]
+    return count[back]
+
+
+ADDED = {"n_tokens": T.LongType(), "n_known": T.LongType(), "train_tokens": T.LongType(), "base_score": T.DoubleType(), "score": T.DoubleType()}
+
+
+def score(docs: DataFrame, trie: tuple[list[str], int], keep: list[str]) -> DataFrame:
+    """Scores of each text, beside the columns ``keep``, which must not have the names of scores.
+
+    ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` (all tokens of the training
+    texts), ``base_score`` (word counts alone) and ``score``.
+    """
+    files, shards = trie
     for file in files:
         if not _mounted(file):
             docs.sparkSession.sparkContext.addFile(file)
     places = tuple(_mounted(file) or os.path.basename(file) for file in files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, hashes = _load(places, shards), _WordHashes()
-        for batch in (whole.slice(start, 500) for whole in batches for start in range(0, whole.num_rows, 500)):
-            earlier, before, word, sizes = _tokens(batch.column("text"), hashes)
-            pair = _mixed(earlier, before)
-            first, back, _ = _distinct(pair, word)
-            count, chance = _look_up(levels, pair[first], before[first], word[first], total, distinct, shards)
-            base = np.log10((count + 1) / (total + distinct + 1))
+        levels, hashes = _load(places), _WordHashes()
+        total, distinct = (sum(int(own["about"][i]) for (level, _), own in levels.items() if level == 0) for i in (2, 3))
+        for block in _blocks(batches, SCORE_BYTES):
+            tokens, sizes = _tokens(block.column("text"), hashes)
+            count = _word_counts(levels, tokens, shards)
+            base = (count + 1) / (total + distinct + 1)
+            chance = _after(levels, 2, tokens, shards, _after(levels, 1, tokens, shards, base))
             starts = np.cumsum(sizes) - sizes
-            sums = [np.add.reduceat(x[back], starts) for x in ((count > 0).astype(np.int64), base, chance)]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(name) for name in keep), *map(pa.array, (sizes, *sums))],
-                names=[*keep, "n_tokens", "n_known", "base_score", "score"])
-
-    kinds = [field for field in docs.select(*keep).schema]
-    added = zip(("n_tokens", "n_known", "base_score", "score"), (T.LongType(), T.LongType(), T.DoubleType(), T.DoubleType()))
-    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, T.StructType([*kinds, *(T.StructField(*x) for x in added)]))
+            known, *logs = (np.add.reduceat(x, starts) for x in ((count > 0).astype(np.int64), np.log10(base), np.log10(chance)))
+            scores = (sizes, known, np.full(len(sizes), total), *logs)
+            yield pa.RecordBatch.from_arrays([*(block.column(name) for name in keep), *map(pa.array, scores)], names=[*keep, *ADDED])
+
+    kinds = [*docs.select(*keep).schema, *(T.StructField(*column) for column in ADDED.items())]
+    return docs.select(*dict.fromkeys([*keep, "text"])).mapInArrow(run, T.StructType(kinds))

@@ -18,9 +18,9 @@ def test_elias_fano_returns_every_value():
         assert (lm.elias_fano_get(lm.elias_fano(values), np.arange(len(values))) == values).all()
 
 
-@pytest.mark.parametrize("shard_tokens, mounted", [(8_000_000, True), (100, True), (100, False)])
-def test_scores_equal_definition(make_docs, prose, monkeypatch, shard_tokens, mounted):
-    monkeypatch.setattr(lm, "SHARD_TOKENS", shard_tokens)
+@pytest.mark.parametrize("shard_bytes, mounted", [(16_000_000, True), (500, True), (500, False)])
+def test_scores_equal_definition(make_docs, prose, monkeypatch, shard_bytes, mounted):
+    monkeypatch.setattr(lm, "SHARD_BYTES", shard_bytes)
     if not mounted:
         monkeypatch.setattr(lm, "_mounted", lambda file: None)
     texts = [prose(40, i) for i in range(30)] + [None, "", "One one", "ABE bod"]
@@ -32,7 +32,7 @@ def test_scores_equal_definition(make_docs, prose, monkeypatch, shard_tokens, mo
     triples = Counter(triple for own in split for triple in follows(own))
     pairs = Counter((b, c) for own in split for _, b, c in follows(own))
     total, distinct = sum(words.values()), len(words)
-    assert trie[1:] == (total, distinct, 1 + total // shard_tokens)
+    assert trie[1] == 1 + sum(len(text or "") for text in texts) // shard_bytes
 
     def after(counts, context, word, shorter):
         own = {key[-1]: n for key, n in counts.items() if key[:-1] == context}
@@ -49,7 +49,7 @@ def test_scores_equal_definition(make_docs, prose, monkeypatch, shard_tokens, mo
     fresh = [*texts[:3], None, "zzz abe", prose(50, 777), "one zzz one"]
     for row in lm.score(make_docs(fresh), trie, ["doc_id"]).collect():
         own = [*(fresh[row.doc_id] or "").lower().split(), None]
-        assert (row.n_tokens, row.n_known) == (len(own), sum(word in words for word in own))
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(own), sum(word in words for word in own), total)
         assert isclose(row.base_score, sum(log10((words[w] + 1) / (total + distinct + 1)) for w in own), rel_tol=1e-9)
         expected = sum(log10(chance(*triple)) for triple in follows(own))
         assert abs(row.score - expected) < 0.001 * len(own)
@@ -58,4 +58,22 @@ def test_scores_equal_definition(make_docs, prose, monkeypatch, shard_tokens, mo
 def test_nothing_to_learn_from(make_docs):
     trie = lm.train(make_docs(["abe"]).where("false"))
     row = lm.score(make_docs(["abe bod"]), trie, ["doc_id"]).first()
-    assert (row.n_tokens, row.n_known, row.base_score, row.score) == (3, 0, 0, 0)
+    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
+
+
+def test_code_book_keeps_frequent_values():
+    rng = np.random.default_rng(2)
+    codes = np.where(rng.random(20_000) < 0.5, 2_500, rng.integers(0, 60_000, 20_000)).astype(np.uint16)
+    numbers, book = lm._code_book(codes)
+    assert len(book) <= 256 and np.abs(book[numbers[codes == 2_500]] - 2_500).max() < 1
+    assert np.abs(book[numbers] - codes).max() < 1_500
+
+
+def test_small_blocks_change_nothing(make_docs, prose, monkeypatch):
+    texts = [None, *(prose(30, i) for i in range(20)), "", prose(400, 5)]
+    docs = make_docs(texts)
+    whole = {row.doc_id: row.score for row in lm.score(docs, lm.train(docs), ["doc_id"]).collect()}
+    monkeypatch.setattr(lm, "COUNT_BYTES", 300)
+    monkeypatch.setattr(lm, "SCORE_BYTES", 200)
+    parts = {row.doc_id: row.score for row in lm.score(docs, lm.train(docs), ["doc_id"]).collect()}
+    assert len(parts) == len(texts) and all(isclose(parts[i], whole[i], rel_tol=1e-9) for i in whole)
