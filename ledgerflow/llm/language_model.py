@@ -48,23 +48,14 @@ DISCOUNT = 0.75
 SHARD_BYTES = 16_000_000
 #: Bytes of text that are counted and scored at once, or a single longer text.
 COUNT_BYTES, SCORE_BYTES = 24_000_000, 12_000_000
-#: Range and steps of quantised base-10 logarithms.
+#: Range and steps of base-10 logarithms before values are chosen for a shard.
 LOWEST, STEPS = -16.0, 65_535
-MEMO_WORDS = 400_000
 END = xxhash.xxh64_intdigest(b"\n end \n")
 HALF = np.uint64(32)
 #: Bits of the last word that tell sequences of two and three words apart.
 LAST_WORD = {1: np.uint64(0xFFFFFFFF), 2: np.uint64(0xFFFFFF00)}
 
 
-class _WordHashes(dict):
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MEMO_WORDS:
-            self.clear()
-        value = self[word] = xxhash.xxh64_intdigest(word)
-        return value
-
-
 def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in pieces of about ``size`` bytes of text."""
     for batch in batches:
@@ -73,13 +64,16 @@ def _blocks(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordB
         yield from (batch.slice(start, end - start) for start, end in zip(cuts, cuts[1:]) if end > start)
 
 
-def _tokens(column: pa.Array, hashes: _WordHashes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and ends, and how many tokens each text has."""
-    texts = []
-    for text in column:
-        words = (text.as_py() or "").encode("utf-8", "replace").lower().split()
-        texts.append(np.append(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)), np.uint64(END)))
-    return np.concatenate(texts), np.array([len(x) for x in texts], int)
+def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of the distinct words and the end, the number of each token among them, and how many tokens each text has."""
+    texts = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(column, "")))
+    words = texts.flatten().dictionary_encode()
+    distinct = words.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter((xxhash.xxh64_intdigest(word) if word else END for word in distinct), np.uint64, len(distinct))
+    numbers = words.indices.to_numpy()
+    full = (hashes != np.uint64(END))[numbers]  # white space around a text leaves empty words
+    ends = np.append(0, np.cumsum(full))[texts.offsets.to_numpy()]
+    return np.append(hashes, np.uint64(END)), np.insert(numbers[full], ends[1:], len(hashes)), np.diff(ends) + 1
 
 
 def _sequences(tokens: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
@@ -130,9 +124,9 @@ def count_sequences(docs: DataFrame, shards: int) -> DataFrame:
     """Packed counts of words (level 0), pairs and triples, summed up within blocks of texts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = _WordHashes()
         for block in _blocks(batches, COUNT_BYTES):
-            tokens, _ = _tokens(block.column("text"), hashes)
+            words, numbers, _ = _tokens(block.column("text"))
+            tokens = words[numbers]
             for level in range(3):
                 context, keys = _sequences(tokens, level)
                 for shard, rows in _by_shard(context, shards):
@@ -143,44 +137,45 @@ def count_sequences(docs: DataFrame, shards: int) -> DataFrame:
 
 
 def elias_fano(values: np.ndarray) -> dict[str, np.ndarray]:
-    """A monotone sequence as low bits and a unary bit vector of the high ones."""
-    low_bits = max(0, int(values[-1] // max(1, len(values))).bit_length() - 1)
+    """A monotone sequence as up to eight low bits and a unary bit vector of the high ones."""
+    low_bits = min(8, max(0, int(values[-1] // max(1, len(values))).bit_length() - 1))
     high = (values >> low_bits) + np.arange(len(values))
     bits = np.zeros((int(high[-1]) // 64 + 1) * 64, np.uint8)
     bits[high] = 1
     words = np.packbits(bits, bitorder="little").view(np.uint64)
     return {
-        "low_bits": np.array([low_bits]), "low": (values & ((1 << low_bits) - 1)).astype(np.uint32), "high": words,
-        "ones": np.concatenate([[0], np.cumsum(np.bitwise_count(words), dtype=np.int64)]),
+        "low": (values & ((1 << low_bits) - 1)).astype(np.uint8) if low_bits else np.empty(0, np.uint8),
+        "low_bits": np.array([low_bits]), "high": words,
+        "ones": np.append(0, np.cumsum(np.bitwise_count(words), dtype=np.int64)).astype(np.uint32),
     }
 
 
 def elias_fano_get(code: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
     """The values at positions ``at``."""
-    word = np.searchsorted(code["ones"], at, "right") - 1
+    word, low_bits = np.searchsorted(code["ones"], at.astype(np.uint32), "right") - 1, int(code["low_bits"][0])
     bits = np.unpackbits(np.ascontiguousarray(code["high"][word]).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
     place = np.argmax(np.cumsum(bits, axis=1, dtype=np.uint8) == (at - code["ones"][word] + 1)[:, None], axis=1)
-    return ((word * 64 + place - at) << int(code["low_bits"][0])) + code["low"][at]
-
-
-def _quantise(logs: np.ndarray) -> np.ndarray:
-    return np.rint(np.clip(logs, LOWEST, 0) / LOWEST * STEPS).astype(np.uint16)
+    high = word * 64 + place - at
+    return (high << low_bits) + code["low"][at] if low_bits else high
 
 
-def _code_book(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Replace 16-bit codes by numbers of at most 256 values, with more values where codes are frequent."""
+def _code_book(chances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace probabilities by numbers of at most 256 values, which lie closer where probabilities are frequent."""
+    codes = np.rint(np.clip(np.log10(chances), LOWEST, 0) / LOWEST * STEPS).astype(np.uint16)
     often = np.bincount(codes, minlength=STEPS + 1)
     present = np.flatnonzero(often)
     often = often[present]
     number = np.arange(len(present)) if len(present) <= 256 else (np.cumsum(often) - often) * 256 // len(codes)
     table = np.zeros(STEPS + 1, np.uint8)
     table[present] = number
-    return table[codes], np.bincount(number, present * often) / np.maximum(1, np.bincount(number, often))
+    book = np.bincount(number, present * often) / np.maximum(1, np.bincount(number, often))
+    return table[codes], 10 ** (book / STEPS * LOWEST)
 
 
 #: The arrays of a shard; ``about`` is its level and number, and how many tokens and keys it has.
-ARRAYS = {"about": np.int64, "words": np.uint64, "counts": np.int64, "contexts": np.uint32, "low_bits": np.int64, "low": np.uint32,
-          "high": np.uint64, "ones": np.int64, "weights": np.uint16, "successors": np.uint32, "chances": np.uint8, "book": np.float64}
+ARRAYS = {"about": np.int64, "words": np.uint64, "counts": np.int64, "heads": np.uint32, "contexts": np.uint16,
+          "low_bits": np.int64, "low": np.uint8, "high": np.uint64, "ones": np.uint32, "weights": np.uint8, "weight_book": np.float64,
+          "successors": np.uint32, "chances": np.uint8, "chance_book": np.float64}
 
 
 def _levels(table: pa.Table) -> pa.Table:
@@ -199,10 +194,13 @@ def _levels(table: pa.Table) -> pa.Table:
         starts = _run_starts(contexts)
         ends = np.append(starts, len(keys))
         counts, successors = np.add.reduceat(n, starts), np.diff(ends)
-        chances, book = _code_book(_quantise(np.log10((n - DISCOUNT) / np.repeat(counts, successors))))
+        chances, chance_book = _code_book((n - DISCOUNT) / np.repeat(counts, successors))
+        weights, weight_book = _code_book(DISCOUNT * successors / counts)
         levels |= {
-            "contexts": contexts[starts], **elias_fano(ends), "weights": _quantise(np.log10(DISCOUNT * successors / counts)),
-            "successors": keys & LAST_WORD[1], "chances": chances, "book": 10 ** (book / STEPS * LOWEST)}
+            # Contexts are found by their first 16 bits in a table, and by the rest behind it.
+            "heads": np.searchsorted(contexts[starts], np.arange(1 << 16, dtype=np.uint32) << np.uint32(16)), "contexts": contexts[starts] & 0xFFFF,
+            **elias_fano(ends), "weights": weights, "weight_book": weight_book,
+            "successors": keys & LAST_WORD[1], "chances": chances, "chance_book": chance_book}
     return pa.table({"levels": [_pack([levels.get(name, np.empty(0)).astype(kind) for name, kind in ARRAYS.items()])]})
 
 
@@ -249,7 +247,7 @@ def _load(files: tuple[str, ...]) -> dict[tuple[int, int], dict[str, np.ndarray]
     for file in files:
         path = file if os.path.isabs(file) else SparkFiles.get(file)
         if os.path.getsize(path):
-            for levels in _unpack(np.memmap(path, np.uint8, "r")):
+            for levels in _unpack(np.asarray(np.memmap(path, np.uint8, "r"))):
                 found[tuple(levels["about"][:2].tolist())] = levels
     return found
 
@@ -267,7 +265,7 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 def _search(values: np.ndarray, wanted: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Binary search for each wanted value between its own bounds: where it would be, and whether it is there."""
-    low, high, open_rows = begin.copy(), end.copy(), np.arange(len(wanted))
+    low, high, open_rows = begin.copy(), end.copy(), np.flatnonzero(begin < end)
     while len(open_rows):
         middle = (low[open_rows] + high[open_rows]) // 2
         less = values[middle] < wanted[open_rows]
@@ -289,25 +287,26 @@ def _after(trie, level: int, tokens: np.ndarray, shards: int, shorter: np.ndarra
         own = (keys[rows] >> HALF).astype(np.uint32)
         starts = _run_starts(own)
         sizes = np.diff(starts, append=len(own))
-        at, known = _find(levels["contexts"], own[starts])
+        head, rest = own[starts] >> 16, (own[starts] & 0xFFFF).astype(np.uint16)
+        heads = np.append(levels["heads"], len(levels["contexts"])).astype(np.int64)
+        at, known = _search(levels["contexts"], rest, heads[head], heads[head + 1])
         rows, at, sizes = rows[np.repeat(known, sizes)], at[known], sizes[known]
         if not len(rows):
             continue
         begin, end = (np.repeat(elias_fano_get(levels, place), sizes) for place in (at, at + 1))
-        chance[rows] *= np.repeat(10 ** (levels["weights"][at] / STEPS * LOWEST), sizes)
+        chance[rows] *= np.repeat(levels["weight_book"][levels["weights"][at]], sizes)
         at, hit = _search(levels["successors"], (keys[rows] & LAST_WORD[1]).astype(np.uint32), begin, end)
-        chance[rows[hit]] += levels["book"][levels["chances"][at[hit]]]
+        chance[rows[hit]] += levels["chance_book"][levels["chances"][at[hit]]]
     return chance
 
 
-def _word_counts(trie, tokens: np.ndarray, shards: int) -> np.ndarray:
-    words, back = np.unique(tokens, return_inverse=True)
+def _word_counts(trie, words: np.ndarray, shards: int) -> np.ndarray:
     count = np.zeros(len(words), np.int64)
     for shard, rows in _by_shard(words, shards):
         if (0, shard) in trie:
             at, known = _find(trie[0, shard]["words"], words[rows])
             count[rows[known]] = trie[0, shard]["counts"][at[known]]
-    return count[back]
+    return count
 
 
 ADDED = {"n_tokens": T.LongType(), "n_known": T.LongType(), "train_tokens": T.LongType(), "base_score": T.DoubleType(), "score": T.DoubleType()}
@@ -326,11 +325,11 @@ def score(docs: DataFrame, trie: tuple[list[str], int], keep: list[str]) -> Data
     places = tuple(_mounted(file) or os.path.basename(file) for file in files)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        levels, hashes = _load(places), _WordHashes()
+        levels = _load(places)
         total, distinct = (sum(int(own["about"][i]) for (level, _), own in levels.items() if level == 0) for i in (2, 3))
         for block in _blocks(batches, SCORE_BYTES):
-            tokens, sizes = _tokens(block.column("text"), hashes)
-            count = _word_counts(levels, tokens, shards)
+            words, numbers, sizes = _tokens(block.column("text"))
+            tokens, count = words[numbers], _word_counts(levels, words, shards)[numbers]
             base = (count + 1) / (total + distinct + 1)
             chance = _after(levels, 2, tokens, shards, _after(levels, 1, tokens, shards, base))
             starts = np.cumsum(sizes) - sizes

@@ -6,7 +6,9 @@ from collections import Counter
 from math import isclose, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import xxhash
 
 from ledgerflow.llm import language_model as lm
 
@@ -63,10 +65,17 @@ def test_nothing_to_learn_from(make_docs):
 
 def test_code_book_keeps_frequent_values():
     rng = np.random.default_rng(2)
-    codes = np.where(rng.random(20_000) < 0.5, 2_500, rng.integers(0, 60_000, 20_000)).astype(np.uint16)
-    numbers, book = lm._code_book(codes)
-    assert len(book) <= 256 and np.abs(book[numbers[codes == 2_500]] - 2_500).max() < 1
-    assert np.abs(book[numbers] - codes).max() < 1_500
+    chances = np.where(rng.random(20_000) < 0.5, 0.25, 10 ** rng.uniform(-6, 0, 20_000))
+    numbers, book = lm._code_book(chances)
+    errors = np.abs(np.log10(book[numbers] / chances))
+    assert len(book) <= 256 and errors[chances == 0.25].max() < 0.001 and errors.max() < 0.1
+
+
+@pytest.mark.parametrize("text, words", [(" a\tB\x0b\x0c\r\nb ", "a b b"), ("\u00c4 \u00a0x", "\u00c4 \u00a0x"), ("  ", ""), (None, "")])
+def test_words_end_at_ascii_white_space(text, words):
+    hashes, numbers, sizes = lm._tokens(pa.array(["x", text, "y"], pa.string()))
+    expected = [xxhash.xxh64_intdigest(word) for word in words.split(" ") if word]
+    assert hashes[numbers].tolist()[2:-2] == [*expected, lm.END] and sizes.tolist() == [2, len(expected) + 1, 2]
 
 
 def test_small_blocks_change_nothing(make_docs, prose, monkeypatch):
