@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import dimension, incremental, metrics, monitoring, pipeline, quality, reconcile, reports, retention, schedule, staging
+from ledgerflow.plans import dimension, incremental, metrics, monitoring, pipeline, quality, reconcile, reports, retention, schedule, staging, versions
 from ledgerflow.session import configure, new_run_folder
 from ledgerflow.sources.quarantine import split_raw
 from ledgerflow.sources.readers import RawTables
@@ -380,6 +380,20 @@ def account_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return master
 
 
+def account_dimension_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state of every account with its run days: stored up to the load cutoff, then extended by the later days."""
+    raw = _raw(spark, data_dir)
+    wh = _warehouse(spark, "account_versions")
+    stored = wh.overwrite("dim_account_versions", versions.account_versions(raw, CUTOFF.date()))
+    return wh.overwrite("dim_account_versions", versions.extend_versions(stored, raw, CUTOFF.date()))
+
+
+def transaction_feed_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed, unowned, repeated and reported transactions of each date."""
+    raw = _raw(spark, data_dir)
+    return monitoring.feed_balance(raw.transactions, raw.created, _user_tx(raw))
+
+
 def account_type_normalisation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every spelling of an account type with its trimmed lower-case form."""
     return reconcile.account_type_spellings(_raw(spark, data_dir).created)

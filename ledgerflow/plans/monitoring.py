@@ -237,3 +237,41 @@ SELECT 'stg_user_transactions', user_id_hashed, CAST(max(transaction_date) AS TI
 UNION ALL
 SELECT 'dim_account', CAST(NULL AS VARCHAR), max(latest_update_ts) FROM dim
 """
+
+
+def feed_balance(transactions: DataFrame, created: DataFrame, user_totals: DataFrame) -> DataFrame:
+    """Per date, the transactions that landed beside those that ``user_totals`` reports.
+
+    The totals leave out accounts without a creation row and count an account once for each of its
+    creation rows.  ``feed - unowned + repeated = reported`` holds wherever the totals are up to date,
+    so a date that breaks it needs a rebuild.  Accounts meet their creation rows as one sum per date.
+    """
+    def total(amount: F.Column, name: str) -> F.Column:
+        return F.coalesce(F.sum(amount), F.lit(0)).cast("long").alias(name)
+
+    sums = transactions.groupBy("account_id_hashed", "date").agg(F.sum("transactions_num").alias("landed"))
+    creations = created.where("account_id_hashed IS NOT NULL").groupBy("account_id_hashed").agg(F.count("*").alias("creations"))
+    amount, nothing = F.col("landed"), F.lit(0).cast("long")
+    feed = sums.join(creations, "account_id_hashed", "left").select(
+        F.col("date").alias("transaction_date"), amount.alias("feed"), F.when(F.col("creations").isNull(), amount).alias("unowned"),
+        (amount * (F.col("creations") - 1)).alias("repeated"), nothing.alias("reported"), nothing.alias("nameless"))
+    reported = F.col("total_transactions")
+    totals = user_totals.select(
+        "transaction_date", *[nothing.alias(name) for name in ("feed", "unowned", "repeated")],
+        reported.alias("reported"), F.when(F.col("user_id_hashed").isNull(), reported).alias("nameless"))
+    return feed.unionByName(totals).groupBy("transaction_date").agg(
+        *[total(F.col(name), f"{name}_transactions") for name in ("feed", "unowned", "repeated", "reported", "nameless")])
+
+
+FEED_BALANCE_SQL = """
+WITH creations AS (
+    SELECT account_id_hashed, COUNT(*) AS k, COUNT(*) FILTER (user_id_hashed IS NULL) AS nameless FROM account_created GROUP BY 1
+)
+SELECT t.date AS transaction_date,
+       CAST(COALESCE(SUM(transactions_num), 0) AS BIGINT) AS feed_transactions,
+       CAST(COALESCE(SUM(transactions_num) FILTER (k IS NULL), 0) AS BIGINT) AS unowned_transactions,
+       CAST(COALESCE(SUM(transactions_num * (k - 1)), 0) AS BIGINT) AS repeated_transactions,
+       CAST(COALESCE(SUM(transactions_num * k), 0) AS BIGINT) AS reported_transactions,
+       CAST(COALESCE(SUM(transactions_num * nameless), 0) AS BIGINT) AS nameless_transactions
+FROM account_transactions t LEFT JOIN creations USING (account_id_hashed) GROUP BY t.date
+"""

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 SETTLED = ("user_id_hashed", "account_type", "created_ts")
 
 
-def _settled(column: str) -> Column:
-    """The value that landed last; of several, the first in byte order."""
+def latest_value(column: str) -> Column:
+    """The ``value`` that landed last; of several, the first in byte order.  The smallest of several results is the overall one."""
     age = F.expr("timestampdiff(MICROSECOND, loaded_ts, TIMESTAMP_NTZ'2200-01-01 00:00:00')")
-    return F.min(F.when(F.col(column).isNotNull(), F.struct(age.alias("age"), F.col(column).alias("value"))))["value"]
+    return F.min(F.when(F.col(column).isNotNull(), F.struct(age.alias("age"), F.col(column).alias("value"))))
 
 
 def account_master(created: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def account_master(created: DataFrame) -> DataFrame:
     """
     conflicts = sum(F.coalesce((F.min(c) != F.max(c)).cast("int"), F.lit(0)) for c in SETTLED)
     return created.groupBy("account_id_hashed").agg(
-        _settled("user_id_hashed").alias("user_id_hashed"), _settled("account_type").alias("account_type"),
+        latest_value("user_id_hashed")["value"].alias("user_id_hashed"), latest_value("account_type")["value"].alias("account_type"),
         F.max("created_ts").alias("created_ts"), conflicts.alias("conflicting_columns"))
 
 
