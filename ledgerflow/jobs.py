@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.plans import dimension, incremental, metrics, monitoring, pipeline, quality, reconcile, reports, retention, schedule, staging, versions
+from ledgerflow.plans import dimension, incremental, metrics, monitoring, nowcast, pipeline, quality, reconcile, reports, retention, schedule, staging, versions
 from ledgerflow.session import configure, new_run_folder
 from ledgerflow.sources.quarantine import split_raw
 from ledgerflow.sources.readers import RawTables
@@ -35,6 +35,7 @@ CUTOFF = dt.datetime(2020, 7, 1)
 AS_OF = dt.datetime(2020, 1, 1)
 RUN_DAY = dt.date(2020, 8, 13)
 FIRST_RUN_DAY = dt.date(2020, 8, 6)
+FIRST_NOWCAST_DAY = dt.date(2020, 7, 1)
 PREFIX = "acct"
 SCHEMA = "analytics"
 
@@ -492,6 +493,11 @@ def late_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.late_transactions(_raw(spark, data_dir).transactions, CUTOFF)
 
 
+def active_users_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed, estimated and final active users of the week before each run day since 2020-07-01."""
+    return nowcast.active_users_nowcast(_raw(spark, data_dir), FIRST_NOWCAST_DAY, RUN_DAY)
+
+
 def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per source and day of landing delay."""
     return monitoring.load_delay_profile(_raw(spark, data_dir))
