@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import midnight
+from ledgerflow.operators.skew import salted_join
 from ledgerflow.plans.quality import DIM, HISTORY, USER_TX
 from ledgerflow.sources.readers import RawTables, _ts
 from ledgerflow.sources.schemas import EVENT_TYPES, LIFECYCLE_LOGS
@@ -78,7 +79,7 @@ def late_transactions(transactions: DataFrame, cutoff: dt.datetime | str) -> Dat
     late = transactions.where(
         (F.col("loaded_ts") >= cut) & F.col("account_id_hashed").isNotNull() & F.col("date").isNotNull()
     )
-    return late.join(last, "account_id_hashed", "inner").where(F.col("date") <= F.col("last_date")).select(
+    return salted_join(late, last, "account_id_hashed").where(F.col("date") <= F.col("last_date")).select(
         "account_id_hashed",
         "date",
         "transactions_num",

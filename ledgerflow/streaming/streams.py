@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_date, date_spine
 from ledgerflow.operators.events import keyed_events
+from ledgerflow.operators.skew import salted_join
 from ledgerflow.plans import incremental, metrics, pipeline
 from ledgerflow.sources.quarantine import QUARANTINE_COLUMNS, known_accounts
 from ledgerflow.sources.readers import RawTables
@@ -310,13 +311,13 @@ def quarantine_stream(
                 .when(time_col.isNull(), F.lit("null_time"))
                 .when((F.col("source") != "account_created") & F.col("_known").isNull(), F.lit("unknown_account"))
             )
-            tagged = batch.join(known, "account_id_hashed", "left").withColumn("reason", reason)
+            tagged = salted_join(batch, known, "account_id_hashed", "left").withColumn("reason", reason)
             prev = (
                 wh.store.read(wh.name(pending), version=seg - 1)
                 if seg - 1 in wh.store.versions(wh.name(pending))
                 else spark.createDataFrame([], tagged.drop("_known").schema)
             )
-            waiting = prev.drop("reason").join(known, "account_id_hashed", "left").withColumn("reason", reason)
+            waiting = salted_join(prev.drop("reason"), known, "account_id_hashed", "left").withColumn("reason", reason)
             still = tagged.where(F.col("reason") == "unknown_account").unionByName(
                 waiting.where(F.col("reason") == "unknown_account")
             ).drop("_known")
