@@ -299,38 +299,32 @@ def quarantine_stream(
         event_time = F.coalesce(F.col("event_time"), F.col("date").cast("timestamp_ntz"))
         return df.select("source", "reason", "account_id_hashed", event_time.alias("event_time"), "loaded_ts")
 
-    def handle(batch_df: DataFrame, batch_id: int) -> None:
-        def work(batch: DataFrame) -> None:
-            seg = batch_id + 1
-            creations = batch.where((F.col("source") == "account_created") & F.col("account_id_hashed").isNotNull())
-            wh.store.append(wh.name(known_table), creations.select("account_id_hashed").distinct(), seg)
-            known = known_accounts(wh.store.read(wh.name(known_table), below_segment=seg + 1))
-            time_col = F.coalesce(F.col("event_time"), F.col("date").cast("timestamp_ntz"))
-            reason = (
-                F.when(F.col("account_id_hashed").isNull(), F.lit("null_account"))
-                .when(time_col.isNull(), F.lit("null_time"))
-                .when((F.col("source") != "account_created") & F.col("_known").isNull(), F.lit("unknown_account"))
-            )
-            tagged = salted_join(batch, known, "account_id_hashed", "left").withColumn("reason", reason)
-            prev = (
-                wh.store.read(wh.name(pending), version=seg - 1)
-                if seg - 1 in wh.store.versions(wh.name(pending))
-                else spark.createDataFrame([], tagged.drop("_known").schema)
-            )
-            waiting = salted_join(prev.drop("reason"), known, "account_id_hashed", "left").withColumn("reason", reason)
-            still = tagged.where(F.col("reason") == "unknown_account").unionByName(
-                waiting.where(F.col("reason") == "unknown_account")
-            ).drop("_known")
-            released = waiting.where(F.col("reason").isNull()).drop("_known")
-            passed = tagged.where(F.col("reason").isNull()).drop("_known").unionByName(released)
-            wh.store.overwrite(wh.name(pending), still, version=seg)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seg = batch_id + 1
+        creations = batch.where((F.col("source") == "account_created") & F.col("account_id_hashed").isNotNull())
+        wh.store.append(wh.name(known_table), creations.select("account_id_hashed").distinct(), seg)
+        known = known_accounts(wh.store.read(wh.name(known_table), below_segment=seg + 1))
+        rows = batch.select(*wide_cols)
+        if seg - 1 in wh.store.versions(wh.name(pending)):
+            rows = rows.unionByName(wh.store.read(wh.name(pending), version=seg - 1).select(*wide_cols))
+        time_col = F.coalesce(F.col("event_time"), F.col("date").cast("timestamp_ntz"))
+        reason = (
+            F.when(F.col("account_id_hashed").isNull(), F.lit("null_account"))
+            .when(time_col.isNull(), F.lit("null_time"))
+            .when((F.col("source") != "account_created") & F.col("_known").isNull(), F.lit("unknown_account"))
+        )
+        # New and waiting rows meet the known accounts once; every table below is filled from that join.
+        checked = salted_join(rows, known, "account_id_hashed", "left").select(*wide_cols, reason.alias("reason")).persist()
+        try:
+            wh.store.overwrite(wh.name(pending), checked.where(F.col("reason") == "unknown_account"), version=seg)
             wh.store.append(
-                wh.name(final), quarantine_rows(tagged.where(F.col("reason").isin("null_account", "null_time"))), seg
+                wh.name(final), quarantine_rows(checked.where(F.col("reason").isin("null_account", "null_time"))), seg
             )
             for name in RAW_SCHEMAS:
-                wh.store.append(wh.name(f"passed_{name}"), passed.where(F.col("source") == name).select(*wide_cols), seg)
-
-        _with_batch(batch_df, work)
+                passed = checked.where(F.col("reason").isNull() & (F.col("source") == name))
+                wh.store.append(wh.name(f"passed_{name}"), passed.select(*wide_cols), seg)
+        finally:
+            checked.unpersist()
 
     for table in [final] + [f"passed_{n}" for n in RAW_SCHEMAS]:
         if not wh.exists(table):

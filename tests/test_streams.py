@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from conftest import CLOSED, CREATED, REOPENED, TRANSACTIONS, make_raw, rows_of, ts
 from ledgerflow.plans import dimension, metrics, pipeline, staging
-from ledgerflow.sources.quarantine import source_quarantine
+from ledgerflow.sources.quarantine import source_quarantine, split_raw
 from ledgerflow.streaming import streams
 
 # Made-up late and dirty rows: a creation landing after its account's
@@ -105,3 +105,19 @@ def test_quarantine_stream(spark):
         spark, names, lambda wh, paths, ck: streams.quarantine_stream(wh, paths, ck, max_files_per_trigger=1)
     )
     assert rows_of(got) == rows_of(source_quarantine(full))
+
+
+def test_quarantine_checks_each_row_once(spark, monkeypatch):
+    """One join a micro-batch covers new and waiting rows, and every other row is passed on once."""
+    joins, stores = [], []
+    join = streams.salted_join
+    monkeypatch.setattr(streams, "salted_join", lambda rows, *rest: joins.append(1) or join(rows, *rest))
+
+    def run(wh, paths, ck):
+        stores.append(wh)
+        return streams.quarantine_stream(wh, paths, ck)
+
+    _, full = _run_twice(spark, LIFECYCLE + ["account_transactions"], run)
+    assert len(joins) == 2
+    passed = split_raw(full)[0].transactions
+    assert rows_of(streams.passed_rows(stores[0], "account_transactions"), *passed.columns) == rows_of(passed)
