@@ -1,13 +1,13 @@
 """Attaching owners to account-grain rows.
 
-The transaction feed is the largest table and one hot account holds about a
-tenth of its rows.  Joining it row by row to the creation log would send
-that account's rows to a single task.  Instead every operator here first
-sums the feed per (account, day), which aggregates partially on the map side,
-so the hot account reaches the join as one row per day.  The result is the
-same as joining the raw rows: pairing with k creation rows multiplies a
-day's sum by k either way, and a sum of partial sums is NULL exactly when
-every count is NULL.
+The transaction feed is the largest table, so it is shuffled as rarely as possible:
+once to meet the owners of its accounts, and once for the totals of users, which are
+summed partially first.  One hot account holds about a tenth of the rows.  The feed
+enters the join as it is read, so adaptive execution can split such an account over
+several tasks.
+
+Creation rows are counted per (account, user) before the join: pairing with k equal
+creation rows multiplies a row's count by k.
 """
 
 from __future__ import annotations
@@ -46,8 +46,8 @@ def attach_owner_daily(transactions: DataFrame, created: DataFrame, *extra: str)
     creation row of the same non-NULL account, then ``SUM(transactions_num)``
     per (user, date).  Transactions of unknown accounts drop out.
     """
-    sums = account_day_sums(transactions)
-    pairs = sums.join(owners(created, *extra), "account_id_hashed", "inner")
+    rows = transactions.where(F.col("account_id_hashed").isNotNull()).select("account_id_hashed", "date", "transactions_num")
+    pairs = rows.join(owners(created, *extra), "account_id_hashed", "inner")
     return pairs.groupBy("user_id_hashed", "date", *extra).agg(
-        F.sum(F.col("day_sum") * F.col("pairs")).alias("total_transactions")
+        F.sum(F.col("transactions_num") * F.col("pairs")).alias("total_transactions")
     )

@@ -147,26 +147,16 @@ def user_totals_drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     Each side is first summed per key, so repeated keys on a side add up.
     A side without the key, or with a NULL total, reports NULL.
     """
-    def per_key(df: DataFrame, name: str) -> DataFrame:
-        return df.groupBy("user_id_hashed", "transaction_date").agg(
-            F.sum("total_transactions").alias(name), F.lit(True).alias(f"_{name}")
-        )
-
-    s, r = per_key(stored, "stored_total").alias("s"), per_key(rebuilt, "rebuilt_total").alias("r")
-    cond = F.col("s.user_id_hashed").eqNullSafe(F.col("r.user_id_hashed")) & F.col("s.transaction_date").eqNullSafe(
-        F.col("r.transaction_date")
-    )
-    joined = s.join(r, cond, "full")
-    return joined.where(
-        F.col("_stored_total").isNull()
-        | F.col("_rebuilt_total").isNull()
-        | ~F.col("stored_total").eqNullSafe(F.col("rebuilt_total"))
-    ).select(
-        F.coalesce("s.user_id_hashed", "r.user_id_hashed").alias("user_id_hashed"),
-        F.coalesce("s.transaction_date", "r.transaction_date").alias("transaction_date"),
-        "stored_total",
-        "rebuilt_total",
+    def side(df: DataFrame, name: str) -> DataFrame:
+        totals = [F.when(F.lit(name == other), F.col("total_transactions")).alias(other) for other in names]
+        return df.select("user_id_hashed", "transaction_date", F.lit(names.index(name)).alias("_side"), *totals)
+
+    names = ("stored_total", "rebuilt_total")
+    # One grouping of both sides: a join would shuffle each of them again.
+    both = side(stored, names[0]).unionByName(side(rebuilt, names[1])).groupBy("user_id_hashed", "transaction_date").agg(
+        *[F.sum(name).alias(name) for name in names], (F.min("_side") != F.max("_side")).alias("_on_both")
     )
+    return both.where(~F.col("_on_both") | ~F.col("stored_total").eqNullSafe(F.col("rebuilt_total"))).drop("_on_both")
 
 
 # Reference SQL (DuckDB) over views named after the raw tables.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 import tempfile
 
@@ -113,3 +115,10 @@ def rows_of(df, *cols, order=None):
     """Rows of ``df`` as sorted tuples of the given columns."""
     sel = df.select(*cols) if cols else df
     return sorted((tuple(r) for r in sel.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+def shuffles(df) -> int:
+    """How often the plan of ``df`` deals rows out by a key."""
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        df.explain()
+    return plan.getvalue().count("Exchange hashpartitioning")
