@@ -25,10 +25,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import ntz_literal
+from ledgerflow.functions.keys import user_day_key
 from ledgerflow.operators.membership import known_keys
 from ledgerflow.plans import dimension, staging
 from ledgerflow.sources.readers import RawTables
@@ -87,29 +88,35 @@ def refresh_event_history_as_written(store: TableStore, table: str, raw: RawTabl
     return store.read(table, schema=EVENT_HISTORY)
 
 
-def user_transactions_batch_as_written(target: DataFrame, raw: RawTables, namespace: str = "raw", load_ts=None) -> DataFrame:
-    """User-days of unseen users, or later than the user's stored last date."""
+def merge_totals_as_written(target: DataFrame, totals: DataFrame) -> DataFrame:
+    """``target`` after the merge of the ``totals`` of unseen users, or later than the user's stored last date.
+
+    ``totals`` has one row per (user, date), so no stored key can match two of them.
+    Stored and new rows are dealt by user once: the last date of a user and the match on
+    the user-day key, which is NULL if a part is, are both windows within the user.
+    """
     facts = _target_facts(target, "user_id_hashed")
-    marks = (
-        target.where(F.col("user_id_hashed").isNotNull())
-        .groupBy("user_id_hashed")
-        .agg(F.max("transaction_date").alias("_last"))
-        .withColumn("_known", F.lit(True))
+    user, new = F.col("user_id_hashed"), F.col("_new")
+    by_user, by_day = Window.partitionBy("user_id_hashed"), Window.partitionBy(*USER_DAY)
+    columns = [*USER_DAY, "total_transactions", "technical_metadata"]
+    rows = target.select(*columns, F.lit(False).alias("_new")).unionByName(totals.select(*columns, F.lit(True).alias("_new")))
+    rows = rows.withColumn("_last", F.max(F.when(~new, F.col("transaction_date"))).over(by_user)).withColumn(
+        "_known", F.max(F.when(~new & user.isNotNull(), True)).over(by_user)
     )
-    totals = staging.user_daily_transactions(raw.transactions, raw.created, namespace, load_ts)
-    joined = totals.join(marks, "user_id_hashed", "left")
-    unseen = _not_in_target("user_id_hashed", facts)
-    later = F.coalesce(F.col("transaction_date") > F.col("_last"), F.lit(False))
-    return joined.where(unseen | later).select(*USER_TRANSACTIONS.fieldNames())
+    later = F.coalesce(user.isNotNull() & (F.col("transaction_date") > F.col("_last")), F.lit(False))
+    rows = rows.where(~new | _not_in_target("user_id_hashed", facts) | later)
+    keyed = user.isNotNull() & F.col("transaction_date").isNotNull()
+    rows = rows.withColumn("_matched", keyed & F.max("_new").over(by_day)).withColumn("_stored", F.count_if(~new).over(by_day))
+    # Several stored rows with one key become as many copies of the new row.
+    copies = F.when(new & keyed, F.greatest("_stored", F.lit(1))).when(new | ~F.col("_matched"), 1).otherwise(0)
+    merged = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), copies.cast("int"))))
+    return merged.select(user_day_key(*USER_DAY).alias("user_daily_transaction_id"), *columns)
 
 
 def refresh_user_transactions_as_written(store: TableStore, table: str, raw: RawTables, namespace: str = "raw", load_ts=None) -> DataFrame:
     target = store.read(table, schema=USER_TRANSACTIONS)
-    batch = user_transactions_batch_as_written(target, raw, namespace, load_ts)
-    # Batch keys are unique per (user, day) by construction, so no stored key
-    # can match two batch rows.
-    merged = upsert_by_key(target, batch, ["user_daily_transaction_id"], check_ambiguous=False)
-    store.overwrite(table, merged)
+    totals = staging.user_daily_transactions(raw.transactions, raw.created, namespace, load_ts)
+    store.overwrite(table, merge_totals_as_written(target, totals))
     return store.read(table, schema=USER_TRANSACTIONS)
 
 

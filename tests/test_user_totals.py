@@ -6,7 +6,7 @@ import pytest
 
 from conftest import d, rows_of, shuffles
 
-from ledgerflow.plans import monitoring
+from ledgerflow.plans import incremental, monitoring
 from ledgerflow.sources.schemas import USER_TRANSACTIONS
 
 KEYS = ["user_id_hashed", "transaction_date", "total_transactions"]
@@ -30,3 +30,11 @@ def test_drift_groups_both_sides_once(totals):
     assert rows_of(drift) == rows_of(drift.sparkSession.createDataFrame([
         ("u1", d(8, 2), None, 7), ("u1", d(8, 3), 2, None), ("u1", d(8, 4), None, 3), ("u2", d(8, 1), None, 4), ("u3", None, 5, None),
         ("u4", d(8, 1), None, 6), ("u4", None, None, 8), (None, d(8, 1), None, 9)], drift.schema))
+
+
+def test_merge_as_written_deals_rows_by_user_once(totals):
+    stored, new = totals
+    merged = incremental.merge_totals_as_written(stored, new)
+    assert shuffles(merged) <= 2
+    added = new.where("user_id_hashed = 'u4' OR transaction_date = '2020-08-04'")
+    assert rows_of(merged) == rows_of(stored.unionByName(added))
