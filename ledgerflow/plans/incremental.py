@@ -204,31 +204,36 @@ def refresh_user_transactions_lossless(
     if new_rows is None:
         rebuilt = staging.user_daily_transactions(raw.transactions, raw.created, namespace, load_ts)
     else:
-        # Only the touched users' accounts are read and summed.
+        # Creation rows of touched users pick the transactions to sum.
         users = touched_users(raw.created, new_rows.transactions, new_rows.created)
-        owners = raw.created.select("account_id_hashed", "user_id_hashed")
-        accounts = owners.join(users, owners["user_id_hashed"].eqNullSafe(users["user_id_hashed"]), "left_semi").select(
-            "account_id_hashed"
-        ).distinct()
-        tx = raw.transactions.join(accounts, "account_id_hashed", "left_semi")
-        rebuilt = staging.user_daily_transactions(tx, raw.created, namespace, load_ts)
-        rebuilt = rebuilt.join(users, rebuilt["user_id_hashed"].eqNullSafe(users["user_id_hashed"]), "left_semi")
-    if not store.exists(table):
-        store.overwrite(table, rebuilt)
-        return store.read(table, schema=USER_TRANSACTIONS)
-    target = store.read(table, schema=USER_TRANSACTIONS)
-    same = target.select(*USER_DAY, "total_transactions")
-    cond = (
-        rebuilt["user_id_hashed"].eqNullSafe(same["user_id_hashed"])
-        & rebuilt["transaction_date"].eqNullSafe(same["transaction_date"])
-        & rebuilt["total_transactions"].eqNullSafe(same["total_transactions"])
-    )
-    changed = rebuilt.join(same, cond, "left_anti")
-    merged = upsert_by_key(target, changed, USER_DAY, null_safe=True, check_ambiguous=False)
-    store.overwrite(table, merged)
+        created = raw.created
+        created = created.join(users, created["user_id_hashed"].eqNullSafe(users["user_id_hashed"]), "left_semi")
+        rebuilt = staging.user_daily_transactions(raw.transactions, created, namespace, load_ts)
+    if store.exists(table):
+        rebuilt = merge_totals(store.read(table, schema=USER_TRANSACTIONS), rebuilt)
+    store.overwrite(table, rebuilt)
     return store.read(table, schema=USER_TRANSACTIONS)
 
 
+def merge_totals(target: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """``target`` with each rebuilt user-day that is missing or has another total, in one join.
+
+    Stored rows with the right total stay as they are, lineage included.
+    """
+    columns = [*USER_DAY, "total_transactions", "technical_metadata"]
+    old = target.select(*columns, F.lit(True).alias("_stored")).alias("old")
+    new = rebuilt.select(*columns, F.lit(True).alias("_rebuilt")).alias("new")
+    key = F.lit(True)
+    for name in USER_DAY:
+        key = key & F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
+    same = F.col("_stored") & F.col("old.total_transactions").eqNullSafe(F.col("new.total_transactions"))
+    changed = F.col("_rebuilt").isNotNull() & ~F.coalesce(same, F.lit(False))
+    merged = old.join(new, key, "full").select(*[
+        F.when(changed, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name) for name in columns
+    ])
+    return merged.select(user_day_key(*USER_DAY).alias("user_daily_transaction_id"), "*")
+
+
 def refresh_dimension_lossless(
     store: TableStore,
     table: str,

@@ -38,3 +38,11 @@ def test_merge_as_written_deals_rows_by_user_once(totals):
     assert shuffles(merged) <= 2
     added = new.where("user_id_hashed = 'u4' OR transaction_date = '2020-08-04'")
     assert rows_of(merged) == rows_of(stored.unionByName(added))
+
+
+def test_lossless_merge_keeps_rows_with_the_right_total(totals):
+    stored, new = totals
+    merged = incremental.merge_totals(stored, new)
+    assert shuffles(merged) == 2
+    kept = stored.where("NOT user_id_hashed <=> 'u2'")
+    assert rows_of(merged) == rows_of(kept.unionByName(new.where("NOT (user_id_hashed <=> 'u1' AND transaction_date <=> '2020-08-01')")))
