@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import tempfile
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from conftest import CLOSED, CREATED, REOPENED, make_raw, rows_of, ts
@@ -68,6 +71,16 @@ def test_quarantine_reasons(spark):
     ]
 
 
+def test_stored_quarantine_checks_each_row_once(spark, hand_raw):
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda n: read.add(1) or n, "long")
+    raw = replace(hand_raw, transactions=hand_raw.transactions.withColumn("transactions_num", counted("transactions_num")))
+    wh = pipeline.warehouse_at(spark, tempfile.mkdtemp(prefix="quarantine-"))
+    assert rows_of(pipeline.store_quarantine(wh, raw)) == rows_of(source_quarantine(hand_raw))
+    assert read.value == hand_raw.transactions.count()
+    assert wh.read("passed_account_transactions").count() == read.value - 1
+
+
 def test_creation_conflicts_and_orphans(spark):
     created = CREATED + [("a1", "u1", "retail", ts(8, 1, 9)), ("a2", "u9", "retail", ts(8, 1, 9))]
     raw = make_raw(spark, created=created, closed=CLOSED + [("zz", ts(8, 2))])
