@@ -39,6 +39,17 @@ def owners(created: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def _with_owners(transactions: DataFrame, created: DataFrame, *extra: str) -> DataFrame:
+    rows = transactions.where(F.col("account_id_hashed").isNotNull()).select("account_id_hashed", "date", "transactions_num")
+    return rows.join(owners(created, *extra), "account_id_hashed", "inner")
+
+
+def _user_day_sums(pairs: DataFrame, *extra: str) -> DataFrame:
+    return pairs.groupBy("user_id_hashed", "date", *extra).agg(
+        F.sum(F.col("transactions_num") * F.col("pairs")).alias("total_transactions")
+    )
+
+
 def attach_owner_daily(transactions: DataFrame, created: DataFrame, *extra: str) -> DataFrame:
     """Per (user, date, ...extra): the sum over all (transaction, creation) pairs.
 
@@ -46,8 +57,15 @@ def attach_owner_daily(transactions: DataFrame, created: DataFrame, *extra: str)
     creation row of the same non-NULL account, then ``SUM(transactions_num)``
     per (user, date).  Transactions of unknown accounts drop out.
     """
-    rows = transactions.where(F.col("account_id_hashed").isNotNull()).select("account_id_hashed", "date", "transactions_num")
-    pairs = rows.join(owners(created, *extra), "account_id_hashed", "inner")
-    return pairs.groupBy("user_id_hashed", "date", *extra).agg(
-        F.sum(F.col("transactions_num") * F.col("pairs")).alias("total_transactions")
-    )
+    return _user_day_sums(_with_owners(transactions, created, *extra), *extra)
+
+
+def added_owner_daily(
+    transactions: DataFrame, created: DataFrame, earlier_transactions: DataFrame, earlier_created: DataFrame
+) -> DataFrame:
+    """What new rows add to the sums of :func:`attach_owner_daily` over the earlier rows.
+
+    New transactions pair with every creation row, earlier ones with the new creation rows.
+    """
+    late = _with_owners(earlier_transactions, created)
+    return _user_day_sums(_with_owners(transactions, earlier_created.unionByName(created)).unionByName(late))

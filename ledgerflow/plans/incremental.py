@@ -234,6 +234,27 @@ def merge_totals(target: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return merged.select(user_day_key(*USER_DAY).alias("user_daily_transaction_id"), "*")
 
 
+def add_to_totals(target: DataFrame, added: DataFrame) -> DataFrame:
+    """``target`` with what new rows ``added`` to its user-days; user-days without a row are inserted.
+
+    Stored rows whose total stays the same are kept as they are, lineage included.
+    """
+    old, new = target.alias("old"), added.select(*USER_DAY, "total_transactions", "technical_metadata").alias("new")
+    key = F.lit(True)
+    for name in USER_DAY:
+        key = key & F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
+    before, more = F.col("old.total_transactions"), F.col("new.total_transactions")
+    # The lineage is never NULL, so it tells whether a side has the row.
+    stored = F.col("old.technical_metadata").isNotNull()
+    unchanged = stored & (more.isNull() | F.coalesce(more == 0, F.lit(False)) & before.isNotNull())
+    merged = old.join(new, key, "full").select(
+        *[F.when(stored, F.col(f"old.{name}")).otherwise(F.col(f"new.{name}")).alias(name) for name in USER_DAY],
+        F.coalesce(before + more, before, more).alias("total_transactions"),
+        F.when(unchanged, F.col("old.technical_metadata")).otherwise(F.col("new.technical_metadata")).alias("technical_metadata"),
+    )
+    return merged.select(user_day_key(*USER_DAY).alias("user_daily_transaction_id"), "*")
+
+
 def refresh_dimension_lossless(
     store: TableStore,
     table: str,

@@ -142,11 +142,11 @@ class TableStore:
         A folder that already committed belongs to an earlier attempt of the
         same deterministic write (a replayed batch or day), so it is kept as
         it is.  Only a folder left uncommitted by a failed attempt is
-        replaced.
+        replaced.  Ids are hashes, which Zstandard shortens and Snappy does not.
         """
         if self._committed(path):
             return
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").option("compression", "zstd").parquet(path)
 
     def overwrite(self, name: str, df: DataFrame, version: int | None = None) -> int:
         """Write ``df`` as a new version (or as the given version) and return it."""

@@ -10,8 +10,8 @@ query neither loses nor double-counts rows:
   sink whose commit log makes the output exactly-once;
 - the other streams use ``foreachBatch``.  Each micro-batch first archives
   its rows as segment ``batch_id + 1`` of per-table archive tables, then
-  runs the same lossless incremental refresh as the batch jobs, recomputing
-  only the users, accounts or dates the batch touches.  Every write names
+  brings the stored relation up to date: user totals by what the batch adds
+  to them, accounts and dates by recomputing those the batch touches.  Every write names
   its segment or version after the batch id, so a replayed batch rewrites
   the same files with the same content.
 
@@ -29,8 +29,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_date, date_spine
 from ledgerflow.operators.events import keyed_events
+from ledgerflow.operators.owners import added_owner_daily, attach_owner_daily
 from ledgerflow.operators.skew import salted_join
-from ledgerflow.plans import incremental, metrics, pipeline
+from ledgerflow.plans import incremental, metrics, pipeline, staging
 from ledgerflow.sources.quarantine import QUARANTINE_COLUMNS, known_accounts
 from ledgerflow.sources.readers import RawTables
 from ledgerflow.sources.schemas import ACCOUNT_DIMENSION, EVENT_HISTORY, RAW_SCHEMAS, USER_TRANSACTIONS
@@ -143,6 +144,41 @@ def event_history_stream(
     return spark.read.schema(EVENT_HISTORY).parquet(output)
 
 
+TOTAL_CHANGES = "streamed_user_total_changes"
+
+
+def add_batch_to_totals(wh: pipeline.Warehouse, archive: Archive, segment: int) -> tuple[DataFrame, DataFrame]:
+    """Add an archived micro-batch to the stored user totals; (totals, what the batch added to each user-day).
+
+    The first micro-batch handled here builds the totals from the whole archive and records
+    the version it writes.  Each later one writes the version after that of the batch before
+    it, so a repeated micro-batch finds its version written and is not counted twice.
+    """
+    table, changes = wh.name(pipeline.USER_TX), wh.name(TOTAL_CHANGES)
+    started = wh.store.read_text(f"{changes}_start")
+    if started is None:
+        latest = wh.store.latest(table)
+        started = f"{segment} {0 if latest is None else latest + 1}"
+        wh.store.write_text(f"{changes}_start", started)
+    first_segment, first_version = map(int, started.split())
+    version = first_version + segment - first_segment
+    upto = archive.upto(segment)
+    if segment == first_segment:
+        added = attach_owner_daily(upto.transactions, upto.created)
+    else:
+        new, earlier = archive_segment(archive, segment), archive.upto(segment - 1)
+        added = added_owner_daily(new.transactions, new.created, earlier.transactions, earlier.created)
+    if not wh.store.exists(changes):
+        wh.store.overwrite(changes, wh.spark.createDataFrame([], added.schema), version=0)
+    wh.store.append(changes, added, segment)
+    added = wh.store.read_segment(changes, segment, added.schema)
+    totals = staging.finish_user_totals(added, wh.namespace, wh.load_ts)
+    if segment > first_segment:
+        totals = incremental.add_to_totals(wh.store.read(table, version - 1, USER_TRANSACTIONS), totals)
+    wh.store.overwrite(table, totals, version)
+    return wh.store.read(table, version, USER_TRANSACTIONS), added
+
+
 def user_daily_totals_stream(
     wh: pipeline.Warehouse,
     paths: dict[str, str],
@@ -152,16 +188,11 @@ def user_daily_totals_stream(
     """Keep per-user daily totals current as transactions and creations land."""
     spark = wh.spark
     archive = Archive(wh.store, ["account_created", "account_transactions"])
-    table = wh.name(pipeline.USER_TX)
 
     def handle(batch_df: DataFrame, batch_id: int) -> None:
         def work(batch: DataFrame) -> None:
-            seg = batch_id + 1
-            archive.write(split_landing(batch), seg)
-            incremental.refresh_user_transactions_lossless(
-                wh.store, table, archive.upto(seg), namespace=wh.namespace, load_ts=wh.load_ts,
-                new_rows=archive_segment(archive, seg),
-            )
+            archive.write(split_landing(batch), batch_id + 1)
+            add_batch_to_totals(wh, archive, batch_id + 1)
 
         _with_batch(batch_df, work)
 
@@ -250,9 +281,7 @@ def active_users_stream(
             seg = batch_id + 1
             archive.write(split_landing(batch), seg)
             upto, new = archive.upto(seg), archive_segment(archive, seg)
-            totals = incremental.refresh_user_transactions_lossless(
-                wh.store, wh.name(pipeline.USER_TX), upto, namespace=wh.namespace, load_ts=wh.load_ts, new_rows=new
-            )
+            totals, _ = add_batch_to_totals(wh, archive, seg)
             # Dates of new transactions, and all dates of accounts whose
             # creation rows are new (their earlier transactions gain a user).
             new_accounts = new.created.select("account_id_hashed").distinct()

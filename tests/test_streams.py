@@ -121,3 +121,23 @@ def test_quarantine_checks_each_row_once(spark, monkeypatch):
     assert len(joins) == 2
     passed = split_raw(full)[0].transactions
     assert rows_of(streams.passed_rows(stores[0], "account_transactions"), *passed.columns) == rows_of(passed)
+
+
+def test_user_totals_take_only_what_a_batch_adds(spark):
+    """A later micro-batch does not sum earlier user-days again, and a repeated one is not counted twice."""
+    folder, paths, second, full = _two_landings(spark, ["account_created", "account_transactions"])
+    wh = pipeline.warehouse_at(spark, tempfile.mkdtemp(prefix="wh-"))
+    # A made-up total of an earlier build is not added to.
+    wh.overwrite(pipeline.USER_TX, staging.user_daily_transactions(full.transactions, full.created))
+    archive = streams.Archive(wh.store, ["account_created", "account_transactions"])
+    first = make_raw(spark)
+    archive.write(first, 1)
+    streams.add_batch_to_totals(wh, archive, 1)
+    archive.write(second, 2)
+    for _ in range(2):
+        totals, added = streams.add_batch_to_totals(wh, archive, 2)
+        before = staging.user_daily_transactions(first.transactions, first.created)
+        after = staging.user_daily_transactions(full.transactions, full.created)
+        assert rows_of(_no_meta(totals)) == rows_of(_no_meta(after))
+        changed = _no_meta(after).exceptAll(_no_meta(before))
+        assert added.where("total_transactions != 0").count() == changed.count() < after.count()
