@@ -264,9 +264,9 @@ def active_users_stream(
 ) -> DataFrame:
     """Keep the daily active-user series current, revising past dates for late rows.
 
-    Each micro-batch refreshes the user totals losslessly, then recomputes
-    only the dates its rows can affect: from the earliest new activity date
-    to the latest plus the window, clipped to the span.
+    Each micro-batch is added to the user totals.  Then only the dates it can
+    affect are recomputed: from the earliest user-day that it added to
+    through the latest plus the window, clipped to the span.
     """
     spark = wh.spark
     start, end = as_date(start), as_date(end)
@@ -280,15 +280,8 @@ def active_users_stream(
         def work(batch: DataFrame) -> None:
             seg = batch_id + 1
             archive.write(split_landing(batch), seg)
-            upto, new = archive.upto(seg), archive_segment(archive, seg)
-            totals, _ = add_batch_to_totals(wh, archive, seg)
-            # Dates of new transactions, and all dates of accounts whose
-            # creation rows are new (their earlier transactions gain a user).
-            new_accounts = new.created.select("account_id_hashed").distinct()
-            dates = new.transactions.select("date").unionByName(
-                upto.transactions.join(new_accounts, "account_id_hashed", "left_semi").select("date")
-            )
-            bounds = dates.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
+            totals, added = add_batch_to_totals(wh, archive, seg)
+            bounds = added.agg(F.min("date").alias("lo"), F.max("date").alias("hi")).first()
             if bounds["lo"] is None:
                 return
             lo = max(start, bounds["lo"])
