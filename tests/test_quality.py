@@ -7,7 +7,7 @@ from dataclasses import replace
 
 from pyspark.sql import functions as F
 
-from conftest import CLOSED, CREATED, REOPENED, make_raw, rows_of, ts
+from conftest import CLOSED, CREATED, REOPENED, make_raw, rows_of, shuffles, ts
 from ledgerflow.plans import pipeline, quality, reports
 from ledgerflow.sources.quarantine import source_quarantine
 
@@ -58,6 +58,11 @@ def test_every_kind_of_check_fires(spark):
     assert dups == [("a1", 2)]
 
 
+def test_rule_violations_build_the_dimension_once(hand_raw):
+    dim = pipeline.build_relations(hand_raw)[pipeline.DIM]
+    assert shuffles(quality.dimension_rule_violations(dim)) == shuffles(dim)
+
+
 def test_quarantine_reasons(spark):
     closed = CLOSED + [(None, ts(8, 2)), ("a5", None), ("zz", ts(8, 2))]
     raw = make_raw(spark, closed=closed, transactions=[("a9", None, 1), ("a9", ts(8, 1).date(), 1), ("a1", ts(8, 1).date(), None)])
