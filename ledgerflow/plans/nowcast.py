@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.dates import as_date, date_spine
@@ -41,16 +41,29 @@ def first_landings(raw: RawTables, lo: dt.date, hi: dt.date, window_days: int =
     """(date_key, age, users): active users of each date by the age at which they first counted.
 
     A count of age 1 is made at 00:00 of the next day.
+
+    Of a user's active days in a date's window, the one that landed first (the earliest of equals)
+    counts for the date.  The dates for which a day counts are consecutive: they start once the last
+    earlier day that landed no later has left the window, and end before the next day that landed
+    earlier enters it.  So users' days are dealt by user once, and never one row per date and window.
     """
     days = raw.transactions.where(F.col("date").between(F.lit(lo - dt.timedelta(days=window_days - 1)), F.lit(hi)))
     sums = days.where("account_id_hashed IS NOT NULL").groupBy("account_id_hashed", "date").agg(_landed())
     owners = raw.created.where("account_id_hashed IS NOT NULL AND user_id_hashed IS NOT NULL").groupBy(
         "account_id_hashed", "user_id_hashed").agg(_landed("known"))
-    active = sums.join(owners, "account_id_hashed").groupBy("user_id_hashed", "date").agg(F.min(F.greatest("landed", "known")).alias("landed"))
-    windows = active.select("user_id_hashed", "landed", F.explode(F.sequence("date", F.date_add("date", window_days - 1))).alias("date_key"))
-    users = windows.where(F.col("date_key").between(F.lit(lo), F.lit(hi))).groupBy("user_id_hashed", "date_key").agg(F.min("landed").alias("landed"))
+    active = sums.join(owners, "account_id_hashed").select("user_id_hashed", "date", F.greatest("landed", "known").alias("landed"))
+    # A fixed number of parts keeps tasks small: merged ones would hold their users' days in memory several times.
+    parts = int(active.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    active = active.repartition(parts, "user_id_hashed").groupBy("user_id_hashed", "date").agg(F.min("landed").alias("landed"))
+    by_date, others = Window.partitionBy("user_id_hashed").orderBy("date"), range(1, window_days)
+    starts = [F.when(F.lag("landed", n).over(by_date) <= F.col("landed"), F.date_add(F.lag("date", n).over(by_date), window_days)) for n in others]
+    ends = [F.when(F.lead("landed", n).over(by_date) < F.col("landed"), F.date_sub(F.lead("date", n).over(by_date), 1)) for n in others]
+    spans = active.select(
+        "landed", F.array_max(F.array("date", F.lit(lo), *starts)).alias("first"),
+        F.array_min(F.array(F.date_add("date", window_days - 1), F.lit(hi), *ends)).alias("last"))
+    counted = spans.where("first <= last").select("landed", F.explode(F.sequence("first", "last")).alias("date_key"))
     age = F.greatest(F.date_diff("landed", "date_key") + 1, F.lit(1))
-    return users.groupBy("date_key", age.alias("age")).agg(F.count("*").alias("users"))
+    return counted.groupBy("date_key", age.alias("age")).agg(F.count("*").alias("users"))
 
 
 def growth_ahead(landings: DataFrame, first_run: dt.date, last_run: dt.date, ages: int, full_age: int, recent_days: int) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 
 from conftest import make_raw
 
-from ledgerflow.plans.nowcast import active_users_nowcast
+from ledgerflow.plans.nowcast import active_users_nowcast, first_landings
 
 FIRST, LAST = dt.date(2020, 7, 20), dt.date(2020, 7, 24)
 FULL_AGE, RECENT = 9, 8
@@ -71,3 +71,9 @@ def test_later_landings_change_no_estimate(spark):
 
 def test_empty_feed(spark):
     assert set(_nowcast(spark, [], []).values()) == {(0, 0.0, 0)}
+
+
+def test_users_are_dealt_once_and_not_once_per_date(spark):
+    created, moved = _feed(4)
+    plan = first_landings(make_raw(spark, created, [], [], moved), FIRST, LAST)._jdf.queryExecution().executedPlan().toString()
+    assert [line for line in plan.splitlines() if "Exchange hashpartitioning(user_id_hashed" in line and "date" in line] == []
