@@ -36,3 +36,19 @@ def event_key(account: Column | str, event_type: Column | str, ts: Column | str)
 def user_day_key(user: Column | str, day: Column | str) -> Column:
     """``<user>-YYYY-MM-DD``; NULL if either part is NULL."""
     return F.concat(_col(user), F.lit("-"), _col(day).cast("string"))
+
+
+def packed_id(value: Column | str) -> Column:
+    """An id as bytes that :func:`unpacked_id` turns back: half as many for lower-case hexadecimal, as hashes are.
+
+    Different ids give different bytes, so packed ids join and group as the ids do.  NULL stays NULL.
+    """
+    value = _col(value)
+    digits = F.unhex(value)
+    return F.when(F.lower(F.hex(digits)) == value, F.concat(F.lit(b"h"), digits)).otherwise(F.concat(F.lit(b"t"), value.cast("binary")))
+
+
+def unpacked_id(packed: Column | str) -> Column:
+    packed = _col(packed)
+    rest = F.substring(packed, 2, 2**31 - 1)
+    return F.when(F.substring(packed, 1, 1) == F.lit(b"h"), F.lower(F.hex(rest))).otherwise(rest.cast("string"))

@@ -6,6 +6,8 @@ summed partially first.  One hot account holds about a tenth of the rows.  The f
 enters the join as it is read, so adaptive execution can split such an account over
 several tasks.
 
+Ids are packed while rows are dealt out, because they are most of each row.
+
 Creation rows are counted per (account, user) before the join: pairing with k equal
 creation rows multiplies a row's count by k.
 """
@@ -15,11 +17,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.functions.keys import packed_id, unpacked_id
+
+IDS = ("account_id_hashed", "user_id_hashed")
+
+
+def packed_ids(df: DataFrame) -> DataFrame:
+    """``df`` with its account and user ids packed."""
+    return df.withColumns({name: packed_id(name) for name in IDS if name in df.columns})
+
+
+def unpacked_ids(df: DataFrame) -> DataFrame:
+    return df.withColumns({name: unpacked_id(name) for name in IDS if name in df.columns})
+
 
 def account_day_sums(transactions: DataFrame) -> DataFrame:
     """(account_id_hashed, date, day_sum, day_rows) for non-NULL accounts."""
-    return (
-        transactions.where(F.col("account_id_hashed").isNotNull())
+    return unpacked_ids(
+        packed_ids(transactions.where(F.col("account_id_hashed").isNotNull()))
         .groupBy("account_id_hashed", "date")
         .agg(F.sum("transactions_num").alias("day_sum"), F.count(F.lit(1)).alias("day_rows"))
     )
@@ -41,13 +56,13 @@ def owners(created: DataFrame, *extra: str) -> DataFrame:
 
 def _with_owners(transactions: DataFrame, created: DataFrame, *extra: str) -> DataFrame:
     rows = transactions.where(F.col("account_id_hashed").isNotNull()).select("account_id_hashed", "date", "transactions_num")
-    return rows.join(owners(created, *extra), "account_id_hashed", "inner")
+    return packed_ids(rows).join(owners(packed_ids(created), *extra), "account_id_hashed", "inner")
 
 
 def _user_day_sums(pairs: DataFrame, *extra: str) -> DataFrame:
-    return pairs.groupBy("user_id_hashed", "date", *extra).agg(
+    return unpacked_ids(pairs.groupBy("user_id_hashed", "date", *extra).agg(
         F.sum(F.col("transactions_num") * F.col("pairs")).alias("total_transactions")
-    )
+    ))
 
 
 def attach_owner_daily(transactions: DataFrame, created: DataFrame, *extra: str) -> DataFrame:

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import d, rows_of, shuffles
+from conftest import d, make_raw, rows_of, shuffles
 
-from ledgerflow.plans import incremental, monitoring
+from ledgerflow.functions.keys import packed_id, unpacked_id
+from ledgerflow.plans import incremental, monitoring, replay
 from ledgerflow.sources.schemas import USER_TRANSACTIONS
 
 KEYS = ["user_id_hashed", "transaction_date", "total_transactions"]
@@ -46,3 +47,17 @@ def test_lossless_merge_keeps_rows_with_the_right_total(totals):
     assert shuffles(merged) == 2
     kept = stored.where("NOT user_id_hashed <=> 'u2'")
     assert rows_of(merged) == rows_of(kept.unionByName(new.where("NOT (user_id_hashed <=> 'u1' AND transaction_date <=> '2020-08-01')")))
+
+
+def test_packed_ids_come_back_and_stay_different(spark):
+    ids = [None, "", "h", "t", "00", "0", "abc", "0abc", "ABCD", "abcd", "user-1", "\u00e9", "d41d8cd98f00b204e9800998ecf8427e"]
+    rows = spark.createDataFrame([(i,) for i in ids], "id string").select("id", packed_id("id").alias("packed"))
+    found = rows.select("id", "packed", unpacked_id("packed").alias("back")).collect()
+    assert [r.back for r in found] == ids
+    assert len({r.packed for r in found}) == len(ids)
+    assert len(found[-1].packed) == 17
+
+
+def test_running_totals_deal_user_days_once(spark):
+    plan = replay.user_totals_changelog(make_raw(spark))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(user_id_hashed") == 1
