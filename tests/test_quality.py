@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from conftest import CLOSED, CREATED, REOPENED, make_raw, rows_of, shuffles, ts
 from ledgerflow.plans import pipeline, quality, reports
 from ledgerflow.sources.quarantine import source_quarantine
+from ledgerflow.sources.schemas import USER_TRANSACTIONS
 
 
 def _report(raw):
@@ -63,6 +64,13 @@ def test_rule_violations_build_the_dimension_once(hand_raw):
     assert shuffles(quality.dimension_rule_violations(dim)) == shuffles(dim)
 
 
+def test_report_reads_user_totals_once(spark, hand_raw):
+    rel = pipeline.build_relations(hand_raw)
+    rel[pipeline.USER_TX] = spark.createDataFrame(rel[pipeline.USER_TX].collect(), USER_TRANSACTIONS)
+    plan = quality.quality_report(rel, hand_raw.created)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RDD [user_daily_transaction_id") == 1
+
+
 def test_quarantine_reasons(spark):
     closed = CLOSED + [(None, ts(8, 2)), ("a5", None), ("zz", ts(8, 2))]
     raw = make_raw(spark, closed=closed, transactions=[("a9", None, 1), ("a9", ts(8, 1).date(), 1), ("a1", ts(8, 1).date(), None)])
