@@ -151,6 +151,18 @@ def test_dimension_as_written_misses_updates_below_table_max(spark):
     assert a3 == [("reopened", ts(8, 3, 10))]
 
 
+def test_dimension_as_written_fails_when_an_updated_account_has_two_owners(spark):
+    raw = make_raw(spark)
+    store = _store(spark)
+    store.overwrite("d", dimension.account_dimension(staging.event_history(raw), staging.account_hub(raw.created)))
+    before = rows_of(store.read("d"))
+    later = make_raw(
+        spark, created=CREATED + [("a3", "u9", "retail", ts(8, 1, 9))], reopened=REOPENED + [("a3", ts(8, 12, 9))])
+    with pytest.raises(MergeAmbiguityError):
+        incremental.refresh_dimension_as_written(store, "d", later)
+    assert rows_of(store.read("d")) == before
+
+
 # Landing times spread over several days, so that a cutoff splits the rows.
 def _landed(rows, width, start):
     return [tuple(r) + (start + dt.timedelta(hours=7 * i),) for i, r in enumerate(rows)]
