@@ -1,12 +1,13 @@
 """Attaching owners to account-grain rows.
 
 The transaction feed is the largest table, so it is shuffled as rarely as possible:
-once to meet the owners of its accounts, and once for the totals of users, which are
-summed partially first.  One hot account holds about a tenth of the rows.  The feed
-enters the join as it is read, so adaptive execution can split such an account over
-several tasks.
+once to meet the owners of its accounts, and once for the totals of users.  One hot
+account holds about a tenth of the rows.  The feed enters the join as it is read, so
+adaptive execution can split such an account over several tasks.
 
-Ids are packed while rows are dealt out, because they are most of each row.
+Ids are packed while rows are dealt out, because they are most of each row.  Totals are
+dealt by user alone: the join leaves the rows of an account side by side, so its user's id
+compresses to little in the shuffle, and again in the stored table.
 
 Creation rows are counted per (account, user) before the join: pairing with k equal
 creation rows multiplies a row's count by k.
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from ledgerflow.functions.keys import packed_id, unpacked_id
 
@@ -23,8 +25,8 @@ IDS = ("account_id_hashed", "user_id_hashed")
 
 
 def packed_ids(df: DataFrame) -> DataFrame:
-    """``df`` with its account and user ids packed."""
-    return df.withColumns({name: packed_id(name) for name in IDS if name in df.columns})
+    """``df`` with its account and user ids packed; those that are already stay so."""
+    return df.withColumns({name: packed_id(name) for name in IDS if name in df.columns and df.schema[name].dataType != BinaryType()})
 
 
 def unpacked_ids(df: DataFrame) -> DataFrame:
@@ -60,11 +62,21 @@ def _with_owners(transactions: DataFrame, created: DataFrame, *extra: str) -> Da
 
 
 def _user_day_sums(pairs: DataFrame, *extra: str) -> DataFrame:
-    return unpacked_ids(pairs.groupBy("user_id_hashed", "date", *extra).agg(
-        F.sum(F.col("transactions_num") * F.col("pairs")).alias("total_transactions")
+    parts = pairs.select("user_id_hashed", "date", *extra, (F.col("transactions_num") * F.col("pairs")).alias("total_transactions"))
+    return unpacked_ids(parts.repartition("user_id_hashed").groupBy("user_id_hashed", "date", *extra).agg(
+        F.sum("total_transactions").alias("total_transactions")
     ))
 
 
+def owner_day_parts(transactions: DataFrame, created: DataFrame) -> DataFrame:
+    """(user_id_hashed, date, total_transactions) per (transaction, creation) pair, ids packed.
+
+    The sums per user and date are those of :func:`attach_owner_daily`.
+    """
+    return _with_owners(transactions, created).select(
+        "user_id_hashed", "date", (F.col("transactions_num") * F.col("pairs")).alias("total_transactions"))
+
+
 def attach_owner_daily(transactions: DataFrame, created: DataFrame, *extra: str) -> DataFrame:
     """Per (user, date, ...extra): the sum over all (transaction, creation) pairs.
 

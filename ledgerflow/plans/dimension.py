@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import as_date, ntz_literal
 from ledgerflow.functions.lineage import HISTORY_PIPELINE, lineage_multi
 from ledgerflow.functions.rules import account_status, event_rank, is_open, latest_update, status_of_event
+from ledgerflow.operators.owners import packed_ids, unpacked_ids
 from ledgerflow.plans.staging import STAGING_CTES
 
 DIMENSION_SOURCES = ["stg_account_event_history", "stg_account_hub"]
@@ -127,7 +128,8 @@ def finish_documented(enriched: DataFrame, load_ts: dt.datetime | None = None, l
 
 def account_dimension_current(unique_events: DataFrame, hub: DataFrame, load_ts: dt.datetime | None = None) -> DataFrame:
     """Dimension with the documented rules: status follows the latest event."""
-    return finish_documented(enrich_accounts(documented_aggregates(unique_events), hub), load_ts)
+    accounts = enrich_accounts(documented_aggregates(packed_ids(unique_events)), packed_ids(hub))
+    return finish_documented(unpacked_ids(accounts), load_ts)
 
 
 def account_dimension_as_of(unique_events: DataFrame, hub: DataFrame, as_of: dt.datetime | str) -> DataFrame:

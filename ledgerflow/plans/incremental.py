@@ -31,12 +31,14 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.dates import ntz_literal
 from ledgerflow.functions.keys import user_day_key
 from ledgerflow.operators.membership import known_keys
+from ledgerflow.operators.owners import owner_day_parts, packed_ids, unpacked_ids
 from ledgerflow.plans import dimension, staging
 from ledgerflow.sources.readers import RawTables
 from ledgerflow.sources.schemas import ACCOUNT_DIMENSION, EVENT_HISTORY, EVENT_TYPES, USER_TRANSACTIONS
 from ledgerflow.sources.store import TableStore, upsert_by_key
 
 USER_DAY = ["user_id_hashed", "transaction_date"]
+EVENT = ["account_id_hashed", "event_type", "event_timestamp"]
 
 
 def _target_facts(target: DataFrame, key: str, max_col: str | None = None) -> dict:
@@ -164,8 +166,10 @@ def refresh_event_history_lossless(
     """
     fresh = staging.event_history_unique(raw, namespace, load_ts)
     if store.exists(table) and segment != 0:
-        stored_keys = store.read(table, schema=EVENT_HISTORY, below_segment=segment).select("unique_event_id")
-        fresh = fresh.join(stored_keys, "unique_event_id", "left_anti")
+        # Account, type and time make up the key and are shorter.
+        stored = packed_ids(store.read(table, schema=EVENT_HISTORY, below_segment=segment).select(*EVENT))
+        fresh = unpacked_ids(packed_ids(fresh.select(*EVENT)).join(stored, EVENT, "left_anti"))
+        fresh = staging.keyed_history(fresh, namespace, load_ts)
     segment = store.append(table, fresh, segment)
     return store.read_segment(table, segment, schema=EVENT_HISTORY)
 
@@ -201,36 +205,47 @@ def refresh_user_transactions_lossless(
     """
     if new_rows is None and since is not None:
         new_rows = raw.loaded_from(since)
-    if new_rows is None:
-        rebuilt = staging.user_daily_transactions(raw.transactions, raw.created, namespace, load_ts)
-    else:
+    created = raw.created
+    if new_rows is not None:
         # Creation rows of touched users pick the transactions to sum.
-        users = touched_users(raw.created, new_rows.transactions, new_rows.created)
-        created = raw.created
+        created = packed_ids(created.select("account_id_hashed", "user_id_hashed"))
+        users = touched_users(created, packed_ids(new_rows.transactions), packed_ids(new_rows.created))
         created = created.join(users, created["user_id_hashed"].eqNullSafe(users["user_id_hashed"]), "left_semi")
-        rebuilt = staging.user_daily_transactions(raw.transactions, created, namespace, load_ts)
     if store.exists(table):
-        rebuilt = merge_totals(store.read(table, schema=USER_TRANSACTIONS), rebuilt)
+        parts = owner_day_parts(raw.transactions, created).withColumnRenamed("date", "transaction_date")
+        lineage = staging.user_totals_lineage(namespace, load_ts)
+        merged = merge_totals(store.read(table, schema=USER_TRANSACTIONS), parts.withColumn("technical_metadata", F.lit(None).cast("string")))
+        rebuilt = merged.withColumn("technical_metadata", F.coalesce("technical_metadata", lineage))
+    else:
+        rebuilt = staging.user_daily_transactions(raw.transactions, created, namespace, load_ts)
     store.overwrite(table, rebuilt)
     return store.read(table, schema=USER_TRANSACTIONS)
 
 
 def merge_totals(target: DataFrame, rebuilt: DataFrame) -> DataFrame:
-    """``target`` with each rebuilt user-day that is missing or has another total, in one join.
+    """``target`` with each rebuilt user-day that is missing or has another total.
 
-    Stored rows with the right total stay as they are, lineage included.
+    ``target`` has one row per user-day; ``rebuilt`` may have several, which are summed.
+    Stored rows with the right total stay as they are, lineage included.  Rows of both are
+    dealt by user once.  A stored lineage, which each refresh writes to many rows, travels
+    as its number.
     """
-    columns = [*USER_DAY, "total_transactions", "technical_metadata"]
-    old = target.select(*columns, F.lit(True).alias("_stored")).alias("old")
-    new = rebuilt.select(*columns, F.lit(True).alias("_rebuilt")).alias("new")
-    key = F.lit(True)
-    for name in USER_DAY:
-        key = key & F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}"))
-    same = F.col("_stored") & F.col("old.total_transactions").eqNullSafe(F.col("new.total_transactions"))
-    changed = F.col("_rebuilt").isNotNull() & ~F.coalesce(same, F.lit(False))
-    merged = old.join(new, key, "full").select(*[
-        F.when(changed, F.col(f"new.{name}")).otherwise(F.col(f"old.{name}")).alias(name) for name in columns
-    ])
+    columns = [*USER_DAY, "total_transactions"]
+    lineages = [F.lit(row[0]) for row in target.select("technical_metadata").distinct().collect()]
+    lineages = F.array(*lineages).cast("array<string>")
+    number = F.coalesce(F.array_position(lineages, F.col("technical_metadata")), F.lit(0)).cast("int") - 1
+    old = target.select(*columns, number.alias("_stored"), F.lit(None).cast("string").alias("_lineage"))
+    new = rebuilt.select(*columns, F.lit(None).cast("int").alias("_stored"), F.col("technical_metadata").alias("_lineage"))
+    is_new, total = F.col("_stored").isNull(), F.col("total_transactions")
+    days = packed_ids(old).unionByName(packed_ids(new)).repartition("user_id_hashed").groupBy(*USER_DAY).agg(
+        F.max("_stored").alias("_stored"), F.max(F.when(~is_new, total)).alias("_before"),
+        F.max(is_new).alias("_rebuilt"), F.sum(F.when(is_new, total)).alias("_after"), F.max("_lineage").alias("_lineage"))
+    changed = F.col("_rebuilt") & (F.col("_stored").isNull() | ~F.col("_before").eqNullSafe(F.col("_after")))
+    merged = unpacked_ids(days).select(
+        *USER_DAY,
+        F.when(changed, F.col("_after")).otherwise(F.col("_before")).alias("total_transactions"),
+        F.when(changed, F.col("_lineage")).otherwise(F.get(lineages, F.col("_stored"))).alias("technical_metadata"),
+    )
     return merged.select(user_day_key(*USER_DAY).alias("user_daily_transaction_id"), "*")
 
 
@@ -272,12 +287,12 @@ def refresh_dimension_lossless(
         fresh = dimension.account_dimension_current(unique_history, hub, load_ts)
         store.overwrite(table, fresh)
         return store.read(table, schema=ACCOUNT_DIMENSION)
-    touched = touched_accounts.where(F.col("account_id_hashed").isNotNull()).distinct()
-    events = known_keys(unique_history, touched, "account_id_hashed")
-    owners = known_keys(hub, touched, "account_id_hashed")
+    touched = packed_ids(touched_accounts.where(F.col("account_id_hashed").isNotNull())).distinct()
+    events = known_keys(packed_ids(unique_history), touched, "account_id_hashed")
+    owners = known_keys(packed_ids(hub), touched, "account_id_hashed")
     recomputed = dimension.account_dimension_current(events, owners, load_ts)
     target = store.read(table, schema=ACCOUNT_DIMENSION)
-    kept = target.join(touched, "account_id_hashed", "left_anti")
+    kept = unpacked_ids(packed_ids(target).join(touched, "account_id_hashed", "left_anti"))
     store.overwrite(table, kept.unionByName(recomputed.select(*target.columns)))
     return store.read(table, schema=ACCOUNT_DIMENSION)
 

@@ -232,7 +232,8 @@ def lossless_refresh(wh: Warehouse, raw: RawTables, since=None) -> dict[str, Dat
     )
     hub = wh.hub_view(raw.created)
     touched = None if since is None else lifecycle_accounts_since(raw, since)
-    dim = incremental.refresh_dimension_lossless(wh.store, wh.name(DIM), history, hub, touched, wh.load_ts)
+    dim = incremental.refresh_dimension_lossless(
+        wh.store, wh.name(DIM), history, staging.packed_hub(raw.created), touched, wh.load_ts)
     return {HUB: hub, HISTORY: history, USER_TX: user_tx, DIM: dim}
 
 

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.keys import user_day_key
+from ledgerflow.functions.keys import event_key, user_day_key
 from ledgerflow.functions.lineage import (
     HISTORY_PIPELINE,
     METRIC_PIPELINE,
@@ -15,9 +15,10 @@ from ledgerflow.functions.lineage import (
     lineage_single,
     qualified,
 )
-from ledgerflow.operators.events import EVENT_COLUMNS, keyed_events, unique_events
-from ledgerflow.operators.owners import attach_owner_daily
+from ledgerflow.operators.events import EVENT_COLUMNS, keyed_events, tag_events
+from ledgerflow.operators.owners import attach_owner_daily, packed_ids, unpacked_ids
 from ledgerflow.sources.readers import RawTables
+from ledgerflow.sources.schemas import LIFECYCLE_LOGS
 
 
 def account_hub(created: DataFrame, namespace: str = "raw", load_ts: dt.datetime | None = None) -> DataFrame:
@@ -27,16 +28,21 @@ def account_hub(created: DataFrame, namespace: str = "raw", load_ts: dt.datetime
     account with conflicting creation rows appears once per distinct triple.
     Creation and load times are ignored.
     """
-    return (
-        created.select("account_id_hashed", "user_id_hashed", "account_type")
-        .distinct()
-        .withColumn(
-            "technical_metadata",
-            lineage_single(HISTORY_PIPELINE, qualified(namespace, "account_created"), load_ts),
-        )
+    return unpacked_ids(packed_hub(created)).withColumn(
+        "technical_metadata",
+        lineage_single(HISTORY_PIPELINE, qualified(namespace, "account_created"), load_ts),
     )
 
 
+def packed_hub(created: DataFrame) -> DataFrame:
+    """The triples of the hub with packed ids.
+
+    They are dealt by account alone, so a join on the packed account needs no second shuffle.
+    """
+    triples = packed_ids(created.select("account_id_hashed", "user_id_hashed", "account_type"))
+    return triples.repartition("account_id_hashed").distinct()
+
+
 def event_history(raw: RawTables, namespace: str = "raw", load_ts: dt.datetime | None = None) -> DataFrame:
     """Every creation, closure and reopening as one keyed event row.
 
@@ -48,8 +54,27 @@ def event_history(raw: RawTables, namespace: str = "raw", load_ts: dt.datetime |
 
 
 def event_history_unique(raw: RawTables, namespace: str = "raw", load_ts: dt.datetime | None = None) -> DataFrame:
-    """The event history with one row per distinct non-NULL event key."""
-    return unique_events(event_history(raw, namespace, load_ts))
+    """The event history with one row per distinct non-NULL event key.
+
+    Account, type and time make up the key, so rows are compared by these, and key and
+    lineage are added to the rows that remain.
+    """
+    events = None
+    for name, log in (("account_created", raw.created), ("account_closed", raw.closed), ("account_reopened", raw.reopened)):
+        part = tag_events(log, *LIFECYCLE_LOGS[name])
+        events = part if events is None else events.unionByName(part)
+    events = events.where(F.col("account_id_hashed").isNotNull() & F.col("event_timestamp").isNotNull())
+    return keyed_history(unpacked_ids(packed_ids(events).distinct()), namespace, load_ts)
+
+
+def keyed_history(events: DataFrame, namespace: str = "raw", load_ts: dt.datetime | None = None) -> DataFrame:
+    """(account_id_hashed, event_type, event_timestamp) rows with their key and lineage."""
+    lineage = F.coalesce(*[
+        F.when(F.col("event_type") == event_type, lineage_single(HISTORY_PIPELINE, qualified(namespace, name), load_ts))
+        for name, (_, event_type) in LIFECYCLE_LOGS.items()])
+    return events.withColumns({
+        "unique_event_id": event_key("account_id_hashed", "event_type", "event_timestamp"), "technical_metadata": lineage,
+    }).select(*EVENT_COLUMNS)
 
 
 USER_TRANSACTIONS_SOURCES = ("account_transactions", "account_created")
@@ -77,12 +102,14 @@ def finish_user_totals(totals: DataFrame, namespace: str = "raw", load_ts: dt.da
         "user_id_hashed",
         F.col("date").alias("transaction_date"),
         "total_transactions",
-        lineage_multi(
-            METRIC_PIPELINE, [qualified(namespace, t) for t in USER_TRANSACTIONS_SOURCES], load_ts
-        ).alias("technical_metadata"),
+        user_totals_lineage(namespace, load_ts).alias("technical_metadata"),
     )
 
 
+def user_totals_lineage(namespace: str = "raw", load_ts: dt.datetime | None = None) -> Column:
+    return lineage_multi(METRIC_PIPELINE, [qualified(namespace, t) for t in USER_TRANSACTIONS_SOURCES], load_ts)
+
+
 # Reference SQL (DuckDB) of the staging relations, over views named after the
 # raw tables.  Lineage is left out: it carries the run time.
 ACCOUNT_HUB_SQL = """
