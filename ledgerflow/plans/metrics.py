@@ -37,7 +37,7 @@ from ledgerflow.operators.intervals import (
     range_edges,
     running_totals,
 )
-from ledgerflow.operators.owners import account_day_sums, owners
+from ledgerflow.operators.owners import account_day_sums, owners, packed_ids
 
 METRIC_SOURCES = ["dim_account", "stg_user_transactions", "stg_account_event_history"]
 
@@ -223,9 +223,10 @@ def account_open_intervals(unique_events: DataFrame) -> DataFrame:
 
 def user_open_intervals(account_intervals: DataFrame, hub: DataFrame) -> DataFrame:
     """Maximal periods in which at least one account of the user was open."""
+    # Dealt by account alone, the pairs need no second shuffle to meet the account's intervals.
     pairs = hub.where(F.col("user_id_hashed").isNotNull() & F.col("account_id_hashed").isNotNull()).select(
         "account_id_hashed", "user_id_hashed"
-    ).distinct()
+    ).repartition("account_id_hashed").distinct()
     per_user = account_intervals.join(pairs, "account_id_hashed", "inner").select(
         "user_id_hashed", "open_from", "open_until"
     )
@@ -303,6 +304,7 @@ def active_users_documented(
     """
     spark = user_tx.sparkSession
     names = ["active_users_count", "open_users_count", "active_open_users_count"]
+    user_tx, unique_events, hub = map(packed_ids, (user_tx, unique_events, hub))
     per_day = two_state_changes(active_user_ranges(user_tx, lo, hi, window_days), open_user_ranges(unique_events, hub, lo, hi), hi, names)
     counts = fill_days(date_spine(spark, lo, hi), running_totals(per_day, hi, names), *names)
     return counts.select(

@@ -243,11 +243,11 @@ def lossless_active_users_refresh(wh: Warehouse, raw: RawTables, cutoff, first_e
     early = raw.loaded_before(cutoff)
     rel = lossless_refresh(wh, early)
     merge_by_date(
-        wh, FACT, metrics.active_users_7d_documented(rel[USER_TX], rel[HISTORY], rel[HUB], first_end, load_ts=wh.load_ts),
+        wh, FACT, metrics.active_users_7d_documented(rel[USER_TX], rel[HISTORY], staging.packed_hub(early.created), first_end, load_ts=wh.load_ts),
         ACTIVE_USERS_DOCUMENTED,
     )
     rel = lossless_refresh(wh, raw, since=cutoff)
-    rows = metrics.active_users_7d_documented(rel[USER_TX], rel[HISTORY], rel[HUB], second_end, load_ts=wh.load_ts)
+    rows = metrics.active_users_7d_documented(rel[USER_TX], rel[HISTORY], staging.packed_hub(raw.created), second_end, load_ts=wh.load_ts)
     return merge_by_date(wh, FACT, rows, ACTIVE_USERS_DOCUMENTED)
 
 
